@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,5 +56,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_dir(spark), name)
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of ``job`` under the shared checkpoint directory."""
+    return os.path.join(checkpoint_dir(spark), job, uuid.uuid4().hex)

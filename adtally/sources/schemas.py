@@ -6,8 +6,6 @@ file fails loudly instead of silently changing column types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 _DDL = {
     "ad_clicks": """gclid STRING, client_id STRING, date DATE, campaign_id STRING, campaign_name STRING,
         ad_group_id STRING, ad_group_name STRING, keyword STRING, match_type STRING, network STRING,
@@ -57,11 +55,12 @@ _DDL = {
         currency_code STRING, time_zone STRING""",
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(" ".join(ddl.split())) for name, ddl in _DDL.items()}
+# DDL text per table; ``spark.read.schema`` takes it as is.
+SCHEMAS: dict[str, str] = {name: " ".join(ddl.split()) for name, ddl in _DDL.items()}
 
 # Columns of the warehouse keyword fact, in stored order (the month is the partition column).
 KEYWORD_FACT_DDL = """client_id STRING, campaign_id STRING, day DATE, campaign STRING, ad_group_id STRING,
     ad_group STRING, keyword STRING, match_type STRING, clicks BIGINT, cost DOUBLE, apps BIGINT,
     approved BIGINT, funded BIGINT, production DOUBLE, value DOUBLE, cc_appvd BIGINT,
     deposit_appvd BIGINT, personal_appvd BIGINT, vehicle_appvd BIGINT, heloc_appvd BIGINT"""
-KEYWORD_FACT_SCHEMA = StructType.fromDDL(" ".join(KEYWORD_FACT_DDL.split()))
+KEYWORD_FACT_SCHEMA = " ".join(KEYWORD_FACT_DDL.split())

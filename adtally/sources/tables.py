@@ -15,6 +15,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """The table's path as a glob pattern, as file stream sources take it: they read
+    a folder or a pattern (a single Parquet file works through the pattern)."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
