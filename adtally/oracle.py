@@ -1,9 +1,18 @@
 """Reference SQL (DuckDB dialect) stating what each job returns, gathered by name.
 
-Each statement lives beside its job's code as a ``*_SQL`` constant; the tests run
-them over the same Parquet tables with DuckDB and compare results.
+Each statement lives beside its job's code as a ``*_SQL`` constant and reads the
+stored tables as views under their own names; the tests run them with DuckDB and
+compare the rows with the Spark jobs.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from adtally.sources import ingest
+
+ORACLE_SQL: dict[str, str] = {
+    "ingest_campaign_daily": ingest.INGEST_CAMPAIGN_DAILY_SQL,
+    "ingest_keyword_daily": ingest.INGEST_KEYWORD_DAILY_SQL,
+    "ingest_click_records": ingest.INGEST_CLICK_RECORDS_SQL,
+    "ingest_search_terms": ingest.INGEST_SEARCH_TERMS_SQL,
+    "ingest_social_insights": ingest.INGEST_SOCIAL_INSIGHTS_SQL,
+}

@@ -210,3 +210,121 @@ def ingest_social_insights(social_report: DataFrame,
         spend.cast("double").alias("cost"),
         conv.alias("conversions"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Latest delivery of each campaign report record, mapped to its client, valid dates only,
+# zero-impression records dropped; cost still in micros.
+CAMPAIGN_DEVICE_RECORDS_SQL = r"""
+campaign_records AS (
+    SELECT customer_id, campaign.id AS campaign_key,
+           CAST(TRY_STRPTIME(segments.date, '%Y-%m-%d') AS DATE) AS date,
+           segments.device AS device, landed_at, campaign.name AS campaign_name,
+           campaign.status AS campaign_status, campaign.advertising_channel_type AS channel_type,
+           segments.ad_network_type AS network, metrics.impressions AS impressions,
+           metrics.clicks AS clicks, metrics.cost_micros AS cost_micros, metrics.conversions AS conversions,
+           metrics.search_impression_share AS search_impr_share,
+           metrics.search_top_impression_share AS search_top_impr_share,
+           metrics.search_absolute_top_impression_share AS search_abs_top_impr_share,
+           metrics.search_budget_lost_impression_share AS search_budget_lost_impr_share,
+           metrics.search_rank_lost_impression_share AS search_rank_lost_impr_share,
+           metrics.search_exact_match_impression_share AS search_exact_match_impr_share
+    FROM campaign_report
+    WHERE regexp_full_match(segments.date, '\d{4}-\d{2}-\d{2}')
+      AND TRY_STRPTIME(segments.date, '%Y-%m-%d') IS NOT NULL
+),
+campaign_latest AS (
+    SELECT * FROM campaign_records
+    QUALIFY row_number() OVER (PARTITION BY customer_id, campaign_key, date, device
+        ORDER BY landed_at DESC, campaign_name DESC, campaign_status DESC, channel_type DESC, network DESC,
+                 impressions DESC, clicks DESC, cost_micros DESC, conversions DESC) = 1
+),
+client_map AS (
+    SELECT customer_id, min(client_id) AS client_id FROM account_registry
+    WHERE client_id IS NOT NULL GROUP BY customer_id
+),
+device_records AS (
+    SELECT coalesce(m.client_id, 'account_' || r.customer_id) AS client_id, r.customer_id,
+           CAST(r.campaign_key AS VARCHAR) AS campaign_id, r.* EXCLUDE (customer_id, campaign_key)
+    FROM campaign_latest r LEFT JOIN client_map m USING (customer_id)
+    WHERE r.impressions <> 0
+),
+campaign_daily AS (
+    SELECT client_id, date, campaign_id,
+           arg_max(campaign_name, (landed_at, campaign_name)) AS campaign_name,
+           arg_max(campaign_status, (landed_at, campaign_name, campaign_status)) AS campaign_status,
+           sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+           sum(cost_micros)::BIGINT AS cost_micros, sum(conversions) AS conversions
+    FROM device_records GROUP BY client_id, date, campaign_id
+)"""
+
+INGEST_CAMPAIGN_DAILY_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + """
+SELECT client_id, date, campaign_id, campaign_name, campaign_status, impressions, clicks,
+       cost_micros / 1e6 AS cost, conversions
+FROM campaign_daily"""
+
+# Latest delivery per (client, date, KW6); ties by clicks, then cost; zero impressions dropped.
+KEYWORD_DAILY_SQL = r"""
+keyword_daily AS (
+    SELECT * EXCLUDE (landed_at) FROM (
+        SELECT client_id, date, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword, match_type,
+               impressions, clicks, cost_micros, conversions, landed_at
+        FROM keyword_report
+        QUALIFY row_number() OVER (
+            PARTITION BY client_id, date, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword, match_type
+            ORDER BY landed_at DESC, clicks DESC, cost_micros DESC, impressions DESC, conversions DESC) = 1)
+    WHERE impressions <> 0
+)"""
+
+INGEST_KEYWORD_DAILY_SQL = "WITH " + KEYWORD_DAILY_SQL + """
+SELECT client_id, date, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword, match_type,
+       impressions, clicks, cost_micros / 1e6 AS cost, conversions
+FROM keyword_daily"""
+
+CLICK_RECORDS_SQL = r"""
+click_records AS (
+    SELECT client_id, gclid, date, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword, match_type,
+           network, city, region, country
+    FROM ad_clicks
+    QUALIFY row_number() OVER (PARTITION BY client_id, gclid
+        ORDER BY landed_at DESC, date DESC, campaign_id DESC, campaign_name DESC, ad_group_id DESC,
+                 ad_group_name DESC, keyword DESC, match_type DESC, network DESC, city DESC, region DESC,
+                 country DESC) = 1
+)"""
+
+INGEST_CLICK_RECORDS_SQL = "WITH " + CLICK_RECORDS_SQL + "\nSELECT * FROM click_records"
+
+SEARCH_TERMS_SQL = r"""
+search_terms AS (
+    SELECT client_id, date, search_term, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword,
+           match_type, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+           sum(cost_micros)::BIGINT AS cost_micros, sum(conversions) AS conversions
+    FROM (SELECT DISTINCT client_id, date, search_term, campaign_id, campaign_name, ad_group_id, ad_group_name,
+                 coalesce(keyword, '') AS keyword, coalesce(match_type, '') AS match_type,
+                 impressions, clicks, cost_micros, conversions
+          FROM search_term_report WHERE impressions > 0)
+    GROUP BY ALL
+)"""
+
+INGEST_SEARCH_TERMS_SQL = "WITH " + SEARCH_TERMS_SQL + """
+SELECT client_id, date, search_term, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword, match_type,
+       impressions, clicks, cost_micros / 1e6 AS cost, conversions
+FROM search_terms"""
+
+INGEST_SOCIAL_INSIGHTS_SQL = r"""
+SELECT client_id, breakdown, CAST(TRY_STRPTIME(date_start, '%Y-%m-%d') AS DATE) AS date,
+       coalesce(campaign_id, '') AS campaign_id, coalesce(campaign_name, '') AS campaign_name,
+       coalesce(adset_id, '') AS adset_id, coalesce(adset_name, '') AS adset_name,
+       coalesce(publisher_platform, 'unknown') AS platform, coalesce(device_platform, 'unknown') AS device,
+       coalesce(age, 'unknown') AS age, coalesce(gender, 'unknown') AS gender,
+       coalesce(region, 'unknown') AS region,
+       coalesce(TRY_CAST(trim(impressions) AS BIGINT), 0) AS impressions,
+       coalesce(TRY_CAST(trim(clicks) AS BIGINT), 0) AS clicks,
+       coalesce(round(TRY_CAST(trim(spend) AS DECIMAL(38, 10)), 2), 0)::DOUBLE AS cost,
+       coalesce((SELECT sum(coalesce(TRY_CAST(trim(a.value) AS DOUBLE), 0)) FROM unnest(actions) AS t(a)
+                 WHERE a.action_type IN ('lead', 'complete_registration', 'submit_application', 'contact',
+                     'schedule', 'offsite_conversion.fb_pixel_lead',
+                     'offsite_conversion.fb_pixel_complete_registration',
+                     'offsite_conversion.fb_pixel_custom')), 0.0) AS conversions
+FROM social_report"""
