@@ -28,12 +28,14 @@ def col(c: str | Column) -> Column:
 
 
 def round_half_up(c: str | Column, places: int) -> Column:
-    """Round half away from zero on the value's shortest decimal form.
+    """Round half away from zero to ``places`` decimals, as a double.
 
-    Spark's ``round`` converts a double through its decimal text, so 2.675
-    rounds to 2.68 and 1.005 to 1.01; for decimals it is exact.
+    The value first becomes a decimal with 12 places, which absorbs binary noise
+    (a mean of 0.2247 and 0.2248 is 0.22475, not 0.22474999999999998), and is then
+    rounded exactly. Sums and means therefore round the same whatever the order in
+    which partitions were added.
     """
-    return F.round(col(c), places)
+    return F.round(col(c).cast("decimal(38,12)"), places).cast("double")
 
 
 def ratio(num: str | Column, den: str | Column, default=None) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.exprs import month_key
+from adtally.functions.exprs import month_key, round_half_up
 from adtally.sources.ingest import campaign_daily_micros
 from adtally.sources.tables import Tables
 
@@ -34,7 +34,7 @@ def campaign_quality_scores(criteria: DataFrame) -> DataFrame:
     scores = (keyword_quality_scores(criteria).groupBy(*keys)
               .agg(F.avg("quality_score").alias("_avg"), F.count("quality_score").alias("_n")))
     return (campaigns.join(scores, keys, "left")
-            .select(*keys, F.round("_avg", 1).alias("avg_quality_score"),
+            .select(*keys, round_half_up("_avg", 1).alias("avg_quality_score"),
                     F.coalesce("_n", F.lit(0)).cast("bigint").alias("scored_keywords")))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.exprs import KW6, month_key, nullif_blank
+from adtally.functions.exprs import KW6, month_key, nullif_blank, round_half_up
 from adtally.sources.ingest import (
     campaign_daily_micros,
     campaign_device_records,
@@ -24,6 +24,13 @@ from adtally.sources.ingest import (
     ingest_keyword_daily,
     ingest_search_terms,
 )
+from adtally.sources.ingest import (
+    CAMPAIGN_DEVICE_RECORDS_SQL,
+    INGEST_SOCIAL_INSIGHTS_SQL,
+    CLICK_RECORDS_SQL,
+    KEYWORD_DAILY_SQL,
+    SEARCH_TERMS_SQL,
+)
 from adtally.sources.tables import Tables
 from adtally.operators.metrics import with_rates
 
@@ -107,8 +114,8 @@ def auction_summary(device_records: DataFrame) -> DataFrame:
     return sums.select(
         "client_id", "month", "campaign_id", "campaign_name", "impressions", "clicks",
         F.round(F.col("cost_micros").cast("decimal(38,0)") / F.lit(1_000_000), 2).cast("double").alias("cost"),
-        F.round("conversions", 2).alias("conversions"),
-        *[F.round(s, 4).alias(s) for s in SHARE_COLUMNS])
+        round_half_up("conversions", 2).alias("conversions"),
+        *[round_half_up(s, 4).alias(s) for s in SHARE_COLUMNS])
 
 
 def campaign_rates(monthly: DataFrame) -> DataFrame:
@@ -327,3 +334,125 @@ def ingest_search_terms_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_social_insights_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_social_insights(Tables(spark, root).social_report)
+
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_M4_SUMS = """sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+       sum(cost_micros) / 1e6 AS cost, sum(conversions) AS conversions"""
+
+MONTHLY_CAMPAIGNS_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + f"""
+SELECT client_id, strftime(date, '%Y-%m') AS month, campaign_id, campaign_name, {_M4_SUMS}
+FROM campaign_daily GROUP BY ALL"""
+
+DAILY_TIMESERIES_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + f""",
+sums AS (SELECT client_id, date, campaign_id, campaign_name, {_M4_SUMS} FROM campaign_daily GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY client_id ORDER BY date, campaign_name, campaign_id) AS INT)
+       AS rank_in_client
+FROM sums"""
+
+MONTHLY_KEYWORDS_SQL = "WITH " + KEYWORD_DAILY_SQL + f""",
+monthly_keywords AS (
+    SELECT client_id, strftime(date, '%Y-%m') AS month, campaign_id, campaign_name, ad_group_id, ad_group_name,
+           keyword, match_type, {_M4_SUMS}
+    FROM keyword_daily GROUP BY ALL)
+SELECT * FROM monthly_keywords"""
+
+MONTHLY_SEARCH_TERMS_SQL = "WITH " + SEARCH_TERMS_SQL + f"""
+SELECT client_id, strftime(date, '%Y-%m') AS month, search_term, campaign_id, campaign_name, ad_group_id,
+       ad_group_name, keyword, match_type, {_M4_SUMS}
+FROM search_terms GROUP BY ALL"""
+
+MONTHLY_CHANNELS_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + f"""
+SELECT client_id, strftime(date, '%Y-%m') AS month, network, {_M4_SUMS} FROM device_records GROUP BY ALL"""
+
+MONTHLY_DEVICES_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + f"""
+SELECT client_id, strftime(date, '%Y-%m') AS month, device, {_M4_SUMS} FROM device_records GROUP BY ALL"""
+
+MONTHLY_LOCATIONS_SQL = "WITH " + CLICK_RECORDS_SQL + """
+SELECT client_id, strftime(date, '%Y-%m') AS month,
+       coalesce(nullif(city, ''), nullif(region, ''), 'Location ' || country, 'Location unknown') AS location,
+       0::BIGINT AS impressions, count(*)::BIGINT AS clicks, 0.0::DOUBLE AS cost, 0.0::DOUBLE AS conversions
+FROM click_records GROUP BY ALL"""
+
+AUCTION_SUMMARY_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + """
+SELECT client_id, strftime(date, '%Y-%m') AS month, campaign_id, campaign_name,
+       sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+       round(sum(cost_micros)::DECIMAL(38, 0) / 1000000, 2)::DOUBLE AS cost,
+       round(sum(conversions)::DECIMAL(38, 10), 2)::DOUBLE AS conversions,
+       round(avg(coalesce(search_impr_share, 0))::DECIMAL(38, 12), 4)::DOUBLE AS search_impr_share,
+       round(avg(coalesce(search_top_impr_share, 0))::DECIMAL(38, 12), 4)::DOUBLE AS search_top_impr_share,
+       round(avg(coalesce(search_abs_top_impr_share, 0))::DECIMAL(38, 12), 4)::DOUBLE AS search_abs_top_impr_share,
+       round(avg(coalesce(search_budget_lost_impr_share, 0))::DECIMAL(38, 12), 4)::DOUBLE
+           AS search_budget_lost_impr_share,
+       round(avg(coalesce(search_rank_lost_impr_share, 0))::DECIMAL(38, 12), 4)::DOUBLE
+           AS search_rank_lost_impr_share,
+       round(avg(coalesce(search_exact_match_impr_share, 0))::DECIMAL(38, 12), 4)::DOUBLE
+           AS search_exact_match_impr_share
+FROM device_records WHERE campaign_status = 'ENABLED'
+GROUP BY ALL HAVING sum(impressions) > 0"""
+
+CAMPAIGN_RATES_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + f""",
+monthly AS (SELECT client_id, strftime(date, '%Y-%m') AS month, campaign_id, campaign_name, {_M4_SUMS}
+            FROM campaign_daily GROUP BY ALL)
+SELECT *, CASE WHEN impressions <> 0 THEN 100.0 * clicks / impressions ELSE 0 END AS ctr,
+       CASE WHEN clicks <> 0 THEN 100.0 * conversions / clicks ELSE 0 END AS conv_rate,
+       CASE WHEN clicks <> 0 THEN cost / clicks ELSE 0 END AS cpc,
+       CASE WHEN conversions <> 0 THEN cost / conversions END AS cpa
+FROM monthly"""
+
+LATE_CLICK_REPORT_SQL = """
+SELECT client_id, date, count(*)::BIGINT AS records, count(DISTINCT gclid)::BIGINT AS distinct_clicks,
+       count(*) FILTER (WHERE landed_at > CAST(date + INTERVAL 2 DAY AS TIMESTAMP) AT TIME ZONE 'UTC')::BIGINT
+           AS late,
+       (count(*) - count(DISTINCT gclid))::BIGINT AS redelivered
+FROM ad_clicks GROUP BY ALL"""
+
+LOAD_COUNTS_SQL = ("WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + "," + KEYWORD_DAILY_SQL + "," + CLICK_RECORDS_SQL
+                   + "," + SEARCH_TERMS_SQL + """,
+tagged AS (
+    SELECT client_id, date, 'campaigns' AS ds FROM campaign_daily
+    UNION ALL SELECT client_id, date, 'keywords' FROM keyword_daily
+    UNION ALL SELECT client_id, date, 'click_records' FROM click_records
+    UNION ALL SELECT client_id, date, 'search_terms' FROM search_terms)
+SELECT client_id, date,
+       count(*) FILTER (WHERE ds = 'campaigns')::BIGINT AS campaigns,
+       count(*) FILTER (WHERE ds = 'keywords')::BIGINT AS keywords,
+       count(*) FILTER (WHERE ds = 'click_records')::BIGINT AS click_records,
+       count(*) FILTER (WHERE ds = 'search_terms')::BIGINT AS search_terms
+FROM tagged GROUP BY ALL""")
+
+MONTH_MANIFEST_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + """,
+months AS (
+    SELECT DISTINCT client_id AS client_key, strftime(date, '%Y-%m') AS month FROM campaign_daily
+    UNION
+    SELECT DISTINCT client_id || '__meta', strftime(CAST(TRY_STRPTIME(date_start, '%Y-%m-%d') AS DATE), '%Y-%m')
+    FROM social_report)
+SELECT client_key, string_agg(month, ',' ORDER BY month DESC) AS months
+FROM months WHERE month IS NOT NULL GROUP BY client_key"""
+
+SOCIAL_MONTHLY_SQL = """
+WITH rows AS (""" + INGEST_SOCIAL_INSIGHTS_SQL + """)
+SELECT client_id, breakdown, strftime(date, '%Y-%m') AS month,
+       CASE breakdown WHEN 'campaign' THEN campaign_id || '|' || campaign_name
+                      WHEN 'adset' THEN adset_id || '|' || adset_name
+                      WHEN 'platform' THEN platform WHEN 'device' THEN device
+                      WHEN 'age_gender' THEN age || '|' || gender WHEN 'region' THEN region END AS dim,
+       sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+       sum(cost::DECIMAL(38, 2))::DOUBLE AS cost, sum(conversions) AS conversions
+FROM rows WHERE breakdown IN ('campaign', 'adset', 'platform', 'device', 'age_gender', 'region')
+GROUP BY ALL"""
+
+LATEST_MONTHS_SQL = "WITH " + KEYWORD_DAILY_SQL + f""",
+monthly AS (
+    SELECT client_id, strftime(date, '%Y-%m') AS month, campaign_id, campaign_name, ad_group_id, ad_group_name,
+           keyword, match_type, {_M4_SUMS}
+    FROM keyword_daily GROUP BY ALL),
+ranked AS (SELECT client_id, month, CAST(dense_rank() OVER (PARTITION BY client_id ORDER BY month DESC) AS INT)
+                  AS month_rank FROM (SELECT DISTINCT client_id, month FROM monthly))
+SELECT m.client_id, m.month, r.month_rank, m.* EXCLUDE (client_id, month)
+FROM monthly m JOIN ranked r USING (client_id, month) WHERE r.month_rank <= 3"""
+
+FILTER_REPORT_SQL = MONTHLY_KEYWORDS_SQL + """
+WHERE contains(lower(keyword), 'auto') AND match_type IN ('EXACT', 'PHRASE')"""

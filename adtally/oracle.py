@@ -7,6 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
+from adtally.operators import rollups
 from adtally.sources import ingest
 
 ORACLE_SQL: dict[str, str] = {
@@ -15,4 +16,19 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_click_records": ingest.INGEST_CLICK_RECORDS_SQL,
     "ingest_search_terms": ingest.INGEST_SEARCH_TERMS_SQL,
     "ingest_social_insights": ingest.INGEST_SOCIAL_INSIGHTS_SQL,
+    "monthly_rollup_refresh": rollups.MONTHLY_CAMPAIGNS_SQL,
+    "daily_timeseries": rollups.DAILY_TIMESERIES_SQL,
+    "monthly_keywords": rollups.MONTHLY_KEYWORDS_SQL,
+    "monthly_search_terms": rollups.MONTHLY_SEARCH_TERMS_SQL,
+    "monthly_channels": rollups.MONTHLY_CHANNELS_SQL,
+    "monthly_devices": rollups.MONTHLY_DEVICES_SQL,
+    "monthly_locations": rollups.MONTHLY_LOCATIONS_SQL,
+    "auction_summary": rollups.AUCTION_SUMMARY_SQL,
+    "campaign_rates": rollups.CAMPAIGN_RATES_SQL,
+    "late_click_report": rollups.LATE_CLICK_REPORT_SQL,
+    "load_counts": rollups.LOAD_COUNTS_SQL,
+    "month_manifest": rollups.MONTH_MANIFEST_SQL,
+    "social_dashboard_refresh": rollups.SOCIAL_MONTHLY_SQL,
+    "latest_months": rollups.LATEST_MONTHS_SQL,
+    "filter_report": rollups.FILTER_REPORT_SQL,
 }
