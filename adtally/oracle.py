@@ -7,7 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import rollups
+from adtally.operators import attribution, rollups
 from adtally.sources import ingest
 
 ORACLE_SQL: dict[str, str] = {
@@ -31,4 +31,11 @@ ORACLE_SQL: dict[str, str] = {
     "social_dashboard_refresh": rollups.SOCIAL_MONTHLY_SQL,
     "latest_months": rollups.LATEST_MONTHS_SQL,
     "filter_report": rollups.FILTER_REPORT_SQL,
+    "eligible_applications": attribution.ELIGIBLE_APPLICATIONS_SQL,
+    "attribute_clicks": attribution.ATTRIBUTE_CLICKS_SQL,
+    "click_attribution_month": attribution.CLICK_ATTRIBUTION_MONTH_SQL,
+    "campaign_attribution": attribution.CAMPAIGN_ATTRIBUTION_SQL,
+    "match_stats": attribution.MATCH_STATS_SQL,
+    "keyword_fact_export": attribution.KEYWORD_FACT_EXPORT_SQL,
+    "restate_recent_months": attribution.RESTATE_RECENT_MONTHS_SQL,
 }
