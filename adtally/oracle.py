@@ -7,7 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import attribution, rollups
+from adtally.operators import attribution, outcomes, rollups
 from adtally.sources import ingest
 
 ORACLE_SQL: dict[str, str] = {
@@ -38,4 +38,10 @@ ORACLE_SQL: dict[str, str] = {
     "match_stats": attribution.MATCH_STATS_SQL,
     "keyword_fact_export": attribution.KEYWORD_FACT_EXPORT_SQL,
     "restate_recent_months": attribution.RESTATE_RECENT_MONTHS_SQL,
+    "campaign_roi": outcomes.CAMPAIGN_ROI_SQL,
+    "ltv_by_source": outcomes.LTV_BY_SOURCE_SQL,
+    "list_clients": outcomes.LIST_CLIENTS_SQL,
+    "campaign_ids_from_paths": outcomes.CAMPAIGN_IDS_FROM_PATHS_SQL,
+    "funnel_attribution": outcomes.FUNNEL_ATTRIBUTION_SQL,
+    "daily_keyword_allocation": outcomes.DAILY_KEYWORD_ALLOCATION_SQL,
 }
