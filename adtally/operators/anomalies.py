@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from adtally.functions.exprs import KW6, pct, ratio, round_half_up
 from adtally.operators.rollups import latest_months, monthly_keywords
-from adtally.sources.ingest import campaign_daily_micros, keyword_daily_micros, with_cost
+from adtally.sources.ingest import (
+    CAMPAIGN_DEVICE_RECORDS_SQL,
+    KEYWORD_DAILY_SQL,
+    campaign_daily_micros,
+    keyword_daily_micros,
+    with_cost,
+)
 from adtally.sources.tables import Tables
 
 MIN_STD = 1e-9
@@ -306,3 +312,138 @@ def anomaly_report_job(spark: SparkSession, root: str) -> DataFrame:
 def weekday_modifiers_job(spark: SparkSession, root: str) -> DataFrame:
     return weekday_modifiers(_daily(spark, root))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_R4 = "round(({x})::DECIMAL(38, 12), {n})::DOUBLE"
+
+# Daily campaign rows named by the campaign's earliest name, with the five rolling metrics.
+DAILY_NAMED_SQL = CAMPAIGN_DEVICE_RECORDS_SQL + r""",
+named AS (
+    SELECT client_id, campaign_id,
+           first_value(campaign_name) OVER (PARTITION BY client_id, campaign_id ORDER BY date, campaign_name)
+               AS campaign_name,
+           date, impressions, clicks, cost_micros / 1e6 AS cost, conversions
+    FROM campaign_daily)"""
+
+CAMPAIGN_ANOMALIES_SQL = "WITH " + DAILY_NAMED_SQL + """,
+long AS (
+    SELECT n.*, m.metric, m.value FROM named n, LATERAL (VALUES
+        ('ctr', CASE WHEN impressions <> 0 THEN 100.0 * clicks / impressions ELSE 0.0 END),
+        ('conv_rate', CASE WHEN clicks <> 0 THEN 100.0 * conversions / clicks ELSE 0.0 END),
+        ('cpc', CASE WHEN clicks <> 0 THEN cost / clicks ELSE 0.0 END),
+        ('cpa', CASE WHEN conversions <> 0 THEN cost / conversions ELSE 0.0 END),
+        ('cost', cost)) AS m(metric, value)),
+stats AS (
+    SELECT *, count(value) OVER w AS n, avg(value) OVER w AS mean, stddev_pop(value) OVER w AS sd
+    FROM long
+    WINDOW w AS (PARTITION BY client_id, campaign_id, metric ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+scored AS (
+    SELECT *, CASE WHEN n >= 3 AND sd >= 1e-9 THEN round((value - mean) / sd, 9) END AS z FROM stats
+    WHERE date >= DATE '2026-03-31' - INTERVAL 60 DAY)
+SELECT client_id, date, campaign_id, campaign_name, metric,
+       """ + _R4.format(x="value", n=4) + """ AS value, """ + _R4.format(x="mean", n=4) + """ AS rolling_mean,
+       """ + _R4.format(x="sd", n=4) + """ AS rolling_stddev, """ + _R4.format(x="z", n=2) + """ AS z_score,
+       CASE WHEN abs(z) > 3.0 THEN 'critical' ELSE 'warning' END AS severity,
+       impressions, clicks, cost, conversions
+FROM scored
+WHERE (metric IN ('ctr', 'conv_rate') AND abs(z) > 2.0) OR (metric IN ('cpa', 'cpc', 'cost') AND z > 2.0)"""
+
+KEYWORD_ANOMALIES_SQL = "WITH " + KEYWORD_DAILY_SQL + """,
+monthly AS (
+    SELECT client_id, strftime(date, '%Y-%m') AS month, campaign_id, campaign_name, ad_group_id, ad_group_name,
+           keyword, match_type, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+           sum(cost_micros) / 1e6 AS cost, sum(conversions) AS conversions
+    FROM keyword_daily GROUP BY ALL),
+ranked AS (SELECT client_id, month, dense_rank() OVER (PARTITION BY client_id ORDER BY month DESC) AS r
+           FROM (SELECT DISTINCT client_id, month FROM monthly)),
+rows AS (SELECT m.* FROM monthly m JOIN ranked r USING (client_id, month) WHERE r.r <= 3 AND m.clicks >= 5),
+long AS (
+    SELECT k.*, m.metric, m.value FROM rows k, LATERAL (VALUES
+        ('cpa', CASE WHEN conversions <> 0 THEN cost / conversions END),
+        ('cpc', cost / clicks),
+        ('ctr', CASE WHEN impressions <> 0 THEN 100.0 * clicks / impressions ELSE 0.0 END),
+        ('conv_rate', 100.0 * conversions / clicks)) AS m(metric, value)),
+stats AS (
+    SELECT *, count(value) OVER w AS n, avg(value) OVER w AS mean, stddev_pop(value) OVER w AS sd
+    FROM long WINDOW w AS (PARTITION BY client_id, month, campaign_id, metric)),
+scored AS (SELECT *, CASE WHEN value IS NOT NULL AND n >= 3 AND sd >= 1e-9 THEN round((value - mean) / sd, 9) END
+                  AS z FROM stats)
+SELECT client_id, month, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword, match_type, metric,
+       """ + _R4.format(x="value", n=4) + """ AS value, """ + _R4.format(x="mean", n=4) + """ AS group_mean,
+       """ + _R4.format(x="sd", n=4) + """ AS group_stddev, """ + _R4.format(x="z", n=2) + """ AS z_score,
+       CASE WHEN abs(z) > 3.0 THEN 'critical' ELSE 'warning' END AS severity,
+       impressions, clicks, cost, conversions
+FROM scored
+WHERE (metric IN ('cpa', 'cpc') AND z > 2.0) OR (metric IN ('ctr', 'conv_rate') AND z < -2.0)"""
+
+CAMPAIGN_HEALTH_SQL = "WITH " + DAILY_NAMED_SQL + """,
+s AS (
+    SELECT client_id, campaign_id, campaign_name, count(*)::BIGINT AS days, sum(impressions)::BIGINT AS impressions,
+           sum(clicks)::BIGINT AS clicks, sum(cost::DECIMAL(38, 6))::DOUBLE AS cost, sum(conversions) AS conversions
+    FROM named WHERE date >= DATE '2026-03-31' - INTERVAL 60 DAY GROUP BY ALL)
+SELECT *, CASE WHEN conversions <> 0 THEN cost / conversions END AS cpa,
+       CASE WHEN impressions <> 0 THEN 100.0 * clicks / impressions ELSE 0.0 END AS ctr, cost / days AS cost_per_day
+FROM s"""
+
+DETECT_TRENDS_SQL = "WITH " + DAILY_NAMED_SQL + """,
+s AS (
+    SELECT client_id, campaign_id, campaign_name,
+           count(*) FILTER (WHERE r) AS r_days, sum(impressions) FILTER (WHERE r) AS r_impr,
+           sum(clicks) FILTER (WHERE r) AS r_clicks, sum(cost::DECIMAL(38, 6)) FILTER (WHERE r)::DOUBLE AS r_cost,
+           sum(conversions) FILTER (WHERE r) AS r_conv,
+           count(*) FILTER (WHERE NOT r) AS p_days, sum(impressions) FILTER (WHERE NOT r) AS p_impr,
+           sum(clicks) FILTER (WHERE NOT r) AS p_clicks,
+           sum(cost::DECIMAL(38, 6)) FILTER (WHERE NOT r)::DOUBLE AS p_cost, sum(conversions) FILTER (WHERE NOT r) AS p_conv
+    FROM (SELECT *, date >= DATE '2026-03-31' - INTERVAL 7 DAY AS r FROM named
+          WHERE date >= DATE '2026-03-31' - INTERVAL 60 DAY)
+    GROUP BY ALL HAVING count(*) FILTER (WHERE r) > 0 AND count(*) FILTER (WHERE NOT r) > 0),
+long AS (
+    SELECT s.client_id, s.campaign_id, s.campaign_name, s.r_days, s.p_days, m.* FROM s, LATERAL (VALUES
+        ('cpa', 'Cost per acquisition', r_cost / greatest(r_conv, 0.001), p_cost / greatest(p_conv, 0.001)),
+        ('ctr', 'Click-through rate', 100.0 * r_clicks / greatest(r_impr, 1), 100.0 * p_clicks / greatest(p_impr, 1)),
+        ('cost_per_day', 'Daily spend', r_cost / r_days, p_cost / p_days),
+        ('conversions_per_day', 'Daily conversions', r_conv / r_days, p_conv / p_days))
+        AS m(metric, label, recent, prior)),
+c AS (SELECT *, 100.0 * (recent - prior) / prior AS change FROM long WHERE prior <> 0)
+SELECT client_id, campaign_id, campaign_name, metric, label,
+       """ + _R4.format(x="recent", n=2) + """ AS recent_value, """ + _R4.format(x="prior", n=2) + """ AS prior_value,
+       """ + _R4.format(x="change", n=1) + """ AS pct_change,
+       CASE WHEN change > 0 THEN 'up' ELSE 'down' END AS direction,
+       (metric = 'cpa' AND change > 0) OR (metric = 'ctr' AND change <= 0)
+           OR (metric = 'conversions_per_day' AND change <= 0) OR (metric = 'cost_per_day' AND change > 30)
+           AS concerning,
+       r_days::BIGINT AS recent_days, p_days::BIGINT AS prior_days
+FROM c WHERE abs(change) >= 20"""
+
+TOP_CAMPAIGN_ANOMALIES_SQL = "WITH a AS (" + CAMPAIGN_ANOMALIES_SQL + """)
+SELECT client_id, rank, date, campaign_id, campaign_name, metric, value, z_score, severity FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY client_id
+                   ORDER BY date DESC, abs(z_score) DESC, campaign_id, metric) AS INT) AS rank FROM a)
+WHERE rank <= 20"""
+
+ANOMALY_REPORT_SQL = ("WITH h AS (" + CAMPAIGN_HEALTH_SQL + "), ca AS (" + CAMPAIGN_ANOMALIES_SQL
+                      + "), ka AS (" + KEYWORD_ANOMALIES_SQL + "), tr AS (" + DETECT_TRENDS_SQL + """)
+SELECT c.client_id,
+       (SELECT count(*) FROM ca WHERE ca.client_id = c.client_id)::BIGINT AS campaign_anomalies,
+       (SELECT count(*) FROM ca WHERE ca.client_id = c.client_id AND severity = 'critical')::BIGINT AS campaign_critical,
+       (SELECT count(*) FROM ka WHERE ka.client_id = c.client_id)::BIGINT AS keyword_anomalies,
+       (SELECT count(*) FROM ka WHERE ka.client_id = c.client_id AND severity = 'critical')::BIGINT AS keyword_critical,
+       ((SELECT count(*) FROM ca WHERE ca.client_id = c.client_id AND severity = 'warning')
+        + (SELECT count(*) FROM ka WHERE ka.client_id = c.client_id AND severity = 'warning'))::BIGINT AS warnings,
+       (SELECT count(*) FROM tr WHERE tr.client_id = c.client_id)::BIGINT AS trends,
+       (SELECT count(*) FROM tr WHERE tr.client_id = c.client_id AND concerning)::BIGINT AS concerning_trends
+FROM (SELECT DISTINCT client_id FROM h) c""")
+
+WEEKDAY_MODIFIERS_SQL = "WITH " + DAILY_NAMED_SQL + """,
+s AS (
+    SELECT client_id, campaign_id,
+           coalesce(CASE WHEN sum(clicks) FILTER (WHERE isodow(date) <= 5) <> 0 THEN 100.0 *
+               sum(conversions) FILTER (WHERE isodow(date) <= 5) / sum(clicks) FILTER (WHERE isodow(date) <= 5) END, 0.0)
+               AS weekday_rate,
+           coalesce(CASE WHEN sum(clicks) FILTER (WHERE isodow(date) > 5) <> 0 THEN 100.0 *
+               sum(conversions) FILTER (WHERE isodow(date) > 5) / sum(clicks) FILTER (WHERE isodow(date) > 5) END, 0.0)
+               AS weekend_rate
+    FROM named WHERE date > DATE '2026-03-31' - INTERVAL 30 DAY AND date <= DATE '2026-03-31' GROUP BY ALL)
+SELECT *, 0.15 AS weekday_modifier, -0.10 AS weekend_modifier FROM s WHERE weekday_rate > 1.5 * weekend_rate"""

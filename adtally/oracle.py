@@ -7,7 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import attribution, outcomes, rollups
+from adtally.operators import anomalies, attribution, outcomes, rollups
 from adtally.sources import ingest
 
 ORACLE_SQL: dict[str, str] = {
@@ -44,4 +44,11 @@ ORACLE_SQL: dict[str, str] = {
     "campaign_ids_from_paths": outcomes.CAMPAIGN_IDS_FROM_PATHS_SQL,
     "funnel_attribution": outcomes.FUNNEL_ATTRIBUTION_SQL,
     "daily_keyword_allocation": outcomes.DAILY_KEYWORD_ALLOCATION_SQL,
+    "campaign_anomalies": anomalies.CAMPAIGN_ANOMALIES_SQL,
+    "keyword_anomalies": anomalies.KEYWORD_ANOMALIES_SQL,
+    "campaign_health": anomalies.CAMPAIGN_HEALTH_SQL,
+    "detect_trends": anomalies.DETECT_TRENDS_SQL,
+    "top_campaign_anomalies": anomalies.TOP_CAMPAIGN_ANOMALIES_SQL,
+    "anomaly_report": anomalies.ANOMALY_REPORT_SQL,
+    "weekday_modifiers": anomalies.WEEKDAY_MODIFIERS_SQL,
 }
