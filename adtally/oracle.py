@@ -7,7 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import anomalies, attribution, outcomes, rollups
+from adtally.operators import anomalies, attribution, outcomes, recommend, rollups
 from adtally.sources import ingest
 
 ORACLE_SQL: dict[str, str] = {
@@ -51,4 +51,12 @@ ORACLE_SQL: dict[str, str] = {
     "top_campaign_anomalies": anomalies.TOP_CAMPAIGN_ANOMALIES_SQL,
     "anomaly_report": anomalies.ANOMALY_REPORT_SQL,
     "weekday_modifiers": anomalies.WEEKDAY_MODIFIERS_SQL,
+    "keyword_performance": recommend.KEYWORD_PERFORMANCE_SQL,
+    "search_term_performance": recommend.SEARCH_TERM_PERFORMANCE_SQL,
+    "keyword_opportunities": recommend.KEYWORD_OPPORTUNITIES_SQL,
+    "negative_suggestions": recommend.NEGATIVE_SUGGESTIONS_SQL,
+    "bid_recommendations": recommend.BID_RECOMMENDATIONS_SQL,
+    "structure_recommendations": recommend.STRUCTURE_RECOMMENDATIONS_SQL,
+    "competitor_insights": recommend.COMPETITOR_INSIGHTS_SQL,
+    "weekly_recommendations": recommend.WEEKLY_RECOMMENDATIONS_SQL,
 }
