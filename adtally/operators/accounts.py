@@ -258,3 +258,79 @@ def missing_conversion_actions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_tag_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return conversion_tag_catalog(Tables(spark, root).conversion_actions)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ACTIVE_ACCOUNTS_CTE = """
+active AS (
+    SELECT l.customer_id, coalesce(m.client_id, 'account_' || l.customer_id) AS client_id, l.name
+    FROM account_listing l
+    LEFT JOIN (SELECT customer_id, min(client_id) AS client_id FROM account_registry
+               WHERE client_id IS NOT NULL GROUP BY customer_id) m USING (customer_id)
+    WHERE l.status = 'ENABLED' AND NOT l.manager)"""
+
+ACTIVE_ACCOUNTS_SQL = "WITH " + ACTIVE_ACCOUNTS_CTE + "\nSELECT * FROM active"
+
+CLIENT_DIRECTORY_SQL = """
+SELECT coalesce(client_id, 'account_' || customer_id) AS client_id, customer_id, name, removed_at IS NULL AS active
+FROM account_registry"""
+
+BACKFILL_PLAN_SQL = "WITH " + ACTIVE_ACCOUNTS_CTE + """,
+grid AS (
+    SELECT a.customer_id, a.client_id, CAST(d.date AS DATE) AS date, ds.dataset
+    FROM active a,
+         (SELECT unnest(generate_series(DATE '2026-03-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS date) d,
+         (SELECT unnest(['campaigns', 'keywords', 'clicks', 'bidding', 'conversion_actions', 'creatives'])
+              AS dataset) ds)
+SELECT * FROM grid g
+WHERE NOT (g.dataset = 'keywords' AND EXISTS (
+    SELECT 1 FROM keyword_report k WHERE k.client_id = g.client_id AND k.date = g.date))"""
+
+CONVERSION_AUDIT_SQL = """
+SELECT conversion_action_id AS id, customer_id, name, type, category, status, included_in_conversions,
+       counting_type, coalesce(attribution_model, 'UNKNOWN') AS attribution_model,
+       coalesce(default_value, 0.0) AS default_value, coalesce(always_use_default_value, false)
+           AS always_use_default_value,
+       click_through_lookback_days, view_through_lookback_days,
+       CAST(coalesce(len(tag_snippets), 0) AS INT) AS snippet_count
+FROM conversion_actions WHERE status <> 'REMOVED'"""
+
+MISSING_CONVERSION_ACTIONS_SQL = "WITH " + ACTIVE_ACCOUNTS_CTE + r""",
+req AS (SELECT unnest(['Loan Application Submit', 'Application Start', 'Account Opened', 'Phone Call'])
+            AS required_name)
+SELECT a.customer_id, a.client_id, r.required_name FROM active a, req r
+WHERE NOT EXISTS (
+    SELECT 1 FROM conversion_actions c
+    WHERE c.customer_id = a.customer_id AND c.status <> 'REMOVED'
+      AND lower(regexp_replace(c.name, '^\s+|\s+$', '', 'g'))
+          = lower(regexp_replace(r.required_name, '^\s+|\s+$', '', 'g')))"""
+
+CONVERSION_TAG_CATALOG_SQL = r"""
+WITH snippets AS (
+    SELECT customer_id, conversion_action_id, s.pos, s.snip
+    FROM (SELECT customer_id, conversion_action_id,
+                 unnest(list_zip(range(len(tag_snippets)), tag_snippets)) AS z
+          FROM conversion_actions WHERE tag_snippets IS NOT NULL),
+         LATERAL (SELECT z[1] AS pos, z[2] AS snip) s),
+ids AS (
+    SELECT customer_id, arg_min(cid, (conversion_action_id, pos)) AS found FROM (
+        SELECT *, regexp_extract(snip.global_site_tag, 'AW-(\d+)', 1) AS cid FROM snippets)
+    WHERE cid <> '' GROUP BY customer_id),
+roles AS (SELECT * FROM (VALUES ('application', 0, 'application submit'), ('application', 1, 'application'),
+                                ('lead', 0, 'lead'), ('call', 0, 'call')) AS t(role, pi, pattern)),
+matches AS (
+    SELECT c.customer_id, r.role, arg_min(c.conversion_action_id, (r.pi, c.conversion_action_id)) AS conversion_action_id
+    FROM conversion_actions c JOIN roles r ON contains(lower(c.name), r.pattern)
+    GROUP BY ALL),
+labels AS (
+    SELECT conversion_action_id, arg_min(label, pos) AS label FROM (
+        SELECT *, regexp_extract(snip.event_snippet, 'AW-\d+/([^''"]*)[''"]', 1) AS label FROM snippets)
+    WHERE label <> '' GROUP BY ALL),
+customers AS (SELECT DISTINCT customer_id FROM conversion_actions)
+SELECT c.customer_id, coalesce(i.found, replace(c.customer_id, '-', '')) AS conversion_id, r.role,
+       m.conversion_action_id, l.label
+FROM customers c CROSS JOIN (SELECT DISTINCT role FROM roles) r
+LEFT JOIN ids i ON i.customer_id = c.customer_id
+LEFT JOIN matches m ON m.customer_id = c.customer_id AND m.role = r.role
+LEFT JOIN labels l ON l.conversion_action_id = m.conversion_action_id"""

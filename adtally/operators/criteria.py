@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import month_key, round_half_up
-from adtally.sources.ingest import campaign_daily_micros
+from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, campaign_daily_micros
 from adtally.sources.tables import Tables
 
 
@@ -77,3 +77,40 @@ def negatives_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return negatives_by_month(negative_keyword_list(t.keyword_criteria),
                               campaign_daily_micros(t.campaign_report, t.account_registry))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+KEYWORD_QUALITY_SCORES_SQL = """
+SELECT resource_name, client_id, campaign_id, campaign_name, ad_group_id, ad_group_name, keyword, match_type,
+       nullif(quality_score, 0) AS quality_score, nullif(creative_quality, 'UNSPECIFIED') AS creative_quality,
+       nullif(landing_page_quality, 'UNSPECIFIED') AS landing_page_quality,
+       nullif(expected_ctr, 'UNSPECIFIED') AS expected_ctr
+FROM keyword_criteria WHERE NOT negative AND status = 'ENABLED' AND campaign_status = 'ENABLED'"""
+
+CAMPAIGN_QUALITY_SCORES_SQL = "WITH q AS (" + KEYWORD_QUALITY_SCORES_SQL + """)
+SELECT c.client_id, c.campaign_id, c.campaign_name,
+       round(avg(q.quality_score)::DECIMAL(38, 12), 1)::DOUBLE AS avg_quality_score,
+       count(q.quality_score)::BIGINT AS scored_keywords
+FROM (SELECT DISTINCT client_id, campaign_id, campaign_name FROM keyword_criteria WHERE campaign_status = 'ENABLED') c
+LEFT JOIN q ON q.client_id = c.client_id AND q.campaign_id = c.campaign_id AND q.campaign_name = c.campaign_name
+GROUP BY ALL"""
+
+NEGATIVE_LIST_CTE = """
+negatives AS (
+    SELECT resource_name, client_id, campaign_id, campaign_name,
+           CASE WHEN ad_group_id IS NULL THEN '' ELSE ad_group_id END AS ad_group_id,
+           CASE WHEN ad_group_id IS NULL THEN '(Campaign level)' ELSE ad_group_name END AS ad_group_name,
+           keyword, match_type
+    FROM keyword_criteria WHERE negative AND status = 'ENABLED')"""
+
+NEGATIVE_KEYWORD_LIST_SQL = "WITH " + NEGATIVE_LIST_CTE + """
+SELECT *, CAST(row_number() OVER (PARTITION BY client_id
+                                  ORDER BY campaign_name, ad_group_name, keyword, resource_name) AS INT) AS rank
+FROM negatives"""
+
+NEGATIVES_BY_MONTH_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + "," + NEGATIVE_LIST_CTE + """,
+months AS (SELECT DISTINCT client_id, strftime(date, '%Y-%m') AS m FROM campaign_daily)
+SELECT coalesce(m.m, '2026-03') AS month, n.resource_name, n.client_id, n.campaign_id, n.ad_group_id, n.keyword,
+       n.match_type
+FROM negatives n LEFT JOIN months m USING (client_id)"""

@@ -7,7 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import anomalies, attribution, outcomes, recommend, rollups
+from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, rollups
 from adtally.sources import ingest
 
 ORACLE_SQL: dict[str, str] = {
@@ -59,4 +59,14 @@ ORACLE_SQL: dict[str, str] = {
     "structure_recommendations": recommend.STRUCTURE_RECOMMENDATIONS_SQL,
     "competitor_insights": recommend.COMPETITOR_INSIGHTS_SQL,
     "weekly_recommendations": recommend.WEEKLY_RECOMMENDATIONS_SQL,
+    "active_accounts": accounts.ACTIVE_ACCOUNTS_SQL,
+    "client_directory": accounts.CLIENT_DIRECTORY_SQL,
+    "backfill_plan": accounts.BACKFILL_PLAN_SQL,
+    "conversion_audit": accounts.CONVERSION_AUDIT_SQL,
+    "missing_conversion_actions": accounts.MISSING_CONVERSION_ACTIONS_SQL,
+    "conversion_tag_catalog": accounts.CONVERSION_TAG_CATALOG_SQL,
+    "keyword_quality_scores": criteria.KEYWORD_QUALITY_SCORES_SQL,
+    "campaign_quality_scores": criteria.CAMPAIGN_QUALITY_SCORES_SQL,
+    "negative_keyword_list": criteria.NEGATIVE_KEYWORD_LIST_SQL,
+    "negatives_by_month": criteria.NEGATIVES_BY_MONTH_SQL,
 }
