@@ -11,6 +11,11 @@ Each micro-batch (``foreachBatch``):
    replaces their partitions of the daily and monthly tables with dynamic
    partition overwrite.
 
+The daily table is partitioned by client and month, its files sorted by date:
+Parquet row-group statistics let a date predicate skip the other days, while a
+directory per client and day would make every refresh commit tens of thousands
+of small files, which object stores rename slowly.
+
 Zero-impression rows are stored with a ``kept`` count of 0 and filtered on read,
 so a touched partition is never empty and is always replaced: a re-delivery
 that zeroes a row removes it from the rollup instead of leaving it stale.
@@ -51,11 +56,12 @@ def refresh_months(spark: SparkSession, batch: DataFrame, state_root: str) -> No
     touched = batch.select("client_id", "month").distinct()
     stored = spark.read.parquet(paths["deliveries"])
     rows = stored.join(F.broadcast(touched), ["client_id", "month"], "left_semi").drop("month")
-    daily = _latest_daily(rows)
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("client_id", "date").parquet(paths["keyword_daily"]))
+    daily = _latest_daily(rows).withColumn("month", month_key("date"))
+    (daily.sortWithinPartitions("client_id", "month", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("client_id", "month").parquet(paths["keyword_daily"]))
     nonzero = F.col("impressions") != 0
-    monthly = daily.withColumn("month", month_key("date")).groupBy("client_id", "month", *KW6).agg(
+    monthly = daily.groupBy("client_id", "month", *KW6).agg(
         F.count_if(nonzero).alias("kept"),
         F.sum(F.when(nonzero, F.col("impressions"))).alias("impressions"),
         F.sum(F.when(nonzero, F.col("clicks"))).alias("clicks"),
