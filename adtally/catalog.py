@@ -104,6 +104,8 @@ from adtally.operators.touch import (
     stitch_click_ids_job,
     multi_touch_attribution_job,
 )
+from adtally.plans.audiences import audience_targeting_job
+from adtally.plans.rules import pause_candidates_job, target_bid_rules_job
 from adtally.streaming.attribution import streaming_attribution_job
 from adtally.streaming.rollup import incremental_rollup_stream_job
 from adtally.plans.changes import (
@@ -113,6 +115,7 @@ from adtally.plans.changes import (
     plan_negatives_job,
     plan_device_modifiers_job,
     weekly_change_plan_job,
+    split_known_terms_job,
 )
 
 
@@ -197,6 +200,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "plan_negatives": plan_negatives_job,
     "plan_device_modifiers": plan_device_modifiers_job,
     "weekly_change_plan": weekly_change_plan_job,
+    "split_known_terms": split_known_terms_job,
+    "target_bid_rules": target_bid_rules_job,
+    "pause_candidates": pause_candidates_job,
+    "audience_targeting": audience_targeting_job,
     "incremental_rollup_stream": incremental_rollup_stream_job,
     "streaming_attribution": streaming_attribution_job,
 }

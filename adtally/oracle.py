@@ -8,6 +8,7 @@ compare the rows with the Spark jobs.
 from __future__ import annotations
 
 from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, rollups
+from adtally.plans import changes
 from adtally.sources import ingest
 
 ORACLE_SQL: dict[str, str] = {
@@ -69,4 +70,6 @@ ORACLE_SQL: dict[str, str] = {
     "campaign_quality_scores": criteria.CAMPAIGN_QUALITY_SCORES_SQL,
     "negative_keyword_list": criteria.NEGATIVE_KEYWORD_LIST_SQL,
     "negatives_by_month": criteria.NEGATIVES_BY_MONTH_SQL,
+    "split_known_terms": changes.SPLIT_KNOWN_TERMS_SQL,
+    "incremental_rollup_stream": rollups.MONTHLY_KEYWORDS_SQL,
 }

@@ -96,6 +96,24 @@ def plan_keywords(opportunities: DataFrame, criteria: DataFrame, brands: list[st
     return adds.unionByName(rejected)
 
 
+def known_keywords(criteria: DataFrame, keyword_report: DataFrame) -> DataFrame:
+    """Distinct lower-trimmed keyword texts per client, from the criteria (positive and
+    negative) and the keyword report."""
+    a = criteria.select("client_id", lower_trim("keyword").alias("_lk"))
+    b = keyword_report.select("client_id", lower_trim("keyword").alias("_lk"))
+    return a.unionByName(b).distinct()
+
+
+def split_known_terms(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Each candidate row (``seq``, client, keyword as given) with ``known``: whether its
+    lower-trimmed text is among the client's known keywords. ``known`` is distinct per
+    client and text, so the left join never repeats a candidate."""
+    k = known.withColumn("known", F.lit(True))
+    return (candidates.withColumn("_lk", lower_trim("keyword"))
+            .join(k, ["client_id", "_lk"], "left")
+            .select("seq", "client_id", "keyword", F.coalesce("known", F.lit(False)).alias("known")))
+
+
 def plan_negatives(suggestions: DataFrame, criteria: DataFrame) -> DataFrame:
     """Phrase negatives for suggested terms not already negative in the account, one per
     term and enabled campaign of the client."""
@@ -201,9 +219,28 @@ def plan_device_modifiers_job(spark: SparkSession, root: str) -> DataFrame:
     return plan_device_modifiers(search_campaigns(t.campaign_report, t.account_registry))
 
 
+def split_known_terms_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return split_known_terms(t.market_keywords, known_keywords(t.keyword_criteria, t.keyword_report))
+
+
 def weekly_change_plan_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     recs = _recs(t)
     return weekly_change_plan(plan_bids(recs, t.keyword_criteria), spend_guardrail(recs),
                               plan_negatives(_suggestions(t), t.keyword_criteria),
                               plan_device_modifiers(search_campaigns(t.campaign_report, t.account_registry)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LT = r"lower(regexp_replace({x}, '^\s+|\s+$', '', 'g'))"
+
+SPLIT_KNOWN_TERMS_SQL = """
+WITH known AS (
+    SELECT DISTINCT client_id, """ + _LT.format(x="keyword") + """ AS k FROM keyword_criteria
+    UNION
+    SELECT DISTINCT client_id, """ + _LT.format(x="keyword") + """ AS k FROM keyword_report)
+SELECT m.seq, m.client_id, m.keyword, k.k IS NOT NULL AS known
+FROM market_keywords m
+LEFT JOIN known k ON k.client_id = m.client_id AND k.k = """ + _LT.format(x="m.keyword")
