@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import month_key, pct, ratio
-from adtally.operators.attribution import attribute_clicks_by_month, keyword_fact_for_months
-from adtally.sources.ingest import campaign_daily_micros, with_cost
+from adtally.operators.attribution import keyword_fact_sql, attribute_clicks_by_month, keyword_fact_for_months
+from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, campaign_daily_micros, with_cost
 from adtally.sources.tables import Tables
 
 
@@ -111,3 +111,72 @@ def kpi_timeseries_job(spark: SparkSession, root: str) -> DataFrame:
 def day_of_week_profile_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return day_of_week_profile(campaign_daily_micros(t.campaign_report, t.account_registry))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Every (click, eligible application) pair over all click months, with the click month.
+ALL_MONTHS_PAIRS_SQL = """
+click_rows AS (SELECT client_id, gclid, date, strftime(date, '%Y-%m') AS month FROM ad_clicks),
+months AS (SELECT DISTINCT month FROM click_rows),
+apps AS (
+    SELECT client_id, click_id AS gclid, CASE WHEN funded THEN 1 ELSE 0 END AS funded,
+           coalesce(lifetime_value, 0.0) AS lifetime_value, report_completion_timestamp AS t
+    FROM loan_applications WHERE click_id IS NOT NULL AND click_id <> ''),
+eligible AS (
+    SELECT m.month, a.* FROM apps a JOIN months m
+      ON a.t >= CAST(strptime(m.month || '-01', '%Y-%m-%d') AS TIMESTAMP) AT TIME ZONE 'UTC'
+     AND a.t < CAST(strptime(m.month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC'),
+pairs AS (
+    SELECT c.client_id, c.month, c.date, e.funded, e.lifetime_value
+    FROM click_rows c JOIN eligible e ON c.client_id = e.client_id AND c.gclid = e.gclid AND c.month = e.month)"""
+
+KPIS_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + "," + ALL_MONTHS_PAIRS_SQL + """,
+m AS (SELECT client_id, strftime(date, '%Y-%m') AS month, sum(impressions)::BIGINT AS impressions,
+             sum(clicks)::BIGINT AS clicks, sum(cost_micros) / 1e6 AS cost, sum(conversions) AS conversions
+      FROM campaign_daily GROUP BY ALL),
+o AS (SELECT client_id, month, sum(funded)::BIGINT AS funded, sum(lifetime_value) AS funded_revenue
+      FROM pairs GROUP BY ALL)
+SELECT m.client_id, m.month, m.impressions, m.clicks,
+       CASE WHEN m.impressions <> 0 THEN 100.0 * m.clicks / m.impressions END AS ctr, m.cost,
+       CASE WHEN m.conversions <> 0 THEN m.cost / m.conversions END AS cpa,
+       o.funded, o.funded_revenue,
+       CASE WHEN o.funded <> 0 THEN m.cost / o.funded END AS cpf,
+       CASE WHEN o.funded <> 0 THEN o.funded_revenue / o.funded END AS avg_funded_value
+FROM m LEFT JOIN o USING (client_id, month)"""
+
+KPI_TIMESERIES_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + "," + ALL_MONTHS_PAIRS_SQL + """,
+m AS (SELECT client_id, date, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+             sum(cost_micros) AS cost_micros, sum(conversions) AS conversions
+      FROM campaign_daily WHERE date > DATE '2026-03-31' - INTERVAL 90 DAY AND date <= DATE '2026-03-31' GROUP BY ALL),
+o AS (SELECT client_id, date, sum(funded)::BIGINT AS funded FROM pairs
+      WHERE date > DATE '2026-03-31' - INTERVAL 90 DAY AND date <= DATE '2026-03-31' GROUP BY ALL)
+SELECT coalesce(m.client_id, o.client_id) AS client_id, coalesce(m.date, o.date) AS date,
+       coalesce(m.impressions, 0)::BIGINT AS impressions, coalesce(m.clicks, 0)::BIGINT AS clicks,
+       coalesce(m.cost_micros, 0) / 1e6 AS cost, coalesce(m.conversions, 0.0) AS conversions,
+       coalesce(o.funded, 0)::BIGINT AS funded
+FROM m FULL JOIN o ON m.client_id = o.client_id AND m.date = o.date"""
+
+DAY_OF_WEEK_PROFILE_SQL = "WITH " + CAMPAIGN_DEVICE_RECORDS_SQL + """,
+d AS (SELECT client_id, date, sum(impressions) AS impressions, sum(clicks) AS clicks,
+             sum(cost_micros) / 1e6 AS cost, sum(conversions) AS conversions
+      FROM campaign_daily GROUP BY ALL)
+SELECT client_id, isodow(date)::INT AS weekday, count(*)::BIGINT AS days, avg(impressions) AS impressions,
+       avg(clicks) AS clicks, avg(cost) AS cost, avg(conversions) AS conversions
+FROM d GROUP BY ALL"""
+
+DRILL_DOWN_SQL = "WITH fact AS (SELECT * FROM " + keyword_fact_sql("2026-01", False) + """),
+g AS (
+    SELECT grouping(campaign_id, campaign, ad_group_id, ad_group, keyword, match_type) AS gid,
+           client_id, campaign_id, campaign, ad_group_id, ad_group, keyword, match_type,
+           sum(clicks)::BIGINT AS clicks, sum(cost) AS cost, sum(apps)::BIGINT AS apps,
+           sum(funded)::BIGINT AS funded, sum(value) AS value
+    FROM fact
+    GROUP BY GROUPING SETS ((client_id), (client_id, campaign_id, campaign),
+                            (client_id, campaign_id, campaign, ad_group_id, ad_group),
+                            (client_id, campaign_id, campaign, ad_group_id, ad_group, keyword, match_type)))
+SELECT CASE gid WHEN 0 THEN 'keyword' WHEN 3 THEN 'ad_group' WHEN 15 THEN 'campaign' ELSE 'account' END AS level,
+       client_id, campaign_id, campaign, ad_group_id, ad_group, keyword, match_type, clicks, cost, apps, funded, value,
+       CASE WHEN funded <> 0 THEN cost / funded END AS cpf,
+       CASE WHEN funded <> 0 THEN value / funded END AS avg_funded_value
+FROM g"""

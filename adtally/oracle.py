@@ -7,7 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, rollups
+from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, reports, rollups, tiers
 from adtally.plans import changes
 from adtally.sources import ingest
 
@@ -71,5 +71,14 @@ ORACLE_SQL: dict[str, str] = {
     "negative_keyword_list": criteria.NEGATIVE_KEYWORD_LIST_SQL,
     "negatives_by_month": criteria.NEGATIVES_BY_MONTH_SQL,
     "split_known_terms": changes.SPLIT_KNOWN_TERMS_SQL,
+    "waterfall_attribution": tiers.WATERFALL_ATTRIBUTION_SQL,
+    "tier_breakdown": tiers.TIER_BREAKDOWN_SQL,
+    "compare_campaigns": tiers.COMPARE_CAMPAIGNS_SQL,
+    "explain_gap": tiers.EXPLAIN_GAP_SQL,
+    "orphan_click_ids": tiers.ORPHAN_CLICK_IDS_SQL,
+    "kpis": reports.KPIS_SQL,
+    "kpi_timeseries": reports.KPI_TIMESERIES_SQL,
+    "day_of_week_profile": reports.DAY_OF_WEEK_PROFILE_SQL,
+    "drill_down": reports.DRILL_DOWN_SQL,
     "incremental_rollup_stream": rollups.MONTHLY_KEYWORDS_SQL,
 }
