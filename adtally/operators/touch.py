@@ -94,3 +94,19 @@ def stitch_click_ids_job(spark: SparkSession, root: str) -> DataFrame:
 def multi_touch_attribution_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return multi_touch(t.site_visits, ingest_click_records(t.ad_clicks))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STITCH_CLICK_IDS_SQL = r"""
+WITH views AS (
+    SELECT client_id, visitor_id, ts, event_id,
+           url_decode(regexp_extract(url, '[?&]gclid=([^&#]*)', 1)) AS gclid
+    FROM site_visits WHERE kind = 'view'),
+tagged AS (SELECT * FROM views WHERE gclid IS NOT NULL AND gclid <> ''),
+subs AS (SELECT event_id, client_id, visitor_id, ts FROM site_visits WHERE kind = 'submit')
+SELECT s.event_id, s.client_id, s.visitor_id, s.ts,
+       (SELECT arg_max(v.gclid, (v.ts, v.event_id)) FROM tagged v
+        WHERE v.client_id = s.client_id AND v.visitor_id = s.visitor_id
+          AND v.ts <= s.ts AND v.ts >= s.ts - INTERVAL 90 DAY) AS gclid
+FROM subs s"""

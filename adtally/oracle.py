@@ -7,7 +7,7 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, reports, rollups, tiers
+from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, reports, rollups, tiers, touch
 from adtally.plans import changes
 from adtally.sources import ingest
 
@@ -80,5 +80,10 @@ ORACLE_SQL: dict[str, str] = {
     "kpi_timeseries": reports.KPI_TIMESERIES_SQL,
     "day_of_week_profile": reports.DAY_OF_WEEK_PROFILE_SQL,
     "drill_down": reports.DRILL_DOWN_SQL,
+    "plan_bids": changes.PLAN_BIDS_SQL,
+    "spend_guardrail": changes.SPEND_GUARDRAIL_SQL,
+    "plan_negatives": changes.PLAN_NEGATIVES_SQL,
+    "plan_device_modifiers": changes.PLAN_DEVICE_MODIFIERS_SQL,
+    "stitch_click_ids": touch.STITCH_CLICK_IDS_SQL,
     "incremental_rollup_stream": rollups.MONTHLY_KEYWORDS_SQL,
 }

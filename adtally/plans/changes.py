@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from adtally.functions.exprs import lower_trim, round_half_up
 from adtally.operators.recommend import (
+    BIDS_SQL,
+    NEGATIVES_SQL,
+    PERFORMANCE_SQL,
     RIVAL_BRANDS,
+    TERMS_SQL,
     bid_recommendations,
     keyword_opportunities,
     keyword_performance,
@@ -244,3 +248,54 @@ WITH known AS (
 SELECT m.seq, m.client_id, m.keyword, k.k IS NOT NULL AS known
 FROM market_keywords m
 LEFT JOIN known k ON k.client_id = m.client_id AND k.k = """ + _LT.format(x="m.keyword")
+
+# Bid recommendations with the live criteria of the same keyword text.
+PLAN_BIDS_SQL = "WITH " + PERFORMANCE_SQL + "," + BIDS_SQL + """,
+live AS (
+    SELECT client_id, resource_name, """ + _LT.format(x="keyword") + """ AS keyword, current_bid_micros
+    FROM keyword_criteria WHERE NOT negative AND status <> 'REMOVED' AND campaign_status = 'ENABLED'),
+planned AS (
+    SELECT b.client_id, l.resource_name, b.keyword, b.action, b.current_cpc, b.market_cpc,
+           round(greatest(b.current_cpc, least((b.current_cpc + b.market_cpc) / 2, b.current_cpc * 1.5))
+                 ::DECIMAL(38, 12), 2)::DOUBLE AS new_bid,
+           l.current_bid_micros AS live_bid_micros
+    FROM bids b JOIN live l USING (client_id, keyword))
+SELECT client_id, resource_name, keyword, action, current_cpc, market_cpc, new_bid,
+       CASE WHEN current_cpc <> 0
+            THEN round((100.0 * (new_bid - current_cpc) / current_cpc)::DECIMAL(38, 12), 1)::DOUBLE END AS pct_change,
+       (new_bid::DECIMAL(20, 2) * 1000000)::BIGINT AS new_bid_micros, live_bid_micros
+FROM planned"""
+
+SPEND_GUARDRAIL_SQL = "WITH " + PERFORMANCE_SQL + "," + BIDS_SQL + """
+SELECT client_id, round(sum(greatest(0.0, 0.5 * ((current_cpc + market_cpc) / 2 - current_cpc)))::DECIMAL(38, 12), 2)
+           ::DOUBLE AS impact,
+       sum(greatest(0.0, 0.5 * ((current_cpc + market_cpc) / 2 - current_cpc))) > 50 AS blocked
+FROM bids GROUP BY client_id"""
+
+PLAN_NEGATIVES_SQL = "WITH " + TERMS_SQL + "," + NEGATIVES_SQL + """,
+existing AS (SELECT DISTINCT client_id, """ + _LT.format(x="keyword") + """ AS term FROM keyword_criteria WHERE negative),
+kept AS (
+    SELECT client_id, """ + _LT.format(x="term") + """ AS term, reason FROM negs
+    WHERE reason IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM existing e WHERE e.client_id = negs.client_id
+                      AND e.term = """ + _LT.format(x="negs.term") + """)),
+campaigns AS (SELECT DISTINCT client_id, campaign_id, campaign_name FROM keyword_criteria
+              WHERE campaign_status = 'ENABLED')
+SELECT k.client_id, k.term, c.campaign_id, c.campaign_name, 'PHRASE' AS match_type, k.reason
+FROM kept k JOIN campaigns c USING (client_id)"""
+
+PLAN_DEVICE_MODIFIERS_SQL = """
+WITH client_map AS (
+    SELECT customer_id, min(client_id) AS client_id FROM account_registry
+    WHERE client_id IS NOT NULL GROUP BY customer_id),
+campaigns AS (
+    SELECT coalesce(m.client_id, 'account_' || r.customer_id) AS client_id, CAST(r.campaign.id AS VARCHAR) AS campaign_id,
+           max(r.campaign.name) AS campaign_name
+    FROM campaign_report r LEFT JOIN client_map m USING (customer_id)
+    WHERE r.campaign.status = 'ENABLED' AND r.campaign.advertising_channel_type = 'SEARCH'
+    GROUP BY ALL),
+targets AS (SELECT * FROM (VALUES ('MOBILE', 1.2), ('DESKTOP', 1.0), ('TABLET', 0.8)) t(device, target_modifier))
+SELECT c.client_id, c.campaign_id, c.campaign_name, t.device, 1.0::DOUBLE AS current_modifier,
+       t.target_modifier::DOUBLE AS target_modifier, 'create' AS action,
+       abs(t.target_modifier::DOUBLE - 1.0) < 0.01 AS no_change
+FROM campaigns c, targets t"""
