@@ -20,6 +20,8 @@ from adtally.session import build_session
 from adtally.sources.schemas import SCHEMAS
 
 SCALE = "sf0.01"
+# The small copy of the tables with NULLs, repeated rows and repeated keys.
+ODD = "odd"
 
 
 @pytest.fixture(scope="session")
@@ -37,17 +39,29 @@ def data_root() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], SCALE)
 
 
-@pytest.fixture(scope="session")
-def duck(data_root):
+def duck_over(root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every stored table under ``root`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
-        path = os.path.join(data_root, f"{name}.parquet")
+        path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(data_root):
+    con = duck_over(data_root)
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session")
+def scale_roots() -> dict[str, str]:
+    base = os.environ["TEST_DATA_DIR"]
+    return {SCALE: os.path.join(base, SCALE), ODD: os.path.join(base, ODD)}
+
+
 def _norm_value(v):
     if v is None:
         return None
