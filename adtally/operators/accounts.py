@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import lower_trim, slug
+from adtally.operators.rollups import month_manifest
+from adtally.session import new_run_folder
+from adtally.sources.ingest import campaign_daily_micros
 from adtally.sources.tables import Tables
 
 SLUG_LENGTH = 30
@@ -228,13 +231,39 @@ def assign_slugs_job(spark: SparkSession, root: str) -> DataFrame:
     return assign_slugs(new_accounts(t.account_listing, t.account_registry), t.account_registry)
 
 
-def account_sync_job(spark: SparkSession, root: str, as_of: str = "2026-04-01 08:00:00") -> DataFrame:
-    t = Tables(spark, root)
-    live = active_accounts(t.account_listing, t.account_registry)
+def sync_registry(spark: SparkSession, registry: DataFrame, listing: DataFrame, campaign_report: DataFrame,
+                  social_report: DataFrame, as_of: str, store: str) -> DataFrame:
+    """The daily registry reconciliation with its side outputs, stored under ``store``.
+
+    Refuses an empty live list (it would mark every account removed). The new
+    registry is written as a new version folder ``registry/version=<as_of>``; writing
+    fails if that version exists, so the version being read is never overwritten.
+    The changed rows go to ``registry_changes`` for notification, and the client
+    directory and month manifest are rebuilt from the new version. Returns the stored
+    new registry with its change column.
+    """
+    live = active_accounts(listing, registry)
     if live.isEmpty():
         raise ValueError("the live account list is empty; refusing to mark every account removed")
-    slugs = assign_slugs(new_accounts(t.account_listing, t.account_registry), t.account_registry)
-    return account_sync(t.account_registry, live, slugs, as_of)
+    slugs = assign_slugs(new_accounts(listing, registry), registry)
+    synced = account_sync(registry, live, slugs, as_of)
+    version = "version=" + "".join(ch for ch in as_of if ch.isdigit())
+    path = {name: f"{store.rstrip('/')}/{name}/{version}"
+            for name in ("registry", "registry_changes", "client_directory", "month_manifest")}
+    synced.write.mode("errorifexists").parquet(path["registry"])
+    stored = spark.read.parquet(path["registry"])
+    stored.where(F.col("change") != "unchanged").write.mode("errorifexists").parquet(path["registry_changes"])
+    new_registry = stored.drop("change")
+    client_directory(new_registry).write.mode("errorifexists").parquet(path["client_directory"])
+    (month_manifest(campaign_daily_micros(campaign_report, new_registry), social_report)
+     .write.mode("errorifexists").parquet(path["month_manifest"]))
+    return stored
+
+
+def account_sync_job(spark: SparkSession, root: str, as_of: str = "2026-04-01 08:00:00") -> DataFrame:
+    t = Tables(spark, root)
+    return sync_registry(spark, t.account_registry, t.account_listing, t.campaign_report, t.social_report, as_of,
+                         new_run_folder(spark, "account_sync"))
 
 
 def client_directory_job(spark: SparkSession, root: str) -> DataFrame:
