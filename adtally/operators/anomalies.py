@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import KW6, pct, ratio, round_half_up
+from adtally.functions.windows import top_k
 from adtally.operators.rollups import latest_months, monthly_keywords
 from adtally.sources.ingest import (
     CAMPAIGN_DEVICE_RECORDS_SQL,
@@ -215,10 +216,8 @@ def detect_trends(daily: DataFrame, as_of: str = "2026-03-31", lookback: int = 6
 
 def top_campaign_anomalies(anomalies: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` leading anomalies per client: newest date, then largest absolute z."""
-    order = Window.partitionBy("client_id").orderBy(
-        F.col("date").desc(), F.abs("z_score").desc(), "campaign_id", "metric")
-    return (anomalies.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
+    order = [F.col("date").desc(), F.abs("z_score").desc(), F.col("campaign_id"), F.col("metric")]
+    return (top_k(anomalies, ["client_id"], order, k, ["campaign_id", "metric", "date"])
             .select("client_id", "rank", "date", "campaign_id", "campaign_name", "metric", "value",
                     "z_score", "severity"))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import month_key, round_half_up
+from adtally.functions.windows import position_in_group
 from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, campaign_daily_micros
 from adtally.sources.tables import Tables
 
@@ -48,8 +49,8 @@ def negative_keyword_list(criteria: DataFrame) -> DataFrame:
         F.when(campaign_level, F.lit("")).otherwise(F.col("ad_group_id")).alias("ad_group_id"),
         F.when(campaign_level, F.lit("(Campaign level)")).otherwise(F.col("ad_group_name")).alias("ad_group_name"),
         "keyword", "match_type")
-    order = Window.partitionBy("client_id").orderBy("campaign_name", "ad_group_name", "keyword", "resource_name")
-    return rows.withColumn("rank", F.row_number().over(order))
+    return position_in_group(rows, ["client_id"], ["campaign_name"], ["ad_group_name", "keyword", "resource_name"],
+                             "rank")
 
 
 def negatives_by_month(negatives: DataFrame, campaign_daily: DataFrame, as_of: str = "2026-03-31") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import KW6, month_key, nullif_blank, round_half_up
+from adtally.functions.windows import position_in_group
 from adtally.sources.ingest import (
     campaign_daily_micros,
     campaign_device_records,
@@ -56,8 +57,7 @@ def daily_timeseries(daily_micros: DataFrame) -> DataFrame:
     """Daily sums per client, date, campaign id and name, with the report order
     (date, campaign name, campaign id) exposed as ``rank_in_client``."""
     sums = _sum_m4(daily_micros, ["client_id", "date", "campaign_id", "campaign_name"])
-    order = Window.partitionBy("client_id").orderBy("date", "campaign_name", "campaign_id")
-    return sums.withColumn("rank_in_client", F.row_number().over(order))
+    return position_in_group(sums, ["client_id"], ["date"], ["campaign_name", "campaign_id"], "rank_in_client")
 
 
 def monthly_campaigns(daily_micros: DataFrame) -> DataFrame:
