@@ -246,12 +246,12 @@ def monthly_search_terms_job(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_channels_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return monthly_channels(campaign_device_records(t.campaign_report, t.account_registry))
+    return monthly_channels(campaign_device_records(t.campaign_report, t.account_registry, shares=False))
 
 
 def monthly_devices_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return monthly_devices(campaign_device_records(t.campaign_report, t.account_registry))
+    return monthly_devices(campaign_device_records(t.campaign_report, t.account_registry, shares=False))
 
 
 def monthly_locations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +290,7 @@ def social_dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
-    devices = campaign_device_records(t.campaign_report, t.account_registry)
+    devices = campaign_device_records(t.campaign_report, t.account_registry, shares=False)
     return {
         "campaigns": monthly_campaigns(campaign_daily_micros(t.campaign_report, t.account_registry)),
         "keywords": monthly_keywords(keyword_daily_micros(t.keyword_report)),

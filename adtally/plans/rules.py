@@ -281,7 +281,7 @@ def pause_candidates(window: DataFrame, bids: DataFrame, targets: DataFrame, cri
     s = {**PAUSE_DEFAULTS, **settings}
     per_client = window.groupBy("client_id").agg(
         ratio(F.sum("cost"), F.sum("conversions")).alias("account_cpa"))
-    kw = (window.join(bids, KEY5, "inner").join(per_client, "client_id", "left")
+    kw = (window.join(bids, KEY5, "inner").join(F.broadcast(per_client), "client_id", "left")
           .join(F.broadcast(targets.select("client_id", "target_cpa")), "client_id", "left"))
     cpa = ratio("cost", "conversions")
     qs = F.when(F.col("quality_score") > 0, F.col("quality_score"))
@@ -383,7 +383,7 @@ def gate_actions(plan: DataFrame, log: DataFrame, daily_spend: DataFrame, at: st
     used = (log.where((F.to_date("timestamp") == F.to_date(ts)) & (F.col("timestamp") <= ts))
             .groupBy("client_id").agg(F.count(F.lit(1)).alias("_used")))
     rows = (plan.join(recent, ["client_id", "entity_type", "entity_id"], "left")
-            .join(used, "client_id", "left")
+            .join(F.broadcast(used), "client_id", "left")
             .join(daily_spend.select("client_id", "campaign_id", "daily_cost"), ["client_id", "campaign_id"], "left"))
     cap = float(s["max_change"])
     is_bid = F.col("action").startswith("bid_")

@@ -53,17 +53,30 @@ def client_for_customer(df: DataFrame, registry: DataFrame, customer_col: str =
     return joined.withColumn("client_id", client).drop("_reg_customer", "_reg_client")
 
 
+def _share_fields() -> list[Column]:
+    return [
+        F.col("metrics.search_impression_share").alias("search_impr_share"),
+        F.col("metrics.search_top_impression_share").alias("search_top_impr_share"),
+        F.col("metrics.search_absolute_top_impression_share").alias("search_abs_top_impr_share"),
+        F.col("metrics.search_budget_lost_impression_share").alias("search_budget_lost_impr_share"),
+        F.col("metrics.search_rank_lost_impression_share").alias("search_rank_lost_impr_share"),
+        F.col("metrics.search_exact_match_impression_share").alias("search_exact_match_impr_share"),
+    ]
+
+
 def _valid_date(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def campaign_device_records(campaign_report: DataFrame, registry: DataFrame) -> DataFrame:
+def campaign_device_records(campaign_report: DataFrame, registry: DataFrame, shares: bool = True) -> DataFrame:
     """Campaign report records at device grain: latest delivery per record, mapped to a
     client, invalid dates rejected and zero-impression records dropped.
 
     Columns: client_id, customer_id, date, campaign_id, campaign_name, campaign_status,
     channel_type, device, network, landed_at, impressions, clicks, cost_micros,
-    conversions and the six search impression shares.
+    conversions and, unless ``shares`` is false, the six search impression shares.
+    Without them the scan reads none of the share fields: they only break ties between
+    deliveries that agree on everything else, and then only in the share columns.
     """
     flat = campaign_report.select(
         "customer_id",
@@ -80,12 +93,7 @@ def campaign_device_records(campaign_report: DataFrame, registry: DataFrame) ->
             F.col("metrics.clicks").alias("clicks"),
             F.col("metrics.cost_micros").alias("cost_micros"),
             F.col("metrics.conversions").alias("conversions"),
-            F.col("metrics.search_impression_share").alias("search_impr_share"),
-            F.col("metrics.search_top_impression_share").alias("search_top_impr_share"),
-            F.col("metrics.search_absolute_top_impression_share").alias("search_abs_top_impr_share"),
-            F.col("metrics.search_budget_lost_impression_share").alias("search_budget_lost_impr_share"),
-            F.col("metrics.search_rank_lost_impression_share").alias("search_rank_lost_impr_share"),
-            F.col("metrics.search_exact_match_impression_share").alias("search_exact_match_impr_share"),
+            *(_share_fields() if shares else []),
         ).alias("rec"),
     ).where(F.col("date").isNotNull())
     latest = (flat.groupBy("customer_id", "campaign_key", "date", "device")
@@ -100,7 +108,7 @@ def campaign_device_records(campaign_report: DataFrame, registry: DataFrame) ->
 
 def campaign_daily_micros(campaign_report: DataFrame, registry: DataFrame) -> DataFrame:
     """Daily campaign table with cost in micros; see :func:`ingest_campaign_daily`."""
-    records = campaign_device_records(campaign_report, registry)
+    records = campaign_device_records(campaign_report, registry, shares=False)
     return (records.groupBy("client_id", "date", "campaign_id")
             .agg(F.max(F.struct("landed_at", "campaign_name", "campaign_status")).alias("_name"),
                  F.sum("impressions").alias("impressions"),
