@@ -105,6 +105,7 @@ from adtally.operators.touch import (
     multi_touch_attribution_job,
 )
 from adtally.plans.audiences import audience_targeting_job
+from adtally.sources.sinks import spend_feed_export_job
 from adtally.plans.rules import pause_candidates_job, target_bid_rules_job
 from adtally.streaming.attribution import streaming_attribution_job
 from adtally.streaming.rollup import incremental_rollup_stream_job
@@ -201,6 +202,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "plan_device_modifiers": plan_device_modifiers_job,
     "weekly_change_plan": weekly_change_plan_job,
     "split_known_terms": split_known_terms_job,
+    "spend_feed_export": spend_feed_export_job,
     "target_bid_rules": target_bid_rules_job,
     "pause_candidates": pause_candidates_job,
     "audience_targeting": audience_targeting_job,

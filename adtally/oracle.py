@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, reports, rollups, tiers, touch
 from adtally.plans import changes
-from adtally.sources import ingest
+from adtally.sources import ingest, sinks
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_campaign_daily": ingest.INGEST_CAMPAIGN_DAILY_SQL,
@@ -71,6 +71,7 @@ ORACLE_SQL: dict[str, str] = {
     "negative_keyword_list": criteria.NEGATIVE_KEYWORD_LIST_SQL,
     "negatives_by_month": criteria.NEGATIVES_BY_MONTH_SQL,
     "split_known_terms": changes.SPLIT_KNOWN_TERMS_SQL,
+    "spend_feed_export": sinks.SPEND_FEED_EXPORT_SQL,
     "waterfall_attribution": tiers.WATERFALL_ATTRIBUTION_SQL,
     "tier_breakdown": tiers.TIER_BREAKDOWN_SQL,
     "compare_campaigns": tiers.COMPARE_CAMPAIGNS_SQL,
