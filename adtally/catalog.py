@@ -36,7 +36,6 @@ from adtally.operators.rollups import (
 from adtally.operators.attribution import (
     eligible_applications_job,
     attribute_clicks_job,
-    click_attribution_month_job,
     campaign_attribution_job,
     match_stats_job,
     keyword_fact_export_job,
@@ -48,7 +47,6 @@ from adtally.operators.outcomes import (
     list_clients_job,
     campaign_ids_from_paths_job,
     funnel_attribution_job,
-    daily_keyword_allocation_job,
 )
 from adtally.operators.anomalies import (
     campaign_anomalies_job,
@@ -56,7 +54,6 @@ from adtally.operators.anomalies import (
     campaign_health_job,
     detect_trends_job,
     top_campaign_anomalies_job,
-    anomaly_report_job,
     weekday_modifiers_job,
 )
 from adtally.operators.recommend import (
@@ -67,7 +64,6 @@ from adtally.operators.recommend import (
     bid_recommendations_job,
     structure_recommendations_job,
     competitor_insights_job,
-    weekly_recommendations_job,
 )
 from adtally.operators.accounts import (
     active_accounts_job,
@@ -75,7 +71,6 @@ from adtally.operators.accounts import (
     account_sync_job,
     client_directory_job,
     backfill_plan_job,
-    conversion_audit_job,
     missing_conversion_actions_job,
     conversion_tag_catalog_job,
 )
@@ -105,6 +100,14 @@ from adtally.operators.touch import (
     multi_touch_attribution_job,
 )
 from adtally.plans.audiences import audience_targeting_job
+from adtally.stores import (
+    anomaly_report_job,
+    click_attribution_month_job,
+    conversion_audit_job,
+    daily_keyword_allocation_job,
+    weekly_change_plan_job,
+    weekly_recommendations_job,
+)
 from adtally.sources.sinks import spend_feed_export_job
 from adtally.plans.rules import pause_candidates_job, target_bid_rules_job
 from adtally.streaming.attribution import streaming_attribution_job
@@ -115,7 +118,6 @@ from adtally.plans.changes import (
     plan_keywords_job,
     plan_negatives_job,
     plan_device_modifiers_job,
-    weekly_change_plan_job,
     split_known_terms_job,
 )
 

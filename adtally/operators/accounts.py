@@ -276,8 +276,6 @@ def backfill_plan_job(spark: SparkSession, root: str) -> DataFrame:
                          "2026-03-01", "2026-03-31")
 
 
-def conversion_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    return conversion_audit(Tables(spark, root).conversion_actions)
 
 
 def missing_conversion_actions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -273,43 +273,39 @@ def weekday_modifiers(daily: DataFrame, as_of: str = "2026-03-31", days: int = 3
 
 # ---------------------------------------------------------------- jobs over stored tables
 
-def _daily(spark: SparkSession, root: str) -> DataFrame:
+def anomaly_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return campaign_daily_named(campaign_daily_micros(t.campaign_report, t.account_registry))
 
 
-def _monthly_kw(spark: SparkSession, root: str) -> DataFrame:
+def anomaly_monthly_keywords(spark: SparkSession, root: str) -> DataFrame:
     return monthly_keywords(keyword_daily_micros(Tables(spark, root).keyword_report))
 
 
 def campaign_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
-    return campaign_anomalies(_daily(spark, root))
+    return campaign_anomalies(anomaly_daily(spark, root))
 
 
 def keyword_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
-    return keyword_anomalies(_monthly_kw(spark, root))
+    return keyword_anomalies(anomaly_monthly_keywords(spark, root))
 
 
 def campaign_health_job(spark: SparkSession, root: str) -> DataFrame:
-    return campaign_health(_daily(spark, root))
+    return campaign_health(anomaly_daily(spark, root))
 
 
 def detect_trends_job(spark: SparkSession, root: str) -> DataFrame:
-    return detect_trends(_daily(spark, root))
+    return detect_trends(anomaly_daily(spark, root))
 
 
 def top_campaign_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     return top_campaign_anomalies(campaign_anomalies_job(spark, root))
 
 
-def anomaly_report_job(spark: SparkSession, root: str) -> DataFrame:
-    daily = _daily(spark, root)
-    return anomaly_summary(campaign_health(daily), campaign_anomalies(daily),
-                           keyword_anomalies(_monthly_kw(spark, root)), detect_trends(daily))
 
 
 def weekday_modifiers_job(spark: SparkSession, root: str) -> DataFrame:
-    return weekday_modifiers(_daily(spark, root))
+    return weekday_modifiers(anomaly_daily(spark, root))
 
 
 

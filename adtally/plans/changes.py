@@ -228,8 +228,8 @@ def split_known_terms_job(spark: SparkSession, root: str) -> DataFrame:
     return split_known_terms(t.market_keywords, known_keywords(t.keyword_criteria, t.keyword_report))
 
 
-def weekly_change_plan_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def weekly_change_plan_of(t: Tables) -> DataFrame:
+    """The weekly change plan over the stored tables (see :func:`weekly_change_plan`)."""
     recs = _recs(t)
     return weekly_change_plan(plan_bids(recs, t.keyword_criteria), spend_guardrail(recs),
                               plan_negatives(_suggestions(t), t.keyword_criteria),
