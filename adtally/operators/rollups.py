@@ -456,3 +456,11 @@ FROM monthly m JOIN ranked r USING (client_id, month) WHERE r.month_rank <= 3"""
 
 FILTER_REPORT_SQL = MONTHLY_KEYWORDS_SQL + """
 WHERE contains(lower(keyword), 'auto') AND match_type IN ('EXACT', 'PHRASE')"""
+
+DASHBOARD_MONTHLY_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"""SELECT client_id, month, '{name}' AS dataset, count(*)::BIGINT AS rows, sum(impressions)::BIGINT AS impressions,
+       sum(clicks)::BIGINT AS clicks, sum(cost) AS cost, sum(conversions) AS conversions
+FROM ({sql}) GROUP BY client_id, month"""
+    for name, sql in [("campaigns", MONTHLY_CAMPAIGNS_SQL), ("keywords", MONTHLY_KEYWORDS_SQL),
+                      ("search_terms", MONTHLY_SEARCH_TERMS_SQL), ("channels", MONTHLY_CHANNELS_SQL),
+                      ("devices", MONTHLY_DEVICES_SQL), ("locations", MONTHLY_LOCATIONS_SQL)])

@@ -110,3 +110,28 @@ SELECT s.event_id, s.client_id, s.visitor_id, s.ts,
         WHERE v.client_id = s.client_id AND v.visitor_id = s.visitor_id
           AND v.ts <= s.ts AND v.ts >= s.ts - INTERVAL 90 DAY) AS gclid
 FROM subs s"""
+
+MULTI_TOUCH_ATTRIBUTION_SQL = r"""
+WITH views AS (
+    SELECT client_id, visitor_id, ts, event_id,
+           url_decode(regexp_extract(url, '[?&]gclid=([^&#]*)', 1)) AS gclid
+    FROM site_visits WHERE kind = 'view'),
+clicks AS (SELECT DISTINCT ON (client_id, gclid) client_id, gclid, campaign_id FROM ad_clicks
+           ORDER BY client_id, gclid, landed_at DESC),
+touches AS (
+    SELECT v.client_id, v.visitor_id, v.ts, v.event_id, c.campaign_id
+    FROM views v JOIN clicks c ON c.client_id = v.client_id AND c.gclid = v.gclid
+    WHERE v.gclid IS NOT NULL AND v.gclid <> ''),
+subs AS (SELECT event_id, client_id, visitor_id, ts FROM site_visits WHERE kind = 'submit'),
+st AS (
+    SELECT s.event_id AS sid, s.client_id, t.campaign_id,
+           row_number() OVER (PARTITION BY s.event_id ORDER BY t.ts, t.event_id) AS rn,
+           count(*) OVER (PARTITION BY s.event_id) AS n
+    FROM subs s JOIN touches t ON t.client_id = s.client_id AND t.visitor_id = s.visitor_id
+     AND t.ts <= s.ts AND t.ts >= s.ts - INTERVAL 90 DAY)
+SELECT 'first' AS model, client_id, campaign_id, count(*)::DOUBLE AS credit, count(DISTINCT sid)::BIGINT AS submissions
+FROM st WHERE rn = 1 GROUP BY ALL
+UNION ALL
+SELECT 'last', client_id, campaign_id, count(*)::DOUBLE, count(DISTINCT sid)::BIGINT FROM st WHERE rn = n GROUP BY ALL
+UNION ALL
+SELECT 'linear', client_id, campaign_id, sum(1.0 / n)::DOUBLE, count(DISTINCT sid)::BIGINT FROM st GROUP BY ALL"""

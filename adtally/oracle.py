@@ -10,6 +10,7 @@ from __future__ import annotations
 from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, reports, rollups, tiers, touch
 from adtally.plans import changes
 from adtally.sources import ingest, sinks
+from adtally.streaming import attribution as streaming_attribution
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_campaign_daily": ingest.INGEST_CAMPAIGN_DAILY_SQL,
@@ -86,5 +87,10 @@ ORACLE_SQL: dict[str, str] = {
     "plan_negatives": changes.PLAN_NEGATIVES_SQL,
     "plan_device_modifiers": changes.PLAN_DEVICE_MODIFIERS_SQL,
     "stitch_click_ids": touch.STITCH_CLICK_IDS_SQL,
+    "multi_touch_attribution": touch.MULTI_TOUCH_ATTRIBUTION_SQL,
+    "plan_keywords": changes.PLAN_KEYWORDS_SQL,
+    "weekly_change_plan": changes.WEEKLY_CHANGE_PLAN_SQL,
+    "dashboard_monthly_refresh": rollups.DASHBOARD_MONTHLY_REFRESH_SQL,
+    "streaming_attribution": streaming_attribution.STREAMING_ATTRIBUTION_SQL,
     "incremental_rollup_stream": rollups.MONTHLY_KEYWORDS_SQL,
 }

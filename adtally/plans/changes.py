@@ -10,6 +10,7 @@ from adtally.functions.exprs import lower_trim, round_half_up
 from adtally.operators.recommend import (
     BIDS_SQL,
     NEGATIVES_SQL,
+    OPPORTUNITIES_SQL,
     PERFORMANCE_SQL,
     RIVAL_BRANDS,
     TERMS_SQL,
@@ -299,3 +300,34 @@ SELECT c.client_id, c.campaign_id, c.campaign_name, t.device, 1.0::DOUBLE AS cur
        t.target_modifier::DOUBLE AS target_modifier, 'create' AS action,
        abs(t.target_modifier::DOUBLE - 1.0) < 0.01 AS no_change
 FROM campaigns c, targets t"""
+
+PLAN_KEYWORDS_SQL = "WITH " + PERFORMANCE_SQL + "," + OPPORTUNITIES_SQL + """,
+present AS (SELECT DISTINCT client_id, """ + _LT.format(x="keyword") + """ AS k FROM keyword_criteria WHERE NOT negative),
+r AS (
+    SELECT o.*, lower(o.keyword) AS lk,
+           CASE WHEN o.priority <> 'high' THEN 'priority'
+                WHEN contains(lower(o.keyword), 'zentrabank') OR contains(lower(o.keyword), 'quorvest')
+                     OR contains(lower(o.keyword), 'marlowe lending') OR contains(lower(o.keyword), 'oakpine financial')
+                     OR contains(lower(o.keyword), 'rivetcard') THEN 'brand'
+                WHEN p.k IS NOT NULL THEN 'present' END AS reason
+    FROM opps o LEFT JOIN present p ON p.client_id = o.client_id AND p.k = """ + _LT.format(x="o.keyword") + """),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY rank) AS n FROM r WHERE reason IS NULL)
+SELECT client_id, 'add' AS status, keyword,
+       CASE WHEN contains(lk, 'near me') OR contains(lk, 'brindale') OR contains(lk, 'ostmere')
+                 OR contains(lk, 'lumhaven') OR contains(lk, 'nevford') OR contains(lk, 'fenmont') THEN 'geo'
+            WHEN contains(lk, 'rate') OR contains(lk, 'apr') THEN 'price' ELSE 'core' END AS route,
+       'BROAD' AS match_type, NULL::BIGINT AS count
+FROM kept WHERE n <= 20
+UNION ALL
+SELECT client_id, 'rejected:' || reason, NULL, NULL, NULL, count(*)::BIGINT FROM r WHERE reason IS NOT NULL
+GROUP BY client_id, reason"""
+
+WEEKLY_CHANGE_PLAN_SQL = """
+SELECT client_id, 'bid' AS change_type, resource_name AS target, new_bid AS value FROM (""" + PLAN_BIDS_SQL + """) b
+WHERE client_id NOT IN (SELECT client_id FROM (""" + SPEND_GUARDRAIL_SQL + """) g WHERE blocked)
+UNION ALL
+SELECT client_id, 'negative', campaign_id || ':' || term, NULL::DOUBLE FROM (""" + PLAN_NEGATIVES_SQL + """) n
+UNION ALL
+SELECT client_id, 'device_modifier', campaign_id || ':' || device, target_modifier
+FROM (""" + PLAN_DEVICE_MODIFIERS_SQL + """) d WHERE NOT no_change"""

@@ -207,7 +207,9 @@ def store_weekly_recommendations(spark: SparkSession, root: str, store: str) ->
     """One nested recommendation document per client plus flat files of opportunities,
     negatives and bid changes per client. Returns the summary."""
     t = Tables(spark, root)
-    perf, terms = keyword_performance_of(t, keep_sets=True), search_term_performance_of(t, keep_sets=True)
+    # both profiles feed five parts and four writes: staged once instead of recomputed per write
+    perf = stage(spark, keyword_performance_of(t, keep_sets=True), "keyword_profile")
+    terms = stage(spark, search_term_performance_of(t, keep_sets=True), "search_term_profile")
     parts = {
         "opportunities": keyword_opportunities(t.market_keywords, perf),
         "negatives": negative_suggestions(terms),

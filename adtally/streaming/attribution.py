@@ -78,3 +78,14 @@ def streaming_attribution_job(spark: SparkSession, root: str) -> DataFrame:
     query = start_streaming_attribution(clicks, apps, matches, os.path.join(run, "checkpoint"))
     query.awaitTermination()
     return read_daily_totals(spark, matches)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STREAMING_ATTRIBUTION_SQL = """
+SELECT c.client_id, c.date, count(*)::BIGINT AS apps, count(*) FILTER (WHERE a.approved)::BIGINT AS approved,
+       count(*) FILTER (WHERE a.funded)::BIGINT AS funded, sum(coalesce(a.lifetime_value, 0.0)) AS value
+FROM ad_clicks c JOIN loan_applications a ON a.client_id = c.client_id AND a.click_id = c.gclid
+ AND a.report_completion_timestamp >= CAST(date_trunc('month', c.date) AS TIMESTAMP) AT TIME ZONE 'UTC'
+ AND a.report_completion_timestamp < CAST(date_trunc('month', c.date) + INTERVAL 2 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC'
+GROUP BY c.client_id, c.date"""
