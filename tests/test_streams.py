@@ -1,5 +1,5 @@
-"""The incremental keyword rollup as a restartable stream: deliveries landed in two
-drops, with a stop and restart between them, give the batch rollup of all rows."""
+"""The streams restart cleanly: rows landed in two drops, with a stop and restart
+between them and a restart with nothing new, give the batch result of all rows."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from adtally.operators.rollups import monthly_keywords_job
+from adtally.sources.schemas import SCHEMAS
 from adtally.sources.tables import read_table
+from adtally.streaming.attribution import STREAMING_ATTRIBUTION_SQL, read_daily_totals, start_streaming_attribution
 from adtally.streaming.rollup import read_monthly_rollup, start_incremental_rollup
+from tests.conftest import assert_same_rows
 
 
 def test_rollup_stream_survives_a_restart(spark, data_root):
@@ -35,3 +38,26 @@ def test_rollup_stream_survives_a_restart(spark, data_root):
     got = read_monthly_rollup(spark, state).select(*expected.columns)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_attribution_stream_survives_a_restart(spark, data_root, duck):
+    clicks = read_table(spark, data_root, "ad_clicks")
+    apps = read_table(spark, data_root, "loan_applications")
+    cut = clicks.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    folder = tempfile.mkdtemp(prefix="landing-")
+    c_src, a_src = os.path.join(folder, "clicks"), os.path.join(folder, "apps")
+    matches, checkpoint = os.path.join(folder, "matches"), os.path.join(folder, "checkpoint")
+    clicks.where(F.col("landed_at") <= cut).write.parquet(os.path.join(c_src, "drop=1"))
+    apps.where(F.col("report_completion_timestamp") <= cut).write.parquet(os.path.join(a_src, "drop=1"))
+
+    def run():
+        c = spark.readStream.schema(SCHEMAS["ad_clicks"]).parquet(c_src + "/*")
+        a = spark.readStream.schema(SCHEMAS["loan_applications"]).parquet(a_src + "/*")
+        start_streaming_attribution(c, a, matches, checkpoint).awaitTermination()
+
+    run()
+    clicks.where(F.col("landed_at") > cut).write.parquet(os.path.join(c_src, "drop=2"))
+    apps.where(F.col("report_completion_timestamp") > cut).write.parquet(os.path.join(a_src, "drop=2"))
+    run()
+    run()
+    assert_same_rows(read_daily_totals(spark, matches), duck.sql(STREAMING_ATTRIBUTION_SQL))
