@@ -62,15 +62,25 @@ def keyword_window(keyword_daily: DataFrame, as_of: str, days: int) -> DataFrame
                  F.sum("conversions").alias("conversions")))
 
 
-def attributed_window(clicks: DataFrame, apps: DataFrame, as_of: str, days: int) -> DataFrame:
-    """Click-attributed applications of the clicks of ``[as_of - days, as_of)``."""
+def window_months(as_of: str, days: int) -> list[str]:
+    """The click months (``yyyy-MM``) that ``[as_of - days, as_of)`` touches."""
     end = dt.date.fromisoformat(as_of[:10])
     start = end - dt.timedelta(days=days)
     months, d = [], dt.date(start.year, start.month, 1)
     while d < end:
         months.append(f"{d.year:04d}-{d.month:02d}")
         d = dt.date(d.year + d.month // 12, d.month % 12 + 1, 1)
-    pairs = attribute_clicks_by_month(clicks, apps, months=months)
+    return months
+
+
+def attributed_window(clicks: DataFrame, apps: DataFrame, as_of: str, days: int,
+                      pairs: DataFrame | None = None) -> DataFrame:
+    """Click-attributed applications of the clicks of ``[as_of - days, as_of)``.
+
+    ``pairs``: attributed pairs already computed for a span covering the window (for
+    example staged once for several runs); they are only filtered to the window."""
+    if pairs is None:
+        pairs = attribute_clicks_by_month(clicks, apps, months=window_months(as_of, days))
     return pairs.where((F.col("date") >= _day(as_of, days)) & (F.col("date") < _day(as_of)))
 
 
@@ -464,13 +474,15 @@ def rollback_candidates(log: DataFrame, campaign_daily: DataFrame, **settings) -
 AS_OF = "2026-04-01"
 
 
-def bid_rule_inputs(t: Tables, as_of: str = AS_OF, settings: DataFrame | None = None):
-    """Window delivery, attributed value, campaign shares, live bids and targets for the bid rules."""
+def bid_rule_inputs(t: Tables, as_of: str = AS_OF, settings: DataFrame | None = None,
+                    pairs: DataFrame | None = None):
+    """Window delivery, attributed value, campaign shares, live bids and targets for the
+    bid rules; ``pairs`` as in :func:`attributed_window`."""
     days = int(BID_RULE_DEFAULTS["lookback_days"])
     kd = keyword_daily_micros(t.keyword_report)
     records = campaign_device_records(t.campaign_report, t.account_registry)
     window = keyword_window(kd, as_of, days)
-    pairs = attributed_window(t.ad_clicks, t.loan_applications, as_of, 90)
+    pairs = attributed_window(t.ad_clicks, t.loan_applications, as_of, 90, pairs)
     values = keyword_value_window(pairs, as_of, days)
     shares = campaign_share_window(records, as_of, days)
     targets = client_targets(kd, records, as_of, settings=settings, pairs=pairs)
