@@ -132,6 +132,24 @@ def client_directory(registry: DataFrame) -> DataFrame:
         "customer_id", "name", F.col("removed_at").isNull().alias("active"))
 
 
+def merge_directory(directory: DataFrame, existing: DataFrame) -> DataFrame:
+    """Merge a fresh client directory into the existing one: the registry's entries and
+    their id, account and name win, fields only the existing entries carry (such as a
+    dashboard token) survive, and existing entries absent from the registry are dropped."""
+    extra = [c for c in existing.columns if c not in directory.columns]
+    return directory.join(existing.select("client_id", *extra), "client_id", "left")
+
+
+def resolve_client_ids(df: DataFrame, aliases: DataFrame, system: str, column: str = "client_id") -> DataFrame:
+    """Translate ``column`` from the id a client has in ``system`` to the canonical client
+    id (``aliases``: client_id, system, alias). Ids without an alias stay as they are.
+    The alias table holds one row per client and system, so it is broadcast."""
+    mapping = (aliases.where(F.col("system") == system)
+               .select(F.col("alias").alias("_alias"), F.col("client_id").alias("_canonical")))
+    j = df.join(F.broadcast(mapping), df[column] == F.col("_alias"), "left")
+    return j.withColumn(column, F.coalesce("_canonical", F.col(column))).drop("_alias", "_canonical")
+
+
 BACKFILL_DATASETS = ["campaigns", "keywords", "clicks", "bidding", "conversion_actions", "creatives"]
 
 

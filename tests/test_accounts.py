@@ -99,3 +99,25 @@ def test_sync_is_idempotent_and_refuses_an_empty_live_list(spark):
     with pytest.raises(ValueError):
         sync_registry(spark, registry, empty, campaign_report, campaign_report, as_of, store)
     assert os.listdir(store) == []
+
+
+def test_directory_merge_keeps_extra_fields_and_drops_unknown_clients(spark):
+    from adtally.operators.accounts import merge_directory
+
+    directory = spark.createDataFrame([("a", "1", "Alpha Bank", True), ("b", "2", "Beta", False)],
+                                      "client_id string, customer_id string, name string, active boolean")
+    # made-up dashboard tokens for the test
+    existing = spark.createDataFrame([("a", "Old Alpha", "tok-a"), ("z", "Gone", "tok-z")],
+                                     "client_id string, name string, token string")
+    got = sorted(tuple(r) for r in merge_directory(directory, existing).collect())
+    assert got == [("a", "1", "Alpha Bank", True, "tok-a"), ("b", "2", "Beta", False, None)]
+
+
+def test_resolve_client_ids(spark):
+    from adtally.operators.accounts import resolve_client_ids
+
+    aliases = spark.createDataFrame([("acme", "warehouse", "acme_fcu"), ("acme", "ads", "1234")],
+                                    "client_id string, system string, alias string")
+    df = spark.createDataFrame([("acme_fcu", 1), ("other", 2)], "client_id string, v int")
+    got = sorted(tuple(r) for r in resolve_client_ids(df, aliases, "warehouse").collect())
+    assert got == [("acme", 1), ("other", 2)]
