@@ -23,17 +23,20 @@ from adtally.sources.schemas import KEYWORD_FACT_SCHEMA
 from adtally.sources.tables import Tables
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None,
+                     files: int = 16) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; others are kept.
 
-    Rows are shuffled on the partition columns plus a spread of the remaining ones
-    (``sort_cols``), so each task writes few partitions and a large client's
+    Rows are shuffled on the partition columns plus a spread of ``sort_cols`` over
+    ``files`` buckets, so each task writes few partitions and a large client's
     partition is still written by several tasks; each file is sorted by
-    ``sort_cols`` for row-group skipping.
+    ``sort_cols`` for row-group skipping. ``files=1`` gives one file per partition,
+    for aggregated outputs whose readers expect exactly one.
     """
     out = df
     if sort_cols:
-        out = out.repartition(*[F.col(c) for c in partition_cols], F.pmod(F.xxhash64(*sort_cols), F.lit(16)))
+        spread = [F.pmod(F.xxhash64(*sort_cols), F.lit(files))] if files > 1 else []
+        out = out.repartition(*[F.col(c) for c in partition_cols], *spread)
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))

@@ -125,8 +125,8 @@ DASHBOARD_ORDER = {
 
 
 def store_dashboard(spark: SparkSession, root: str, store: str, months: list[str] | None = None) -> DataFrame:
-    """Write each monthly dashboard dataset and the daily campaign series, one partition
-    per client and month in a fixed column order, and the per-client month manifest.
+    """Write each monthly dashboard dataset and the daily campaign series, one file per
+    client and month in a fixed column order, and the per-client month manifest.
     ``months`` limits the refresh to those months. A month without rows keeps its
     earlier files. Returns the dashboard totals of the refreshed months."""
     t = Tables(spark, root)
@@ -135,12 +135,13 @@ def store_dashboard(spark: SparkSession, root: str, store: str, months: list[str
         datasets = {name: df.where(F.col("month").isin(months)) for name, df in datasets.items()}
     for name, df in datasets.items():
         cols = [c for c in DASHBOARD_ORDER[name] if c in df.columns]
-        write_partitions(df.select("client_id", *cols), _path(store, name), ["client_id", "month"], cols[1:2])
+        write_partitions(df.select("client_id", *cols), _path(store, name), ["client_id", "month"], cols[1:2],
+                         files=1)
     series = daily_timeseries(campaign_daily_micros(t.campaign_report, t.account_registry)).withColumn(
         "month", month_key("date"))
     if months:
         series = series.where(F.col("month").isin(months))
-    write_partitions(series, _path(store, "daily_series"), ["client_id", "month"], ["date"])
+    write_partitions(series, _path(store, "daily_series"), ["client_id", "month"], ["date"], files=1)
     (month_manifest(campaign_daily_micros(t.campaign_report, t.account_registry), t.social_report)
      .write.mode("overwrite").parquet(_path(store, "month_manifest")))
     return dashboard_totals(datasets)
@@ -149,7 +150,7 @@ def store_dashboard(spark: SparkSession, root: str, store: str, months: list[str
 def store_social_dashboard(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Write the six social breakdown reports, one partition per client, breakdown and month."""
     monthly = social_monthly(ingest_social_insights(Tables(spark, root).social_report))
-    write_partitions(monthly, _path(store, "social_monthly"), ["client_id", "breakdown", "month"], ["dim"])
+    write_partitions(monthly, _path(store, "social_monthly"), ["client_id", "breakdown", "month"], ["dim"], files=1)
     return monthly
 
 
@@ -163,7 +164,7 @@ def store_click_attribution(spark: SparkSession, root: str, store: str, month: s
               "campaign_attribution": campaign_attribution(pairs, keep_month=True)}
     for name, df in marked.items():
         write_partitions(df.withColumn("method", F.lit("gclid")), _path(store, name),
-                         ["method", "client_id", "month"], ["campaign_id"])
+                         ["method", "client_id", "month"], ["campaign_id"], files=1)
     stats = match_stats(t.ad_clicks, t.loan_applications).where(F.col("month") == month)
     write_partitions(stats, _path(store, "match_stats"), ["month"], ["client_id"])
     return keyword_attribution(pairs)
@@ -248,7 +249,7 @@ def store_keyword_allocation(spark: SparkSession, root: str, store: str, month:
     alloc = stage(spark, daily_keyword_allocation(t.campaign_report, t.account_registry, t.keyword_report,
                                                   t.loan_applications, month), "keyword_allocation")
     write_partitions(alloc.withColumn("model", F.lit(model)).withColumn("month", month_key("date")),
-                     _path(store, "keyword_allocation"), ["model", "client_id", "month"], ["campaign_id"])
+                     _path(store, "keyword_allocation"), ["model", "client_id", "month"], ["campaign_id"], files=1)
     return alloc
 
 

@@ -39,6 +39,12 @@ def test_dashboard_store_writes_datasets_and_manifest(spark, scale_roots):
     for name in ("campaigns", "keywords", "search_terms", "channels", "devices", "locations", "daily_series"):
         stored = spark.read.parquet(os.path.join(store, name))
         assert stored.count() > 0, name
+    for client in os.listdir(os.path.join(store, "keywords")):
+        if client.startswith("client_id="):
+            for month in os.listdir(os.path.join(store, "keywords", client)):
+                files = [f for f in os.listdir(os.path.join(store, "keywords", client, month))
+                         if f.endswith(".parquet")]
+                assert len(files) == 1, (client, month, files)
     kw = spark.read.parquet(os.path.join(store, "keywords"))
     want = totals.where(F.col("dataset") == "keywords").agg(F.sum("rows")).first()[0]
     assert kw.count() == want
