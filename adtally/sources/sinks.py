@@ -24,19 +24,21 @@ from adtally.sources.tables import Tables
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None,
-                     files: int = 16) -> None:
+                     files: int | None = None) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; others are kept.
 
-    Rows are shuffled on the partition columns plus a spread of ``sort_cols`` over
-    ``files`` buckets, so each task writes few partitions and a large client's
-    partition is still written by several tasks; each file is sorted by
-    ``sort_cols`` for row-group skipping. ``files=1`` gives one file per partition,
-    for aggregated outputs whose readers expect exactly one.
+    By default rows are rebalanced on the partition columns: adaptive execution
+    sizes the write tasks, so small partitions are written whole by few tasks, and
+    a large client's partition is split over several tasks instead of one. Each
+    file is sorted by ``sort_cols`` for row-group skipping. ``files=1`` gives exactly
+    one file per partition, for aggregated outputs whose readers expect one.
     """
     out = df
+    if files == 1:
+        out = out.repartition(*[F.col(c) for c in partition_cols])
+    else:
+        out = out.hint("rebalance", *partition_cols)
     if sort_cols:
-        spread = [F.pmod(F.xxhash64(*sort_cols), F.lit(files))] if files > 1 else []
-        out = out.repartition(*[F.col(c) for c in partition_cols], *spread)
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))

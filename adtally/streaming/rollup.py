@@ -2,9 +2,9 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. appends the delivered rows to the delivery store, partitioned by client and
-   month (the source of truth; appending a batch twice after a retry is harmless
-   because deliveries are collapsed to the latest one per row);
+1. appends the delivered rows to the delivery store, partitioned by month (the
+   source of truth; appending a batch twice after a retry is harmless because
+   deliveries are collapsed to the latest one per row);
 2. finds the (client, month) pairs the batch touches;
 3. recomputes only those client-months from the delivery store (the join on the
    partition columns lets dynamic partition pruning skip other months) and
@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.exprs import KW6, month_key
 from adtally.sources.ingest import with_cost
 from adtally.session import new_run_folder
+from adtally.sources.sinks import write_partitions
 from adtally.sources.schemas import SCHEMAS
 from adtally.sources.tables import table_glob
 
@@ -52,14 +53,16 @@ def refresh_months(spark: SparkSession, batch: DataFrame, state_root: str) -> No
     """Store one batch of deliveries and rebuild the client-months it touches."""
     paths = _paths(state_root)
     batch = batch.withColumn("month", month_key("date"))
-    batch.write.mode("append").partitionBy("client_id", "month").parquet(paths["deliveries"])
+    batch.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(paths["deliveries"])
+    # (client, month) pairs of one batch: bounded by clients x months, so broadcast
     touched = batch.select("client_id", "month").distinct()
     stored = spark.read.parquet(paths["deliveries"])
     rows = stored.join(F.broadcast(touched), ["client_id", "month"], "left_semi").drop("month")
     daily = _latest_daily(rows).withColumn("month", month_key("date"))
-    (daily.sortWithinPartitions("client_id", "month", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("client_id", "month").parquet(paths["keyword_daily"]))
+    write_partitions(daily, paths["keyword_daily"], ["client_id", "month"], ["date"])
+    # the monthly rollup reads the daily rows just stored instead of recomputing them
+    daily = (spark.read.parquet(paths["keyword_daily"])
+             .join(F.broadcast(touched), ["client_id", "month"], "left_semi"))
     nonzero = F.col("impressions") != 0
     monthly = daily.groupBy("client_id", "month", *KW6).agg(
         F.count_if(nonzero).alias("kept"),
@@ -67,8 +70,7 @@ def refresh_months(spark: SparkSession, batch: DataFrame, state_root: str) -> No
         F.sum(F.when(nonzero, F.col("clicks"))).alias("clicks"),
         F.sum(F.when(nonzero, F.col("cost_micros"))).alias("cost_micros"),
         F.sum(F.when(nonzero, F.col("conversions"))).alias("conversions"))
-    (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("client_id", "month").parquet(paths["keyword_monthly"]))
+    write_partitions(monthly, paths["keyword_monthly"], ["client_id", "month"], ["campaign_id"])
 
 
 def start_incremental_rollup(spark: SparkSession, source_path: str, state_root: str, checkpoint: str,
