@@ -2,8 +2,8 @@
 attribution, the weekly reports and the action log, each writing its outputs under
 a ``store`` folder the way downstream readers expect them.
 
-The query functions elsewhere return DataFrames; these functions add the storage
-contract on top: dynamic partition overwrite by client and day or month (an empty
+The query functions elsewhere return DataFrames; these functions add how the outputs are
+stored: dynamic partition overwrite by client and day or month (an empty
 result leaves what is stored, a re-delivered day or rerun month replaces only its
 own partitions), fixed column order, and one JSON document per client for reports.
 """
