@@ -284,8 +284,6 @@ def month_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     return month_manifest(campaign_daily_micros(t.campaign_report, t.account_registry), t.social_report)
 
 
-def social_dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return social_monthly(ingest_social_insights(Tables(spark, root).social_report))
 
 
 def dashboard_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:

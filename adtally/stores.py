@@ -149,7 +149,7 @@ def store_dashboard(spark: SparkSession, root: str, store: str, months: list[str
 
 def store_social_dashboard(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Write the six social breakdown reports, one partition per client, breakdown and month."""
-    monthly = social_monthly(ingest_social_insights(Tables(spark, root).social_report))
+    monthly = stage(spark, social_monthly(ingest_social_insights(Tables(spark, root).social_report)), "social_monthly")
     write_partitions(monthly, _path(store, "social_monthly"), ["client_id", "breakdown", "month"], ["dim"], files=1)
     return monthly
 
@@ -286,6 +286,10 @@ def daily_keyword_allocation_job(spark: SparkSession, root: str) -> DataFrame:
     return store_keyword_allocation(spark, root, new_run_folder(spark, "keyword_allocation"))
 
 
+def social_dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_social_dashboard(spark, root, new_run_folder(spark, "social_dashboard"))
+
+
 def click_attribution_month_job(spark: SparkSession, root: str) -> DataFrame:
     return store_click_attribution(spark, root, new_run_folder(spark, "click_attribution"))
 
