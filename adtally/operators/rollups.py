@@ -215,13 +215,24 @@ def latest_months(monthly: DataFrame, n: int = 3) -> DataFrame:
 
 
 def filter_report(monthly_keyword_rows: DataFrame, text: str = "auto",
-                  match_types: tuple[str, ...] = ("EXACT", "PHRASE")) -> DataFrame:
+                  match_types: tuple[str, ...] = ("EXACT", "PHRASE"),
+                  prefixes: dict[str, str] | None = None) -> DataFrame:
     """Monthly keyword rows whose keyword contains ``text`` (ignoring case) and whose
-    match type is one of ``match_types``."""
+    match type is one of ``match_types``. ``prefixes`` (client id to a campaign name
+    prefix, configuration) removes each client's prefix from its campaign names for
+    display; it is a literal map, so no join is needed."""
     cond = F.col("match_type").isin(list(match_types))
     if text:
         cond = cond & F.lower(F.col("keyword")).contains(text.lower())
-    return monthly_keyword_rows.where(cond)
+    rows = monthly_keyword_rows.where(cond)
+    if prefixes:
+        pairs = [x for k, v in prefixes.items() for x in (F.lit(k), F.lit(v))]
+        prefix = F.element_at(F.create_map(*pairs), F.col("client_id"))
+        name = F.col("campaign_name")
+        stripped = F.when(prefix.isNotNull() & name.startswith(prefix),
+                          name.substr(F.length(prefix) + 1, F.length(name)))
+        rows = rows.withColumn("campaign_name", F.coalesce(stripped, name))
+    return rows
 
 
 # ---------------------------------------------------------------- jobs over stored tables

@@ -105,3 +105,14 @@ def test_union_keep_one_and_query(spark):
     assert sorted((r["key"], r["v"]) for r in firsts.collect()) == [("j", "c"), ("k", "a")]
     got = query(spark, {"t": a}, "SELECT keyword FROM t WHERE clicks >= :n", {"n": 1}).collect()
     assert [r[0] for r in got] == ["k"]
+
+
+def test_filter_report_strips_client_prefixes(spark):
+    from adtally.operators.rollups import filter_report
+
+    rows = spark.createDataFrame([("c1", "ACME - Auto Loans", "auto loan", "EXACT"),
+                                  ("c2", "ACME - Auto Loans", "auto loan", "PHRASE"),
+                                  ("c1", "Savings", "auto savings", "BROAD")],
+                                 "client_id string, campaign_name string, keyword string, match_type string")
+    got = sorted(tuple(r) for r in filter_report(rows, prefixes={"c1": "ACME - "}).collect())
+    assert got == [("c1", "Auto Loans", "auto loan", "EXACT"), ("c2", "ACME - Auto Loans", "auto loan", "PHRASE")]
