@@ -249,8 +249,18 @@ def assign_slugs_job(spark: SparkSession, root: str) -> DataFrame:
     return assign_slugs(new_accounts(t.account_listing, t.account_registry), t.account_registry)
 
 
+def seed_registry(mapping: DataFrame, listing: DataFrame, as_of: str) -> DataFrame:
+    """A first registry from a configured account mapping (customer_id, client_id): the
+    listed name where the account is listed, else the client id, discovered at ``as_of``."""
+    names = listing.select("customer_id", F.col("name").alias("_listed"))
+    return (mapping.join(names, "customer_id", "left")
+            .select("customer_id", "client_id", F.coalesce("_listed", "client_id").alias("name"),
+                    F.to_timestamp(F.lit(as_of)).alias("discovered_at"),
+                    F.lit(None).cast("timestamp").alias("removed_at")))
+
+
 def sync_registry(spark: SparkSession, registry: DataFrame, listing: DataFrame, campaign_report: DataFrame,
-                  social_report: DataFrame, as_of: str, store: str) -> DataFrame:
+                  social_report: DataFrame, as_of: str, store: str, seed: DataFrame | None = None) -> DataFrame:
     """The daily registry reconciliation with its side outputs, stored under ``store``.
 
     Refuses an empty live list (it would mark every account removed). The new
@@ -258,8 +268,11 @@ def sync_registry(spark: SparkSession, registry: DataFrame, listing: DataFrame,
     fails if that version exists, so the version being read is never overwritten.
     The changed rows go to ``registry_changes`` for notification, and the client
     directory and month manifest are rebuilt from the new version. Returns the stored
-    new registry with its change column.
+    new registry with its change column. An empty registry is first seeded from the
+    ``seed`` mapping when one is given.
     """
+    if seed is not None and registry.isEmpty():
+        registry = seed_registry(seed, listing, as_of)
     live = active_accounts(listing, registry)
     if live.isEmpty():
         raise ValueError("the live account list is empty; refusing to mark every account removed")

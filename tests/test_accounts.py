@@ -121,3 +121,13 @@ def test_resolve_client_ids(spark):
     df = spark.createDataFrame([("acme_fcu", 1), ("other", 2)], "client_id string, v int")
     got = sorted(tuple(r) for r in resolve_client_ids(df, aliases, "warehouse").collect())
     assert got == [("acme", 1), ("other", 2)]
+
+
+def test_seeding_an_empty_registry(spark):
+    from adtally.operators.accounts import seed_registry
+
+    mapping = spark.createDataFrame([("1", "alpha"), ("9", "zeta")], "customer_id string, client_id string")
+    listing = spark.createDataFrame([("1", "Alpha Bank", False, "ENABLED", "USD", "UTC")], LISTING)
+    got = sorted((r["customer_id"], r["client_id"], r["name"], r["removed_at"])
+                 for r in seed_registry(mapping, listing, "2026-04-01 08:00:00").collect())
+    assert got == [("1", "alpha", "Alpha Bank", None), ("9", "zeta", "zeta", None)]
