@@ -27,11 +27,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, root).ad_clicks`` reads ``ad_clicks``."""
+    """Lazy accessor: ``Tables(spark, root).ad_clicks`` reads ``ad_clicks``.
+
+    The stored timestamps are UTC and the jobs cut days and months in UTC, so the
+    session time zone is set to UTC when it is anything else.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "GMT", "Z"):
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
