@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import lower_trim, slug
+from adtally.functions.joins import small_side
 from adtally.operators.rollups import month_manifest
 from adtally.session import new_run_folder
 from adtally.sources.ingest import campaign_daily_micros
@@ -143,10 +144,11 @@ def merge_directory(directory: DataFrame, existing: DataFrame) -> DataFrame:
 def resolve_client_ids(df: DataFrame, aliases: DataFrame, system: str, column: str = "client_id") -> DataFrame:
     """Translate ``column`` from the id a client has in ``system`` to the canonical client
     id (``aliases``: client_id, system, alias). Ids without an alias stay as they are.
-    The alias table holds one row per client and system, so it is broadcast."""
+    The alias table holds one row per client and system, so it is broadcast when
+    within the bound."""
     mapping = (aliases.where(F.col("system") == system)
                .select(F.col("alias").alias("_alias"), F.col("client_id").alias("_canonical")))
-    j = df.join(F.broadcast(mapping), df[column] == F.col("_alias"), "left")
+    j = df.join(small_side(mapping, "client_aliases"), df[column] == F.col("_alias"), "left")
     return j.withColumn(column, F.coalesce("_canonical", F.col(column))).drop("_alias", "_canonical")
 
 

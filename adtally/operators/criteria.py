@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import month_key, round_half_up
+from adtally.functions.joins import small_side
 from adtally.functions.windows import position_in_group
 from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, campaign_daily_micros
 from adtally.sources.tables import Tables
@@ -57,9 +58,9 @@ def negatives_by_month(negatives: DataFrame, campaign_daily: DataFrame, as_of: s
     """The negative snapshot repeated for each month the client has daily data, or for
     the month of ``as_of`` when it has none."""
     months = campaign_daily.select("client_id", month_key("date").alias("_m")).distinct()
-    # (client, month) pairs: bounded by clients x months, so broadcast; a join shuffled on
-    # the client alone would put a large client's negatives in one task
-    return (negatives.join(F.broadcast(months), "client_id", "left")
+    # (client, month) pairs, broadcast when within the bound: a join shuffled on the
+    # client alone would put a large client's negatives in one task
+    return (negatives.join(small_side(months, "negative_months"), "client_id", "left")
             .select(F.coalesce("_m", F.lit(as_of[:7])).alias("month"), "resource_name", "client_id",
                     "campaign_id", "ad_group_id", "keyword", "match_type"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import lower_trim, round_half_up
+from adtally.functions.joins import small_side
 from adtally.operators.recommend import (
     BIDS_SQL,
     NEGATIVES_SQL,
@@ -169,7 +170,7 @@ def weekly_change_plan(bids: DataFrame, guardrail: DataFrame, negatives: DataFra
     """All planned changes: bids of clients the guardrail does not block, negatives and
     device modifiers that change something. A blocked client keeps the latter two."""
     allowed = guardrail.where(~F.col("blocked")).select("client_id")
-    b = (bids.join(F.broadcast(allowed), "client_id", "left_semi")  # one row per client
+    b = (bids.join(small_side(allowed, "allowed_clients"), "client_id", "left_semi")  # one row per client
          .select("client_id", F.lit("bid").alias("change_type"), F.col("resource_name").alias("target"),
                  F.col("new_bid").alias("value")))
     n = negatives.select("client_id", F.lit("negative").alias("change_type"),

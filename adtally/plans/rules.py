@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import lower_trim, ratio, round_half_up
+from adtally.functions.joins import small_side
 from adtally.operators.attribution import attribute_clicks_by_month
 from adtally.sources.ingest import campaign_device_records, keyword_daily_micros
 from adtally.sources.tables import Tables
@@ -167,7 +168,7 @@ def target_bid_rules(window: DataFrame, values: DataFrame, shares: DataFrame, bi
     Each change is clamped to ``[-max_decrease, max_increase]``. ROAS is the attributed
     funded lifetime value divided by cost (2.0: value twice the cost).
     """
-    t = F.broadcast(targets)  # one row per client
+    t = small_side(targets, "bid_targets")  # one row per client
     rows = (window.join(bids, KEY5, "inner")
             .join(values, KEY5, "left")
             .join(shares, ["client_id", "campaign_id"], "left")
@@ -291,8 +292,8 @@ def pause_candidates(window: DataFrame, bids: DataFrame, targets: DataFrame, cri
     s = {**PAUSE_DEFAULTS, **settings}
     per_client = window.groupBy("client_id").agg(
         ratio(F.sum("cost"), F.sum("conversions")).alias("account_cpa"))
-    kw = (window.join(bids, KEY5, "inner").join(F.broadcast(per_client), "client_id", "left")
-          .join(F.broadcast(targets.select("client_id", "target_cpa")), "client_id", "left"))
+    kw = (window.join(bids, KEY5, "inner").join(small_side(per_client, "pause_client_cpa"), "client_id", "left")
+          .join(small_side(targets.select("client_id", "target_cpa"), "pause_targets"), "client_id", "left"))
     cpa = ratio("cost", "conversions")
     qs = F.when(F.col("quality_score") > 0, F.col("quality_score"))
     reason = (F.when((F.col("clicks") >= s["zero_conv_min_clicks"]) & (F.col("conversions") == 0),
@@ -393,7 +394,7 @@ def gate_actions(plan: DataFrame, log: DataFrame, daily_spend: DataFrame, at: st
     used = (log.where((F.to_date("timestamp") == F.to_date(ts)) & (F.col("timestamp") <= ts))
             .groupBy("client_id").agg(F.count(F.lit(1)).alias("_used")))
     rows = (plan.join(recent, ["client_id", "entity_type", "entity_id"], "left")
-            .join(F.broadcast(used), "client_id", "left")
+            .join(small_side(used, "gate_used_today"), "client_id", "left")
             .join(daily_spend.select("client_id", "campaign_id", "daily_cost"), ["client_id", "campaign_id"], "left"))
     cap = float(s["max_change"])
     is_bid = F.col("action").startswith("bid_")

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from adtally.functions.joins import small_side
+
 
 def _schema(ddl: str) -> StructType:
     return _parse_datatype_string(ddl)
@@ -66,7 +68,7 @@ def read_outcomes(spark: SparkSession, root: str, aliases: DataFrame, months: li
     or date column) with lower-cased column names. ``aliases`` (client_id, alias,
     priority) lists the names a client may be stored under; per client and month the
     alias with the smallest priority that has rows wins. The alias table is one row
-    per client and alias, so it is broadcast."""
+    per client and alias, so it is broadcast when within the bound."""
     raw = spark.read.option("basePath", root).parquet(root)
     df = raw.toDF(*[c.lower() for c in raw.columns])
     if "month" not in df.columns:
@@ -74,7 +76,7 @@ def read_outcomes(spark: SparkSession, root: str, aliases: DataFrame, months: li
         df = df.withColumn("month", F.date_format(date_col, "yyyy-MM"))
     if months:
         df = df.where(F.col("month").isin(months))
-    j = df.withColumnRenamed("client", "alias").join(F.broadcast(aliases), "alias", "inner")
+    j = df.withColumnRenamed("client", "alias").join(small_side(aliases, "outcome_aliases"), "alias", "inner")
     best = j.groupBy("client_id", "month").agg(F.min("priority").alias("_best"))
     out = j.join(best, ["client_id", "month"]).where(F.col("priority") == F.col("_best"))
     return out.drop("_best", "priority")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.exprs import KW6, month_key
+from adtally.functions.joins import small_side
 from adtally.sources.ingest import with_cost
 from adtally.session import new_run_folder
 from adtally.sources.sinks import write_partitions
@@ -54,15 +55,15 @@ def refresh_months(spark: SparkSession, batch: DataFrame, state_root: str) -> No
     paths = _paths(state_root)
     batch = batch.withColumn("month", month_key("date"))
     batch.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(paths["deliveries"])
-    # (client, month) pairs of one batch: bounded by clients x months, so broadcast
-    touched = batch.select("client_id", "month").distinct()
+    # (client, month) pairs of one batch: broadcast when within the bound
+    touched = small_side(batch.select("client_id", "month").distinct(), "rollup_touched")
     stored = spark.read.parquet(paths["deliveries"])
-    rows = stored.join(F.broadcast(touched), ["client_id", "month"], "left_semi").drop("month")
+    rows = stored.join(touched, ["client_id", "month"], "left_semi").drop("month")
     daily = _latest_daily(rows).withColumn("month", month_key("date"))
     write_partitions(daily, paths["keyword_daily"], ["client_id", "month"], ["date"])
     # the monthly rollup reads the daily rows just stored instead of recomputing them
     daily = (spark.read.parquet(paths["keyword_daily"])
-             .join(F.broadcast(touched), ["client_id", "month"], "left_semi"))
+             .join(touched, ["client_id", "month"], "left_semi"))
     nonzero = F.col("impressions") != 0
     monthly = daily.groupBy("client_id", "month", *KW6).agg(
         F.count_if(nonzero).alias("kept"),
