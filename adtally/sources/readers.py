@@ -1,8 +1,9 @@
 """Readers for landed files that are not the stored Parquet tables: daily and monthly
 CSV exports laid out by client and dataset, client-partitioned outcome Parquet,
 semicolon-delimited keyword research reports, JSON documents keyed by id, and the
-per-action JSON log. Plus the small table helpers used with them: a union of
-report tables, keeping one row per key, report orders, and SQL over named tables.
+per-action JSON log, and per-client funnel reports whose header differs by client.
+Plus the small table helpers used with them: a union of report tables, keeping one
+row per key, report orders, and SQL over named tables.
 
 Every reader takes a declared schema (or the measures it must find), never
 inferred types, and derives the client, date or month from the file path with
@@ -11,10 +12,14 @@ inferred types, and derives the client, date or month from the file path with
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from adtally.functions.exprs import campaign_id_from_path, to_number
 from adtally.functions.joins import small_side
 
 
@@ -142,6 +147,123 @@ def read_action_log(spark: SparkSession, root: str, combined_name: str = "combin
                      F.coalesce(F.get_json_object("value", "$.details"), F.col("e.details")).alias("details"))
 
 
+# Funnel reports. The file names a client's report may have, tried in this order
+# ("{base}" is the client id without "_cu"): the first that exists is read.
+FUNNEL_REPORT_NAMES = ["{base}_digital_performance_ranking.csv", "digital_performance_ranking.csv",
+                       "{client}_dpr.csv"]
+# Columns the month may come from when there is no "month" column, first present wins.
+FUNNEL_DATE_COLUMNS = ["funded_date", "date", "created_date", "loan_date"]
+# Columns holding the attribution path the campaign id is parsed from, first present wins.
+FUNNEL_PATH_COLUMNS = ["full_attribution", "attribution", "campaign_path", "utm_content"]
+# Report header -> output measure; measures a layout lacks are 0, and a layout with
+# none of them counts each row as one funded loan.
+FUNNEL_MEASURES = {"Application Starts": "apps", "Approved": "approved", "Funded": "funded",
+                   "Production": "production", "Lifetime Value": "value"}
+# Date layouts tried in order when the month comes from a date column.
+FUNNEL_DATE_FORMATS = [None, "M/d/yyyy", "M/d/yyyy H:mm", "M/d/yy"]
+
+
+def funnel_report_candidates(folder: str, client: str) -> list[str]:
+    """The paths a client's funnel report may have in ``folder``, in the order tried."""
+    base = client.replace("_cu", "")
+    return [f"{folder.rstrip('/')}/" + name.format(base=base, client=client) for name in FUNNEL_REPORT_NAMES]
+
+
+def tag_funnel_rows(report: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Funnel report rows of one header layout (all-text columns plus ``client_id``) as
+    ``client_id, month, campaign_id`` and the five measures.
+
+    The month is the ``month`` column, else that of the first date column present,
+    and ``months`` keeps only those months. A layout with neither has no month of its
+    own: its rows count in every month of ``months`` (NULL month without ``months``).
+    The campaign id is parsed from the first attribution path column present; rows
+    without one, and layouts without such a column, give nothing. Unparsable numbers
+    are 0.
+    """
+    present = set(report.columns)
+    path_col = next((c for c in FUNNEL_PATH_COLUMNS if c in present), None)
+    if path_col is None:
+        return report.sparkSession.createDataFrame(
+            [], "client_id string, month string, campaign_id string, apps double, approved double, "
+                "funded double, production double, value double")
+    date_col = next((c for c in FUNNEL_DATE_COLUMNS if c in present), None)
+    if "month" in present:
+        month = F.trim("month")
+    elif date_col is not None:
+        text = F.trim(F.col(f"`{date_col}`"))
+        parsed = F.coalesce(*[F.try_to_timestamp(text) if fmt is None else F.try_to_timestamp(text, F.lit(fmt))
+                              for fmt in FUNNEL_DATE_FORMATS])
+        month = F.date_format(parsed, "yyyy-MM")
+    else:
+        month = F.explode(F.array(*[F.lit(m) for m in months])) if months else F.lit(None).cast("string")
+    has_any = any(h in present for h in FUNNEL_MEASURES)
+    measures = []
+    for header, name in FUNNEL_MEASURES.items():
+        if header in present:
+            measures.append(to_number(F.col(f"`{header}`")).alias(name))
+        elif name == "funded" and not has_any:
+            measures.append(F.lit(1.0).alias(name))
+        else:
+            measures.append(F.lit(0.0).alias(name))
+    rows = report.select("client_id", month.alias("month"),
+                         campaign_id_from_path(F.col(f"`{path_col}`")).alias("campaign_id"), *measures)
+    rows = rows.where(F.col("campaign_id").isNotNull())
+    if months and ("month" in present or date_col is not None):
+        rows = rows.where(F.col("month").isin(months))
+    return rows
+
+
+def _hadoop_file(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    jvm, fs, p = _hadoop_file(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        line = reader.readLine() or ""
+    finally:
+        reader.close()
+    return tuple(next(csv.reader([line.lstrip("\ufeff")]), []))
+
+
+def read_funnel_report(spark: SparkSession, candidates: dict[str, list[str]],
+                       months: list[str] | None = None) -> DataFrame:
+    """Each client's funnel report, from the first of its candidate CSV paths that
+    exists, tagged by :func:`tag_funnel_rows`. Clients without a report give no rows.
+
+    The header differs between clients, so files are grouped by header: one all-text
+    CSV scan per layout, whose rows get their client from ``_metadata.file_path``. Only
+    file existence and each file's first line are read on the driver.
+    """
+    chosen: dict[str, str] = {}
+    for client, paths in candidates.items():
+        for path in paths:
+            _, fs, p = _hadoop_file(spark, path)
+            if fs.exists(p) and fs.getFileStatus(p).isFile():
+                chosen[client] = fs.makeQualified(p).toString()
+                break
+    layouts: dict[tuple[str, ...], list[tuple[str, str]]] = defaultdict(list)
+    for client, path in chosen.items():
+        layouts[_header(spark, path)].append((client, path))
+    out = None
+    for header, files in layouts.items():
+        if not header:
+            continue
+        owners = spark.createDataFrame(files, "client_id string, file_path string")
+        raw = (spark.read.option("header", True).csv(sorted({p for _, p in files}))
+               .select("*", F.col("_metadata.file_path").alias("_file")))
+        # the owner table comes from the argument, one row per client
+        raw = raw.join(F.broadcast(owners).withColumnRenamed("file_path", "_file"), "_file").drop("_file")
+        tagged = tag_funnel_rows(raw, months)
+        out = tagged if out is None else out.unionByName(tagged)
+    if out is None:
+        return tag_funnel_rows(spark.createDataFrame([], "client_id string"), months)
+    return out
+
+
 def read_report(spark: SparkSession, path: str, schema_ddl: str, date_field: str, start: str, end: str) -> DataFrame:
     """Landed nested report records (Parquet) of ``[start, end]`` by a text date field
     such as ``segments.date``; the comparison on ISO text reaches the scan."""

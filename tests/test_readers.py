@@ -116,3 +116,48 @@ def test_filter_report_strips_client_prefixes(spark):
                                  "client_id string, campaign_name string, keyword string, match_type string")
     got = sorted(tuple(r) for r in filter_report(rows, prefixes={"c1": "ACME - "}).collect())
     assert got == [("c1", "Auto Loans", "auto loan", "EXACT"), ("c2", "ACME - Auto Loans", "auto loan", "PHRASE")]
+
+
+def test_funnel_reports_by_layout_sum_to_monthly_campaign_outcomes(spark):
+    from adtally.operators.outcomes import funnel_report_outcomes
+    from adtally.sources.readers import funnel_report_candidates, read_funnel_report
+
+    root = tempfile.mkdtemp(prefix="funnel-")
+    full = "month,full_attribution,Funded,Production,Lifetime Value,Application Starts,Approved\n"
+    # alpha: the first candidate name is missing, so the shared name is read; January has no
+    # value at all, so production stands in; a bad number is 0 and a path without an id is dropped
+    _write(f"{root}/a/digital_performance_ranking.csv", full +
+           "2026-01,google_cpc/12345678901/x,2,1000,0,10,3\n"
+           "2026-01,google_cpc/12345678901/y,1,500,0,5,x\n"
+           "2026-01,ad 98765432109 text,abc,100,0,1,1\n"
+           "2026-01,no id here,5,5,5,5,5\n"
+           "2026-02,google_cpc/12345678901/z,1,200,300,2,1\n")
+    # beta: month from the first date column, in two date layouts; the decoy under the
+    # second candidate name must not be read
+    _write(f"{root}/b/beta_digital_performance_ranking.csv", "funded_date,attribution,Funded,Lifetime Value\n"
+           "2026-01-15,/11111111111/,1,50\n01/20/2026,/11111111111/,2,70\n"
+           "2026-03-01,/11111111111/,9,9\nnot a date,/11111111111/,4,4\n")
+    _write(f"{root}/b/digital_performance_ranking.csv", full + "2026-01,/11111111111/,100,0,0,0,0\n")
+    # gamma: no month source and no measures: rows count as funded loans in every month asked for
+    _write(f"{root}/c/gamma_dpr.csv", "utm_content,Unique Visitors\nc/22222222222/,7\nc/22222222222/,8\nnone,1\n")
+    # epsilon shares alpha's layout, so both come from one scan
+    _write(f"{root}/e/digital_performance_ranking.csv", full + "2026-02,x/33333333333/y,1,10,20,1,1\n")
+    candidates = {"alpha_cu": funnel_report_candidates(f"{root}/a", "alpha_cu"),
+                  "beta": funnel_report_candidates(f"{root}/b", "beta"),
+                  "gamma": funnel_report_candidates(f"{root}/c", "gamma"),
+                  "delta": funnel_report_candidates(f"{root}/d", "delta"),
+                  "epsilon": funnel_report_candidates(f"{root}/e", "epsilon")}
+    assert candidates["alpha_cu"][0].endswith("/a/alpha_digital_performance_ranking.csv")
+    months = ["2026-01", "2026-02"]
+    got = sorted(tuple(r) for r in funnel_report_outcomes(read_funnel_report(spark, candidates, months)).collect())
+    assert got == [
+        ("alpha_cu", "2026-01", "12345678901", 15.0, 3.0, 3.0, 1500.0, 1500.0, 500.0, 0.0),
+        ("alpha_cu", "2026-01", "98765432109", 1.0, 1.0, 0.0, 100.0, 100.0, 0.0, 0.0),
+        ("alpha_cu", "2026-02", "12345678901", 2.0, 1.0, 1.0, 200.0, 300.0, 300.0, 0.0),
+        ("beta", "2026-01", "11111111111", 0.0, 0.0, 3.0, 0.0, 120.0, 40.0, 0.0),
+        ("epsilon", "2026-02", "33333333333", 1.0, 1.0, 1.0, 10.0, 20.0, 20.0, 0.0),
+        ("gamma", "2026-01", "22222222222", 0.0, 0.0, 2.0, 0.0, 0.0, 0.0, 0.0),
+        ("gamma", "2026-02", "22222222222", 0.0, 0.0, 2.0, 0.0, 0.0, 0.0, 0.0),
+    ]
+    nobody = read_funnel_report(spark, {"delta": candidates["delta"]}, months)
+    assert nobody.count() == 0 and "campaign_id" in nobody.columns
