@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import KW6, pct, ratio, round_half_up
-from adtally.functions.windows import top_k
+from adtally.functions.windows import rolling_stats, top_k
 from adtally.operators.rollups import latest_months, monthly_keywords
 from adtally.sources.ingest import (
     CAMPAIGN_DEVICE_RECORDS_SQL,
@@ -65,15 +65,9 @@ def campaign_anomalies(daily: DataFrame, as_of: str = "2026-03-31", window: int
     after the window, so early rows still feed the statistics.
     """
     metrics = _campaign_metrics()
-    frame = Window.partitionBy("client_id", "campaign_id").orderBy("date").rowsBetween(1 - window, 0)
     base = daily.withColumns({f"v_{m}": e for m, e in metrics.items()})
-    stats = {}
-    for m in metrics:
-        v = F.col(f"v_{m}")
-        stats[f"n_{m}"] = F.count(v).over(frame)
-        stats[f"mean_{m}"] = F.avg(v).over(frame)
-        stats[f"std_{m}"] = F.stddev_pop(v).over(frame)
-    scored = base.withColumns(stats).where(F.col("date") >= F.date_sub(F.to_date(F.lit(as_of)), lookback))
+    stats = rolling_stats(base, ["client_id", "campaign_id"], ["date"], {m: f"v_{m}" for m in metrics}, window)
+    scored = stats.where(F.col("date") >= F.date_sub(F.to_date(F.lit(as_of)), lookback))
     entries = []
     for m in metrics:
         std = F.col(f"std_{m}")
