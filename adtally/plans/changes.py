@@ -3,11 +3,12 @@ job would make, as reviewable tables. Nothing here talks to an ad platform."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import lower_trim, round_half_up
 from adtally.functions.joins import small_side
+from adtally.functions.windows import top_k
 from adtally.operators.recommend import (
     BIDS_SQL,
     NEGATIVES_SQL,
@@ -89,8 +90,7 @@ def plan_keywords(opportunities: DataFrame, criteria: DataFrame, brands: list[st
         geo = geo | kw.contains(g)
     route = F.when(geo, "geo").when(kw.contains("rate") | kw.contains("apr"), "price").otherwise("core")
     kept = rows.where(F.col("_reason").isNull())
-    order = Window.partitionBy("client_id").orderBy("rank")
-    adds = (kept.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit)
+    adds = (top_k(kept, ["client_id"], [F.col("rank")], limit, ["_lk"], "_n")
             .select("client_id", F.lit("add").alias("status"), "keyword", route.alias("route"),
                     F.lit(match_type).alias("match_type"), F.lit(None).cast("bigint").alias("count")))
     rejected = (rows.where(F.col("_reason").isNotNull())
