@@ -1,10 +1,11 @@
 """Site visits: stitching click ids onto form submissions and multi-touch credit.
 
-Both jobs put page views and submissions of a visitor into one ordered stream
-(window partitioned by client and visitor) instead of joining every view to
-every submission: the latest tagged view before a submission is a ``last``
-over the preceding rows (an as-of join), and the views inside a submission's
-look-back are range frames over the event time in microseconds.
+Neither job joins every view to every submission. Stitching is an as-of lookup
+split by time bucket: the latest tagged view inside the submission's bucket, else
+the latest of the earlier buckets carried forward. Multi-touch credit puts a
+visitor's touches and submissions into one ordered stream (window partitioned by
+client and visitor) and reads the views inside a submission's look-back as range
+frames over the event time in microseconds.
 """
 
 from __future__ import annotations
@@ -25,21 +26,39 @@ def tagged_views(visits: DataFrame) -> DataFrame:
     return views.where(F.col("gclid").isNotNull() & (F.col("gclid") != ""))
 
 
-def stitch_click_ids(visits: DataFrame, ttl_days: int = 90) -> DataFrame:
-    """Each submission with the visitor's latest tagged click id of the previous ``ttl_days``."""
+def stitch_click_ids(visits: DataFrame, ttl_days: int = 90, bucket_seconds: int = 60) -> DataFrame:
+    """Each submission with the visitor's latest tagged click id of the previous ``ttl_days``.
+
+    The latest tagged view at or before a submission is found in two parts, so no task
+    holds all of one visitor's events: inside the submission's time bucket, a window
+    over that visitor-bucket; before it, each bucket's latest view (a grouped max) carried
+    forward over the visitor's buckets. A visitor then has one row per active bucket
+    in the second step, bounded by elapsed time rather than by its number of events.
+    """
+    view_type = "struct<ts:timestamp,event_id:bigint,gclid:string>"
+    bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000))
     views = tagged_views(visits).select(
         "client_id", "visitor_id", "ts", "event_id", F.lit(0).alias("_order"),
-        F.struct("ts", "event_id", "gclid").alias("_view"))
+        F.struct("ts", "event_id", "gclid").alias("_view")).withColumn("_b", bucket)
     subs = visits.where(F.col("kind") == "submit").select(
         "client_id", "visitor_id", "ts", "event_id", F.lit(1).alias("_order"),
-        F.lit(None).cast("struct<ts:timestamp,event_id:bigint,gclid:string>").alias("_view"))
-    upto = (Window.partitionBy("client_id", "visitor_id").orderBy("ts", "_order", "event_id")
+        F.lit(None).cast(view_type).alias("_view")).withColumn("_b", bucket)
+    key = ["client_id", "visitor_id"]
+    upto = (Window.partitionBy(*key, "_b").orderBy("ts", "_order", "event_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stream = views.unionByName(subs).withColumn("_last", F.last("_view", ignorenulls=True).over(upto))
+    within = (views.unionByName(subs).withColumn("_in", F.last("_view", ignorenulls=True).over(upto))
+              .where(F.col("_order") == 1))
+    # structs compare by (ts, event_id), so a bucket's max is its latest view
+    view_buckets = views.groupBy(*key, "_b").agg(F.max("_view").alias("_bl"))
+    sub_buckets = subs.select(*key, "_b").distinct().withColumn("_bl", F.lit(None).cast(view_type))
+    before = Window.partitionBy(*key).orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (view_buckets.unionByName(sub_buckets)
+               .groupBy(*key, "_b").agg(F.max("_bl").alias("_bl"))
+               .withColumn("_prev", F.max("_bl").over(before))
+               .select(*key, "_b", "_prev"))
+    rows = within.join(carried, [*key, "_b"], "left").withColumn("_last", F.coalesce("_in", "_prev"))
     fresh = F.col("_last.ts") >= F.col("ts") - F.expr(f"INTERVAL {ttl_days} DAYS")
-    return (stream.where(F.col("_order") == 1)
-            .select("event_id", "client_id", "visitor_id", "ts",
-                    F.when(fresh, F.col("_last.gclid")).alias("gclid")))
+    return rows.select("event_id", "client_id", "visitor_id", "ts", F.when(fresh, F.col("_last.gclid")).alias("gclid"))
 
 
 def multi_touch(visits: DataFrame, click_records: DataFrame, ttl_days: int = 90) -> DataFrame:
