@@ -32,6 +32,11 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether a document is in a fold, by the CRC-32 of its id as text."""
+    return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % folds == fold
+
+
 def running_total(df: DataFrame, order: list[str], value: str, name: str,
                   group: str | None = None) -> DataFrame:
     """``df`` with ``name``: the sum of ``value`` up to and including each row.
