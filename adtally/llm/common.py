@@ -61,3 +61,24 @@ def running_total(df: DataFrame, order: list[str], value: str, name: str,
             .join(shifts, same)
             .withColumn(name, F.col("_inside") + F.col("_shift"))
             .drop("_part", "_at", "_shift", "_inside", *[f"_{k}" for k in keys]))
+
+
+def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``id`` and ``component`` (the smallest id reachable) for every id in ``links``.
+
+    Labels spread to neighbours and then jump to the label of their label, so a chain takes about the
+    logarithm of its length in rounds. Each round reads the labels the last one wrote; nothing is collected.
+    """
+    links = staged(links.select(F.col(a).alias("id"), F.col(b).alias("other"))
+                   .union(links.select(F.col(b), F.col(a))).where("id != other").distinct(), "links")
+    labels = staged(links.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels")
+    while True:
+        near = (links.join(labels.select(F.col("id").alias("other"), F.col("component").alias("_near")), "other")
+                .groupBy("id").agg(F.min("_near").alias("_near")))
+        spread = labels.join(near, "id").select("id", F.col("component").alias("_old"),
+                                                F.least("component", "_near").alias("_new"))
+        jumps = labels.select(F.col("id").alias("_new"), F.col("component").alias("_jump"))
+        labels = staged(spread.join(jumps, "_new", "left").select(
+            "id", F.least("_new", "_jump").alias("component"), "_old"), "labels")
+        if labels.where("component != _old").isEmpty():
+            return labels.drop("_old")
