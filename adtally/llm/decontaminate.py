@@ -38,6 +38,8 @@ RECALL = 0.99
 # Characters of benchmark text that tasks hold at once, and words of documents they search at once.
 BLOCK_CHARS = 50_000_000
 CHUNK_WORDS = 400_000
+# Windows embedded at once.
+WINDOWS = 50_000
 LEAKS = "doc_id long, item_id long, first_word long, item_words long, edits long"
 
 
@@ -57,32 +59,36 @@ def _moves(seed: int, steps: int) -> np.ndarray:
     return np.random.default_rng([seed, 1]).integers(0, 2, (steps, WALKS), np.int8)
 
 
-def embed(windows: np.ndarray, seed: int, steps: int) -> np.ndarray:
-    """The first ``steps`` positions of the CGK embedding of each row of word numbers."""
-    rows, n = np.arange(len(windows)), windows.shape[1]
-    moves = _moves(seed, steps)
-    padded = np.column_stack([windows, np.zeros(len(windows), windows.dtype)])
-    at, out = np.zeros(len(windows), np.int64), np.empty((len(windows), steps), windows.dtype)
-    for step in range(steps):
-        out[:, step] = padded[rows, at]
-        at = np.minimum(at + moves[step, out[:, step] % WALKS], n)
+def embed(windows: np.ndarray, seed: int) -> np.ndarray:
+    """The CGK embedding of each row of word numbers, as many positions as a row has words.
+
+    After ``n`` steps a walk has seen at most ``n`` words, so the first ``n`` positions are also those of a
+    window of ``n`` words that starts at the same place.
+    """
+    rows, at = np.arange(len(windows)), np.zeros(len(windows), np.int64)
+    moves, out = _moves(seed, windows.shape[1]), np.empty_like(windows)
+    for step in range(windows.shape[1]):
+        out[:, step] = windows[rows, at]
+        at += moves[step, out[:, step] % WALKS]
     return out
 
 
+@lru_cache(None)
+def _places(seed: int, n: int) -> np.ndarray:
+    return np.random.default_rng([seed, 2]).choice(n, SAMPLED, replace=False)
+
+
 def n_hashes(recall: float = RECALL, agreement: float = AGREEMENT, sampled: int = SAMPLED) -> int:
+    """Repetitions after which a window with this share of equal positions is missed with 1 - ``recall``."""
     return math.ceil(math.log(1 - recall) / math.log(1 - agreement**sampled))
 
 
-def _hashes(windows: np.ndarray) -> Iterator[np.ndarray]:
-    """One hash of sampled embedding positions per row, for each repetition."""
-    n = windows.shape[1]
-    for seed in range(n_hashes()):
-        places = np.sort(np.random.default_rng(seed).choice(n, SAMPLED, replace=False))
-        sampled = embed(windows, seed, int(places[-1]) + 1)[:, places].astype(np.uint64)
-        key = np.full(len(windows), seed, np.uint64)
-        for column in sampled.T:
-            key = _mixed(key * np.uint64(0x9E3779B97F4A7C15) + column)
-        yield key
+def _hashes(embedded: np.ndarray, seed: int, n: int) -> np.ndarray:
+    """A hash per row of sampled positions among the first ``n`` of an embedding."""
+    key = np.full(len(embedded), seed + 1, np.uint64)
+    for place in _places(seed, n):
+        key = _mixed(key * np.uint64(0x9E3779B97F4A7C15) + embedded[:, place].astype(np.uint64))
+    return key
 
 
 def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -113,20 +119,29 @@ class Benchmark:
         self.triples = np.zeros(max(1 << 20, 64 * sum(map(len, self.items.values()))), bool)
         for item in self.items.values():
             self.triples[self._triple_slots(item)] = True
-        self.tables: dict[int, list[dict[int, list[int]]]] = {}
+        self.tables: dict[int, list[tuple[np.ndarray, dict[int, list[int]]]]] = {}
         for n, ids in by_length.items():
-            self.tables[n] = []
-            for keys in _hashes(np.stack([self.items[i] for i in ids])):
+            self.tables[n], items = [], np.stack([self.items[i] for i in ids])
+            for seed in range(n_hashes()):
                 held = defaultdict(list)
-                for item_id, key in zip(ids, keys.tolist()):
+                for item_id, key in zip(ids, _hashes(embed(items, seed), seed, n).tolist()):
                     held[key].append(item_id)
-                self.tables[n].append(dict(held))
+                self.tables[n].append((np.fromiter(held, np.uint64, len(held)), dict(held)))
 
     def _triple_slots(self, words: np.ndarray) -> np.ndarray:
         words = words.astype(np.uint64)
         return (_mixed(_mixed(words[:-2]) * np.uint64(3) + _mixed(words[1:-1] + np.uint64(7)) + words[2:])
                 % np.uint64(len(self.triples))).astype(np.int64)
 
+    @staticmethod
+    def _near(known: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+        """Where windows of ``n`` words start that share enough triples with the benchmark."""
+        enough = n - 2 - 3 * int(EDITS * n)
+        starts = np.flatnonzero(known[n - 2:] - known[:len(known) - n + 2] >= enough)
+        starts = starts[doc[starts] == doc[starts + n - 1]]
+        # A window that starts a word or two off is nearly as close, so every few words will do.
+        return starts[(starts % max(1, n // 12) == 0) | (np.diff(starts, prepend=-2) > 1)]
+
     def leaks(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
         """Document index, item, first word, item words and edits, once per document and item."""
         words = np.concatenate([np.zeros(0, np.int64), *docs])
@@ -137,19 +152,23 @@ class Benchmark:
         listed = self.triples[self._triple_slots(words)] & (words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0)
         known = np.concatenate([[0], np.cumsum(listed)])
         candidates: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for n, tables in self.tables.items():
-            if len(words) < n:
-                continue
-            starts = np.flatnonzero(known[n - 2:] - known[:len(known) - n + 2] >= n - 2 - 3 * int(EDITS * n))
-            starts = starts[doc[starts] == doc[starts + n - 1]]
-            # A window that starts a word or two off is nearly as close, so every few words will do.
-            starts = starts[(starts % max(1, n // 12) == 0) | (np.diff(starts, prepend=-2) > 1)]
-            for lo in range(0, len(starts), 50_000):
-                some = starts[lo:lo + 50_000]
-                for held, keys in zip(tables, _hashes(words[some[:, None] + np.arange(n)])):
-                    for i in np.flatnonzero(np.isin(keys, np.fromiter(held, np.uint64, len(held)))):
+        starts = {n: self._near(known, doc, n) for n in self.tables if n <= len(words)}
+        every = np.unique(np.concatenate([np.zeros(0, np.int64), *starts.values()]))
+        span = np.arange(max(starts, default=0))
+        for lo in range(0, len(every), WINDOWS):
+            some = every[lo:lo + WINDOWS]
+            windows = words[np.minimum(some[:, None] + span, len(words) - 1)]
+            rows = {n: np.searchsorted(some, s[(s >= some[0]) & (s <= some[-1])]) for n, s in starts.items()}
+            for seed in range(n_hashes()):
+                embedded = embed(windows, seed)
+                for n, mine in rows.items():
+                    if not len(mine):
+                        continue
+                    listed, held = self.tables[n][seed]
+                    keys = _hashes(embedded[mine], seed, n)
+                    for i in np.flatnonzero(np.isin(keys, listed)):
                         for item_id in held[int(keys[i])]:
-                            candidates[int(doc[some[i]]), item_id].add(int(some[i]))
+                            candidates[int(doc[some[mine[i]]]), item_id].add(int(some[mine[i]]))
         for (d, item_id), places in sorted(candidates.items()):
             item = self.items[item_id]
             allowed, first = int(EDITS * len(item)), int(ends[d] - len(docs[d]))
