@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.common import table
+from adtally.llm.common import small_batches, table
 
 TOKEN = re.compile(r"\w+")
 # Edits allowed, as a share of an item's words, and the fewest words an item must have to be told from a phrase.
@@ -208,7 +208,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
                 return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                   names=["doc_id", "item_id", "first_word", "item_words", "edits"])
 
-            for batch in batches:
+            for batch in small_batches(batches):
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                     words = words_of(text)
                     ids.append(doc_id)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.common import in_fold, table
+from adtally.llm.common import in_fold, small_batches, table
 
 # Languages by family, as ISO 639-1 codes. A language that is missing here is a family of its own.
 FAMILIES = {
@@ -118,7 +118,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             shares = [trigram_shares(t).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(shares, pa.binary())],
                                              names=["lang", "shares"])
@@ -152,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             langs, scores = zip(*map(model.predict, batch.column("text").to_pylist())) if len(batch) else ([], [])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()),
                                               pa.array(scores, pa.float64())], names=["doc_id", "lang_pred", "score"])

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.common import BLANKS, in_fold, staged, table
+from adtally.llm.common import BLANKS, in_fold, small_batches, staged, table
 
 # Labelled documents of each class that a classifier is made from, about.
 SAMPLE_ROWS = 4000
@@ -103,7 +103,7 @@ def _with_gains(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = [_compressor(model.ordinary), _compressor(model.toxic)]
-        for batch in batches:
+        for batch in small_batches(batches):
             gains = top_gains(batch.column("text").to_pylist(), compressors)
             yield pa.RecordBatch.from_arrays([batch.column(keep).cast(pa.int64()), pa.array(gains[:, 0]),
                                               pa.array(gains[:, 1])], names=[keep, "gain", "next_gain"])
