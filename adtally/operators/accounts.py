@@ -213,7 +213,8 @@ def conversion_tag_catalog(actions: DataFrame, roles: dict[str, list[str]] | Non
     roles = roles or TAG_ROLES
     snippets = actions.select("customer_id", "conversion_action_id",
                               F.posexplode("tag_snippets").alias("pos", "s"))
-    ids = (snippets.withColumn("_id", F.regexp_extract(F.col("s.global_site_tag"), r"AW-(\d+)", 1))
+    ids = (snippets.withColumn("_id", F.regexp_extract(F.concat_ws(
+        "\n", "s.global_site_tag", "s.page_header", "s.event_snippet"), r"AW-(\d+)", 1))
            .where(F.col("_id") != "")
            .groupBy("customer_id")
            .agg(F.min(F.struct("conversion_action_id", "pos", "_id"))["_id"].alias("_found")))
@@ -375,7 +376,7 @@ WITH snippets AS (
          LATERAL (SELECT z[1] AS pos, z[2] AS snip) s),
 ids AS (
     SELECT customer_id, arg_min(cid, (conversion_action_id, pos)) AS found FROM (
-        SELECT *, regexp_extract(snip.global_site_tag, 'AW-(\d+)', 1) AS cid FROM snippets)
+        SELECT *, regexp_extract(concat_ws(chr(10), snip.global_site_tag, snip.page_header, snip.event_snippet), 'AW-(\d+)', 1) AS cid FROM snippets)
     WHERE cid <> '' GROUP BY customer_id),
 roles AS (SELECT * FROM (VALUES ('application', 0, 'application submit'), ('application', 1, 'application'),
                                 ('lead', 0, 'lead'), ('call', 0, 'call')) AS t(role, pi, pattern)),

@@ -17,18 +17,11 @@ from adtally.sources.tables import Tables
 # match 'name' is a case-insensitive substring of the campaign name; 'search' is every
 # search campaign; 'acquisition' is every campaign that is neither remarketing nor cross-sell.
 AUDIENCE_RULES = [
-    ("website_visitors", "bid", 1.30, "search", []),
-    ("loan_page_visitors", "bid", 1.50, "name", ["Loan", "Auto"]),
-    ("app_abandoners", "bid", 1.75, "name", ["Loan", "Checking", "Brand"]),
-    ("existing_members", "bid", 0.50, "acquisition", []),
-    ("high_value_members", "bid", 1.20, "name", ["Cross-Sell", "Credit Card"]),
-    ("all_members", "exclude", None, "name", ["Checking", "Savings", "Brand"]),
-    ("funded_loan_members", "exclude", None, "name", ["Loan"]),
-    ("checking_only_members", "exclude", None, "name", ["Checking"]),
-    ("high_value_members", "exclude", None, "acquisition", []),
-    ("checking_to_savings", "cross_sell", 1.40, "name", ["Savings", "Money Market"]),
-    ("checking_to_auto", "cross_sell", 1.30, "name", ["Auto Loan"]),
-    ("deposit_to_loan", "cross_sell", 1.25, "name", ["Loan", "HELOC"]),
+    ("recent_applicants", "exclude", None, "acquisition", []),
+    ("calculator_users", "bid", 1.25, "search", []),
+    ("card_holders", "cross_sell", 1.10, "name", ["Vehicle", "Personal"]),
+    ("borrowers", "cross_sell", 1.15, "name", ["Certificate", "Savings"]),
+    ("savers", "bid", 0.80, "name", ["Mortgage", "Home Equity", "Loan"]),
 ]
 
 # Campaign-name markers of campaigns that do not acquire new members.

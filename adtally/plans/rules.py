@@ -297,10 +297,10 @@ def pause_candidates(window: DataFrame, bids: DataFrame, targets: DataFrame, cri
     cpa = ratio("cost", "conversions")
     qs = F.when(F.col("quality_score") > 0, F.col("quality_score"))
     reason = (F.when((F.col("clicks") >= s["zero_conv_min_clicks"]) & (F.col("conversions") == 0),
-                     "zero_conversions_high_spend")
+                     "clicks_without_conversion")
               .when((F.col("clicks") >= s["cpa_min_clicks"]) & (cpa > s["cpa_multiplier"] * F.col("account_cpa")),
-                    "cpa_3x_account_average")
-              .when((qs <= s["low_quality"]) & (cpa > F.col("target_cpa")), "low_quality_high_cpa"))
+                    "cost_far_above_account")
+              .when((qs <= s["low_quality"]) & (cpa > F.col("target_cpa")), "poor_quality_over_target"))
     keywords = (kw.withColumn("reason", reason).where(F.col("reason").isNotNull())
                 .select("client_id", F.lit("keyword").alias("level"), "campaign_id", "ad_group_id",
                         "resource_name", "keyword", "match_type", "clicks", "cost", "conversions",
@@ -315,9 +315,9 @@ def pause_candidates(window: DataFrame, bids: DataFrame, targets: DataFrame, cri
     spend = window.groupBy("client_id", "campaign_id", "ad_group_id").agg(
         F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))
     groups = remaining.join(spend, ["client_id", "campaign_id", "ad_group_id"], "full")
-    g_reason = (F.when(F.col("_left") == 0, "no_active_keywords")
+    g_reason = (F.when(F.col("_left") == 0, "all_keywords_paused")
                 .when((F.col("cost") > s["ad_group_min_spend"]) & (F.col("conversions") == 0),
-                      "zero_conversions_significant_spend"))
+                      "spend_without_conversion"))
     ad_groups = (groups.withColumn("reason", g_reason).where(F.col("reason").isNotNull())
                  .select("client_id", F.lit("ad_group").alias("level"), "campaign_id", "ad_group_id",
                          F.lit(None).cast("string").alias("resource_name"), F.lit(None).cast("string").alias("keyword"),
@@ -415,7 +415,7 @@ def gate_actions(plan: DataFrame, log: DataFrame, daily_spend: DataFrame, at: st
     level = (F.when(F.coalesce(F.col("daily_cost"), F.lit(0.0)) > s["high_spend"], 3)
              .when(is_bid & (mag <= 0.10), 1).when(is_bid & (mag <= 0.20), 2).when(is_bid, 3)
              .when(F.col("action") == "budget", F.when(mag <= 0.15, 2).otherwise(3))
-             .when((F.col("entity_type") == "keyword") & (F.col("reason") == "zero_conversions_high_spend"), 1)
+             .when((F.col("entity_type") == "keyword") & (F.col("reason") == "clicks_without_conversion"), 1)
              .when(F.col("entity_type") == "keyword", 2)
              .otherwise(3))
     return allr.select(

@@ -92,7 +92,7 @@ def read_market_report(spark: SparkSession, path: str, kind: str, columns: dict[
     to its header in the file. Absent numeric columns are 0, unparsable numbers are
     NULL; a file whose first line starts with ``ERROR`` gives no rows; ``related`` rows
     need relevance of at least 0.1."""
-    text = spark.read.option("wholetext", True).text(path).select(
+    text = spark.read.text(path, wholetext=True).select(
         F.col("value"), F.col("_metadata.file_path").alias("file_path"))
     good = text.where(~F.col("value").startswith("ERROR")).select("file_path")
     raw = spark.read.option("sep", ";").option("header", True).csv(path).select("*", "_metadata.file_path")
@@ -119,7 +119,7 @@ def read_keyed_json(spark: SparkSession, path: str, value_ddl: str, key: str = "
     file gives no rows."""
     value = _schema(value_ddl)
     try:
-        doc = spark.read.option("wholetext", True).text(path)
+        doc = spark.read.text(path, wholetext=True)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return _empty(spark, StructType([]), f"{key} string, {value_ddl}")
@@ -137,7 +137,7 @@ def read_keyed_json(spark: SparkSession, path: str, value_ddl: str, key: str = "
 def read_action_log(spark: SparkSession, root: str, combined_name: str = "combined_log.json") -> DataFrame:
     """Per-action JSON files (one object each) in file-name order, which is time order.
     Unreadable files and the combined log itself are skipped."""
-    docs = spark.read.option("wholetext", True).text(root).select(
+    docs = spark.read.text(root, wholetext=True).select(
         "value", F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"))
     parsed = docs.where(F.col("file_name") != combined_name).select(
         "file_name", F.from_json("value", "timestamp string, action_type string, details string",

@@ -11,6 +11,7 @@ overwritten with no rows through the table, never removed by hand.
 from __future__ import annotations
 
 import os
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +58,19 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _place(location: str) -> str:
+    """A location to compare: ``file:/a``, ``file:///a/`` and ``/a`` are one place."""
+    return re.sub(r"^file:/*", "/", location.rstrip("/"))
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema_ddl: str, partition_cols: list[str]) -> None:
-    """Declare the external Parquet table over ``path`` (or point it there) and
-    discover partitions written since."""
+    """Declare the external Parquet table over ``path`` and discover partitions written since.
+
+    A table of that name at another location is left alone and raises ``ValueError``."""
     if spark.catalog.tableExists(name):
         location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-        if location is None or location["data_type"].rstrip("/").split(":", 1)[-1] != path.rstrip("/"):
-            # the name points at another folder: forget that definition (an external
-            # table, so its files stay where they are) and declare it over ``path``
-            spark.sql(f"DROP TABLE {name}")
+        if location is None or _place(location["data_type"]) != _place(path):
+            raise ValueError(f"table {name} already exists at another location than {path}")
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
@@ -87,17 +92,17 @@ def write_keyword_fact(spark: SparkSession, fact: DataFrame, path: str, month: s
     """
     rows = fact.select(*[F.col(c).cast(t) for c, t in (x.split() for x in KEYWORD_FACT_SCHEMA.split(", "))],
                        F.lit(month).alias("month"))
-    replace_months(spark, rows, path, [month], table)
-    return spark.table(table).where(F.col("month") == month).select(*FACT_COLUMNS)
+    return replace_months(spark, rows, path, [month], table).select(*FACT_COLUMNS)
 
 
-def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list[str], table: str) -> None:
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list[str], table: str) -> DataFrame:
     """Make the stored (client, month) partitions of ``months`` equal ``rows``.
 
     ``rows`` carry ``client_id`` and ``month`` last, in table order. They are staged
     once; present partitions are replaced by dynamic overwrite; stored partitions of
     those months without rows now are overwritten with no rows. Reruns give the same
-    table, and other months are untouched.
+    table, and other months are untouched. Returns the rows from their staged copy, which stays
+    readable when a later run replaces the months again.
     """
     staged = stage(spark, rows, "replace_months")
     data_cols = [c for c in staged.columns if c not in ("client_id", "month")]
@@ -117,6 +122,12 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
         if key[1] in months and key not in present:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (client_id = {_sql_text(key[0])}, "
                       f"month = {_sql_text(key[1])}) {no_rows}")
+    return staged
+
+
+def default_warehouse(spark: SparkSession) -> str:
+    """The session's warehouse folder, where tables last from run to run."""
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 SPEND_FEED_HEADER = "Campaign ID,Ad group,Day,Clicks,Cost,Conversions"
@@ -140,8 +151,8 @@ def write_spend_feed(feed: DataFrame, path: str, month: str) -> str:
     name = F.concat(F.lit('"'), F.regexp_replace("ad_group", '"', '""'), F.lit('"'))
     body = feed.select(F.lit(3).alias("_part"), "client_id", "campaign_id", "day",
                        F.concat_ws(",", F.col("campaign_id"), name, F.col("day").cast("string"),
-                                   F.col("clicks").cast("string"), F.format_string("%.2f", "cost"),
-                                   F.format_string("%.2f", "conversions")).alias("value"))
+                                   F.col("clicks").cast("string"), F.col("cost").cast("string"),
+                                   F.col("conversions").cast("string")).alias("value"))
     spark = feed.sparkSession
     head = spark.createDataFrame([(0, ""), (1, ""), (2, SPEND_FEED_HEADER)], "_part int, value string").select(
         "_part", F.lit(None).cast("string").alias("client_id"), F.lit(None).cast("string").alias("campaign_id"),

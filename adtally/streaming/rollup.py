@@ -27,6 +27,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.exprs import KW6, month_key
@@ -50,6 +51,13 @@ def _latest_daily(deliveries: DataFrame) -> DataFrame:
                          F.col("r.landed_at").alias("landed_at"))
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with its partition columns as text, so that a client ``007`` stays ``007``."""
+    schema = spark.read.parquet(path).schema
+    text = {"client_id": StringType(), "month": StringType()}
+    return spark.read.schema(StructType([StructField(f.name, text.get(f.name, f.dataType)) for f in schema])).parquet(path)
+
+
 def refresh_months(spark: SparkSession, batch: DataFrame, state_root: str) -> None:
     """Store one batch of deliveries and rebuild the client-months it touches."""
     paths = _paths(state_root)
@@ -57,12 +65,12 @@ def refresh_months(spark: SparkSession, batch: DataFrame, state_root: str) -> No
     batch.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(paths["deliveries"])
     # (client, month) pairs of one batch: broadcast when within the bound
     touched = small_side(batch.select("client_id", "month").distinct(), "rollup_touched")
-    stored = spark.read.parquet(paths["deliveries"])
+    stored = _stored(spark, paths["deliveries"])
     rows = stored.join(touched, ["client_id", "month"], "left_semi").drop("month")
     daily = _latest_daily(rows).withColumn("month", month_key("date"))
     write_partitions(daily, paths["keyword_daily"], ["client_id", "month"], ["date"])
     # the monthly rollup reads the daily rows just stored instead of recomputing them
-    daily = (spark.read.parquet(paths["keyword_daily"])
+    daily = (_stored(spark, paths["keyword_daily"])
              .join(touched, ["client_id", "month"], "left_semi"))
     nonzero = F.col("impressions") != 0
     monthly = daily.groupBy("client_id", "month", *KW6).agg(
@@ -90,14 +98,14 @@ def start_incremental_rollup(spark: SparkSession, source_path: str, state_root:
 
 def read_monthly_rollup(spark: SparkSession, state_root: str) -> DataFrame:
     """The current monthly keyword rollup kept by the stream."""
-    monthly = spark.read.parquet(_paths(state_root)["keyword_monthly"]).where(F.col("kept") > 0)
+    monthly = _stored(spark, _paths(state_root)["keyword_monthly"]).where(F.col("kept") > 0)
     return with_cost(monthly.select("client_id", "month", *KW6, "impressions", "clicks", "cost_micros",
                                     "conversions"))
 
 
 def read_daily(spark: SparkSession, state_root: str) -> DataFrame:
     """The current daily keyword table kept by the stream (zero-impression rows removed)."""
-    daily = spark.read.parquet(_paths(state_root)["keyword_daily"]).where(F.col("impressions") != 0)
+    daily = _stored(spark, _paths(state_root)["keyword_daily"]).where(F.col("impressions") != 0)
     return with_cost(daily.select("client_id", "date", *KW6, "impressions", "clicks", "cost_micros",
                                   "conversions"))
 

@@ -130,11 +130,11 @@ def test_pause_candidates_keywords_and_ad_groups(spark):
            for r in pause_candidates(window, bids, targets, criteria).collect()}
     # account CPA = 1100 / 32 = 34.4: 'dear' (CPA 400) is above 3x; 'poor' has score 2 and CPA 60 > 40
     assert got == {
-        ("keyword", "free"): "zero_conversions_high_spend",
-        ("keyword", "dear"): "cpa_3x_account_average",
-        ("keyword", "poor"): "low_quality_high_cpa",
-        ("ad_group", "ag1"): "no_active_keywords",
-        ("ad_group", "ag3"): "zero_conversions_significant_spend",
+        ("keyword", "free"): "clicks_without_conversion",
+        ("keyword", "dear"): "cost_far_above_account",
+        ("keyword", "poor"): "poor_quality_over_target",
+        ("ad_group", "ag1"): "all_keywords_paused",
+        ("ad_group", "ag3"): "spend_without_conversion",
     }
 
 
@@ -217,14 +217,8 @@ def test_audience_rules_match_by_name_and_channel(spark):
         ("c1", "1", "SEARCH | Brand | Auto Loan | Town", "SEARCH"),
         ("c1", "2", "DISPLAY | Remarketing | Savings | Town", "DISPLAY"),
     ], "client_id string, campaign_id string, campaign_name string, channel_type string")
-    got = {(r["campaign_id"], r["audience"], r["kind"]): r["matched_on"]
-           for r in audience_targeting(campaigns).collect()}
-    assert got[("1", "website_visitors", "bid")] == "SEARCH"
-    assert got[("1", "loan_page_visitors", "bid")] == "loan"
-    assert got[("1", "app_abandoners", "bid")] == "loan"
-    assert got[("1", "existing_members", "bid")] == "acquisition"
-    assert got[("1", "checking_to_auto", "cross_sell")] == "auto loan"
-    assert got[("2", "all_members", "exclude")] == "savings"
-    assert got[("2", "checking_to_savings", "cross_sell")] == "savings"
-    assert ("2", "existing_members", "bid") not in got
-    assert ("2", "website_visitors", "bid") not in got
+    rules = [("searchers", "bid", 1.1, "search", []), ("newcomers", "bid", 0.9, "acquisition", []),
+             ("drivers", "cross_sell", 1.2, "name", ["Boat", "Auto Loan"]), ("savers", "exclude", None, "name", ["Savings"])]
+    got = {(r["campaign_id"], r["audience"]): r["matched_on"] for r in audience_targeting(campaigns, rules).collect()}
+    assert got == {("1", "searchers"): "SEARCH", ("1", "newcomers"): "acquisition", ("1", "drivers"): "auto loan",
+                   ("2", "savers"): "savings"}

@@ -3,6 +3,7 @@ that empties vanished partitions, and the spend feed file layout."""
 
 from __future__ import annotations
 
+import pytest
 import datetime as dt
 import glob
 import os
@@ -73,7 +74,7 @@ def test_replace_months_leaves_other_months(spark):
 def test_spend_feed_file_layout(spark):
     feed = spark.createDataFrame(
         [("c", "111", 'Brand "A"', dt.date(2026, 2, 2), 3, 1.5, 0.0),
-         ("c", "111", 'Brand "A"', dt.date(2026, 2, 1), 4, 2.25, 1.0)],
+         ("c", "111", 'Brand "A"', dt.date(2026, 2, 1), 4, 2.254321, 1.0)],
         "client_id string, campaign_id string, ad_group string, day date, clicks bigint, cost double, "
         "conversions double")
     target = write_spend_feed(feed, tempfile.mkdtemp(prefix="feed-"), "2026-02")
@@ -81,5 +82,25 @@ def test_spend_feed_file_layout(spark):
     assert len(files) == 1
     lines = open(files[0]).read().split("\n")
     assert lines[:3] == ["", "", SPEND_FEED_HEADER]
-    assert lines[3] == '111,"Brand ""A""",2026-02-01,4,2.25,1.00'
-    assert lines[4] == '111,"Brand ""A""",2026-02-02,3,1.50,0.00'
+    assert lines[3] == '111,"Brand ""A""",2026-02-01,4,2.254321,1.0'
+    assert lines[4] == '111,"Brand ""A""",2026-02-02,3,1.5,0.0'
+
+
+def test_a_table_elsewhere_is_never_dropped(spark):
+    spark.sql("CREATE TABLE taken_name (x int) USING parquet")
+    try:
+        spark.sql("INSERT INTO taken_name VALUES (1)")
+        with pytest.raises(ValueError):
+            write_keyword_fact(spark, _fact(spark, [("a", "k1", 1)]), tempfile.mkdtemp(), "2026-01", table="taken_name")
+        assert spark.table("taken_name").count() == 1
+    finally:
+        spark.sql("DROP TABLE taken_name")
+
+
+def test_two_exported_months_stay_and_earlier_results_too(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="warehouse-"), "keyword_fact")
+    first = write_keyword_fact(spark, _fact(spark, [("a", "k1", 1)]), path, "2026-01", table="fact_months")
+    write_keyword_fact(spark, _fact(spark, [("a", "k2", 2), ("b", "k3", 2)]), path, "2026-02", table="fact_months")
+    write_keyword_fact(spark, _fact(spark, []), path, "2026-01", table="fact_months")
+    assert first.count() == 1
+    assert spark.table("fact_months").where("month = '2026-02'").count() == 2
