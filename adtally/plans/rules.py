@@ -378,7 +378,8 @@ def gate_actions(plan: DataFrame, log: DataFrame, daily_spend: DataFrame, at: st
     mean daily cost. ``at``: the run time.
 
     A bid change is capped at ``max_change``. An entity changed within
-    ``cool_down_hours`` before ``at`` is held back. Of the rest, each client takes at
+    ``cool_down_hours`` before ``at`` is held back, and so are all but the largest of several
+    actions on one entity. Of the rest, each client takes at
     most ``daily_limit`` actions on ``at``'s day, counting actions already logged that day,
     the largest changes first (pauses rank as full changes). Levels: 1 for bid changes
     up to 10% and zero-conversion keyword pauses; 2 for bid changes up to 20%, budget
@@ -404,11 +405,15 @@ def gate_actions(plan: DataFrame, log: DataFrame, daily_spend: DataFrame, at: st
             .withColumn("_limit", F.greatest(F.lit(0), F.lit(int(s["daily_limit"])) - F.coalesce("_used", F.lit(0)))))
     size = F.when(F.col("action") == "pause", F.lit(1.0)).otherwise(F.abs("capped_change_pct"))
     order = [size.desc(), F.col("entity_type"), F.col("entity_id"), F.col("action")]
-    free = rows.where(F.col("_cool").isNull())
+    # One change per entity and run: the largest, so a pause wins over a bid change.
+    nth = F.row_number().over(Window.partitionBy("client_id", "entity_type", "entity_id").orderBy(*order))
+    rows = rows.withColumn("_again", nth > 1)
+    free = rows.where(F.col("_cool").isNull() & ~F.col("_again"))
     ranked = _top_per_client(free, order, "_limit", int(s["buckets"]))
-    held = rows.where(F.col("_cool").isNotNull()).withColumn("_rank", F.lit(None).cast("int"))
+    held = rows.where(F.col("_cool").isNotNull() | F.col("_again")).withColumn("_rank", F.lit(None).cast("int"))
     allr = ranked.unionByName(held)
     status = (F.when(F.col("_cool").isNotNull(), "held:cool_down")
+              .when(F.col("_again"), "held:other_action")
               .when(F.col("_rank").isNull() | (F.col("_rank") > F.col("_limit")), "held:daily_limit")
               .otherwise("approved"))
     mag = F.abs("capped_change_pct")

@@ -212,6 +212,16 @@ def test_rollback_flags_a_doubled_cpa(spark):
     assert got["c1"]["pre_cpa"] == pytest.approx(10.0) and got["c1"]["post_cpa"] == pytest.approx(30.0)
 
 
+def test_gate_approves_one_action_per_entity(spark):
+    plan = spark.createDataFrame([("c", "keyword", "k", "1", "bid_decrease", -0.2, "r"), ("c", "keyword", "k", "1", "pause", None, "r")],
+                                 "client_id string, entity_type string, entity_id string, campaign_id string, "
+                                 "action string, change_pct double, reason string")
+    log = spark.createDataFrame([], "timestamp timestamp, client_id string, entity_type string, entity_id string")
+    spend = spark.createDataFrame([], "client_id string, campaign_id string, daily_cost double")
+    got = {r["action"]: r["status"] for r in gate_actions(plan, log, spend, "2026-04-01 08:00:00").collect()}
+    assert got == {"pause": "approved", "bid_decrease": "held:other_action"}
+
+
 def test_audience_rules_match_by_name_and_channel(spark):
     campaigns = spark.createDataFrame([
         ("c1", "1", "SEARCH | Brand | Auto Loan | Town", "SEARCH"),
