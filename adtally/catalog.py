@@ -73,6 +73,7 @@ from adtally.operators.accounts import (
     missing_conversion_actions_job,
     conversion_tag_catalog_job,
 )
+from adtally.sources.settings import normalize_bidding_job, normalize_creatives_job
 from adtally.operators.criteria import (
     keyword_quality_scores_job,
     campaign_quality_scores_job,
@@ -180,6 +181,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "conversion_audit": conversion_audit_job,
     "missing_conversion_actions": missing_conversion_actions_job,
     "conversion_tag_catalog": conversion_tag_catalog_job,
+    "normalize_bidding": normalize_bidding_job,
+    "normalize_creatives": normalize_creatives_job,
     "keyword_quality_scores": keyword_quality_scores_job,
     "campaign_quality_scores": campaign_quality_scores_job,
     "negative_keyword_list": negative_keyword_list_job,

@@ -53,6 +53,15 @@ _DDL = {
         removed_at TIMESTAMP""",
     "account_listing": """customer_id STRING, name STRING, manager BOOLEAN, status STRING,
         currency_code STRING, time_zone STRING""",
+    "bidding_config": """record_id BIGINT, client_id STRING, snapshot_date DATE, campaign_id STRING,
+        campaign_name STRING, campaign_status STRING, bidding_strategy STRING, target_cpa_micros BIGINT,
+        max_conversions_cpa_micros BIGINT, target_roas DOUBLE, impression_share_micros BIGINT,
+        daily_budget_micros BIGINT, ad_group_id STRING, ad_group_name STRING, ad_group_status STRING,
+        cpc_bid_micros BIGINT""",
+    "ad_report": """record_id BIGINT, client_id STRING, date DATE, breakdown STRING, campaign_id STRING,
+        campaign_name STRING, impressions BIGINT, clicks BIGINT, cost_micros BIGINT, conversions DOUBLE,
+        ad_group_id STRING, ad_group_name STRING, ad_id STRING, ad_type STRING, status STRING,
+        ad_strength STRING, headlines ARRAY<STRING>, descriptions ARRAY<STRING>, final_urls ARRAY<STRING>""",
 }
 
 # DDL text per table; ``spark.read.schema`` takes it as is.
