@@ -65,12 +65,16 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[bytes]]]:
 
 def _window_gains(pieces: list[bytes], compressors: list) -> tuple[np.ndarray, np.ndarray]:
     """For windows of about ``WINDOW_BYTES`` from one blank to another: their piece, and how many
-    bytes fewer the second compressor needs."""
+    bytes fewer the second compressor needs. Windows are counted from the start of their piece, so
+    they don't depend on the texts before it."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum([len(p) for p in pieces])
     blanks = np.flatnonzero(data <= 32)
-    firsts = blanks[np.flatnonzero(np.diff(blanks // WINDOW_BYTES, prepend=-1))]
-    starts = np.unique(np.concatenate([[0], ends[:-1], firsts]))
+    begins = np.concatenate([[0], ends[:-1]])
+    at = np.searchsorted(ends, blanks, side="right")
+    step = (blanks - begins[at]) // WINDOW_BYTES
+    firsts = blanks[(np.diff(at << 32 | step, prepend=-1) != 0) & (step > 0)]
+    starts = np.unique(np.concatenate([begins, firsts]))
     lengths = np.diff(starts, append=len(data))
     padded = np.full(len(data) + PADDING * len(starts), 32, np.uint8)
     padded[np.arange(len(data)) + np.repeat(np.arange(len(starts)) * PADDING, lengths)] = data

@@ -176,3 +176,13 @@ def test_toxic_documents_score_higher(spark):
     assert right >= 190
     empty = toxicity.fit_toxicity(docs.limit(0))
     assert all(r.score < 0.01 for r in toxicity.toxicity_scores(spark.createDataFrame(ODD, DOCS), empty).collect())
+
+
+def test_toxicity_does_not_depend_on_other_texts():
+    words = b" ".join([b"wyrmvile", *(w.encode() for w in VOCABULARY[:400])])  # a stand-in for an insult
+    compressors = [toxicity._compressor(words[9:]), toxicity._compressor(words)]
+    texts = [" ".join(prose(n) + ["wyrmvile"] * (n % 3)) for n in range(1, 60)] + ["", None, "x" * 500, " a"]
+    together = toxicity.top_gains(texts, compressors)
+    assert together.max() > 0
+    assert (toxicity.top_gains(texts[::-1], compressors)[::-1] == together).all()
+    assert all((toxicity.top_gains([t], compressors)[0] == g).all() for t, g in zip(texts, together))
