@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.rollups import (
     daily_timeseries_job,
-    monthly_rollup_refresh_job,
     monthly_keywords_job,
     monthly_search_terms_job,
     monthly_channels_job,
@@ -23,14 +22,8 @@ from adtally.operators.rollups import (
     late_click_report_job,
     load_counts_job,
     month_manifest_job,
-    dashboard_monthly_refresh_job,
     latest_months_job,
     filter_report_job,
-    ingest_campaign_daily_job,
-    ingest_keyword_daily_job,
-    ingest_click_records_job,
-    ingest_search_terms_job,
-    ingest_social_insights_job,
 )
 from adtally.operators.attribution import (
     eligible_applications_job,
@@ -99,12 +92,23 @@ from adtally.operators.touch import (
     stitch_click_ids_job,
     multi_touch_attribution_job,
 )
-from adtally.plans.audiences import audience_targeting_job
+from adtally.operators.click_reports import attribution_maturity_job, geo_attribution_job
+from adtally.operators.campaign_history import campaign_history_job
+from adtally.operators.search_phrases import search_term_phrases_job
+from adtally.plans.creatives import creative_review_job
+from adtally.plans.audiences import audience_targeting_job, build_audiences_job, tune_audience_modifiers_job
 from adtally.stores import (
     anomaly_report_job,
     click_attribution_month_job,
     conversion_audit_job,
     daily_keyword_allocation_job,
+    dashboard_monthly_refresh_job,
+    ingest_campaign_daily_job,
+    ingest_click_records_job,
+    ingest_keyword_daily_job,
+    ingest_search_terms_job,
+    ingest_social_insights_job,
+    monthly_rollup_refresh_job,
     social_dashboard_refresh_job,
     weekly_change_plan_job,
     weekly_recommendations_job,
@@ -211,6 +215,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "target_bid_rules": target_bid_rules_job,
     "pause_candidates": pause_candidates_job,
     "audience_targeting": audience_targeting_job,
+    "attribution_maturity": attribution_maturity_job,
+    "geo_attribution": geo_attribution_job,
+    "campaign_history": campaign_history_job,
+    "search_term_phrases": search_term_phrases_job,
+    "creative_review": creative_review_job,
+    "build_audiences": build_audiences_job,
+    "tune_audience_modifiers": tune_audience_modifiers_job,
     "incremental_rollup_stream": incremental_rollup_stream_job,
     "streaming_attribution": streaming_attribution_job,
 }

@@ -160,7 +160,6 @@ def month_manifest(campaign_daily: DataFrame, social: DataFrame) -> DataFrame:
             .agg(F.array_join(F.sort_array(F.collect_list("month"), asc=False), ",").alias("months")))
 
 
-
 def social_dimensions() -> dict:
     """The dimension value of each social breakdown report."""
     return {
@@ -242,11 +241,6 @@ def daily_timeseries_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_timeseries(campaign_daily_micros(t.campaign_report, t.account_registry))
 
 
-def monthly_rollup_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return monthly_campaigns(campaign_daily_micros(t.campaign_report, t.account_registry))
-
-
 def monthly_keywords_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_keywords(keyword_daily_micros(Tables(spark, root).keyword_report))
 
@@ -275,7 +269,8 @@ def auction_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    return campaign_rates(monthly_rollup_refresh_job(spark, root))
+    t = Tables(spark, root)
+    return campaign_rates(monthly_campaigns(campaign_daily_micros(t.campaign_report, t.account_registry)))
 
 
 def late_click_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -295,8 +290,6 @@ def month_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     return month_manifest(campaign_daily_micros(t.campaign_report, t.account_registry), t.social_report)
 
 
-
-
 def dashboard_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
     devices = campaign_device_records(t.campaign_report, t.account_registry, shares=False)
@@ -310,10 +303,6 @@ def dashboard_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_monthly_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard_totals(dashboard_datasets(spark, root))
-
-
 def latest_months_job(spark: SparkSession, root: str) -> DataFrame:
     monthly = monthly_keywords_job(spark, root)
     return latest_months(monthly).select(
@@ -324,28 +313,6 @@ def filter_report_job(spark: SparkSession, root: str) -> DataFrame:
     return filter_report(monthly_keywords_job(spark, root))
 
 
-def ingest_campaign_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return ingest_campaign_daily(t.campaign_report, t.account_registry)
-
-
-def ingest_keyword_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_keyword_daily(Tables(spark, root).keyword_report)
-
-
-def ingest_click_records_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_click_records(Tables(spark, root).ad_clicks)
-
-
-def ingest_search_terms_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_search_terms(Tables(spark, root).search_term_report)
-
-
-def ingest_social_insights_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_social_insights(Tables(spark, root).social_report)
-
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _M4_SUMS = """sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,

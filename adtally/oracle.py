@@ -7,7 +7,20 @@ compare the rows with the Spark jobs.
 
 from __future__ import annotations
 
-from adtally.operators import accounts, anomalies, attribution, criteria, outcomes, recommend, reports, rollups, tiers, touch
+from adtally.operators import (
+    accounts,
+    anomalies,
+    attribution,
+    campaign_history,
+    click_reports,
+    criteria,
+    outcomes,
+    recommend,
+    reports,
+    rollups,
+    tiers,
+    touch,
+)
 from adtally.plans import changes
 from adtally.sources import ingest, sinks
 from adtally.streaming import attribution as streaming_attribution
@@ -93,4 +106,7 @@ ORACLE_SQL: dict[str, str] = {
     "dashboard_monthly_refresh": rollups.DASHBOARD_MONTHLY_REFRESH_SQL,
     "streaming_attribution": streaming_attribution.STREAMING_ATTRIBUTION_SQL,
     "incremental_rollup_stream": rollups.MONTHLY_KEYWORDS_SQL,
+    "attribution_maturity": click_reports.ATTRIBUTION_MATURITY_SQL,
+    "geo_attribution": click_reports.GEO_ATTRIBUTION_SQL,
+    "campaign_history": campaign_history.CAMPAIGN_HISTORY_SQL,
 }

@@ -1,7 +1,7 @@
-"""Audience targeting: which audience bid, exclusion and cross-sell rules apply to
-which campaigns, matched by campaign name or channel type.
+"""Audiences: the people in them, which bid, exclusion and cross-sell rules apply to which
+campaigns, and how the bids for an audience follow its cost per acquisition.
 
-The rules are configuration (a few dozen entries), so they travel as a literal
+Targeting rules match a campaign by its name or channel type. They are configuration (a few dozen entries), so they travel as a literal
 array on every campaign row and are filtered in place: no join, no shuffle.
 """
 
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.exprs import nullif_blank
 from adtally.sources.ingest import client_for_customer
+from adtally.sources.settings import latest_deliveries
 from adtally.sources.tables import Tables
 
 # Audience rules: (audience, kind, bid modifier or None for an exclusion, match, patterns).
@@ -81,3 +83,74 @@ def live_campaigns(campaign_report: DataFrame, registry: DataFrame) -> DataFrame
 def audience_targeting_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return audience_targeting(live_campaigns(t.campaign_report, t.account_registry))
+
+
+def _hashed(value: Column) -> Column:
+    """SHA-256 of a normalised contact field; NULL when nothing is left of it."""
+    return F.sha2(nullif_blank(value), 256)
+
+
+def build_audiences(members: DataFrame, visits: DataFrame, rich_deposits: float = 50_000.0,
+                    recent_days: int = 30, as_of: str = "2026-03-31") -> DataFrame:
+    """Members of each audience with hashed contact fields, and visitors by their hashed id.
+
+    Only members who agreed to marketing, haven't closed their account and can be reached by
+    email or phone are included; a member may be in several audiences. An address or number that any member
+    of the client refused marketing for is left out. Visitor audiences cover the last ``recent_days``
+    days up to ``as_of``: those who applied, and those who looked around but didn't.
+    """
+    email = F.lower(F.trim(F.regexp_replace("email", r"\s", "")))
+    contacts = members.select("*", _hashed(email).alias("email_hash"),
+                              _hashed(F.regexp_replace("phone", r"[^0-9]", "")).alias("phone_hash"))
+    agreed = contacts.where(F.col("marketing_consent") & (F.col("status") != "closed"))
+    for field in ("email_hash", "phone_hash"):
+        refused = contacts.where(~F.col("marketing_consent") & F.col(field).isNotNull()).select(
+            "client_id", field, F.lit(True).alias("_refused")).distinct()
+        agreed = (agreed.join(refused, ["client_id", field], "left")
+                  .withColumn(field, F.when(F.col("_refused").isNull(), F.col(field))).drop("_refused"))
+    products = F.transform(F.array_distinct(F.array_compact("products")), lambda p: F.concat(F.lit("holds:"), p))
+    audiences = F.array_compact(F.concat(
+        F.coalesce(products, F.array().cast("array<string>")),
+        F.array(F.when(F.col("status") == "dormant", "dormant"),
+                F.when(F.col("total_deposits") >= rich_deposits, "large_deposits"))))
+    name = lambda c: _hashed(F.lower(F.trim(c))).alias(f"{c}_hash")
+    people = agreed.where("email_hash is not null or phone_hash is not null").select(
+        "client_id", F.explode(audiences).alias("audience"), "member_id", F.lit(None).cast("string").alias("visitor_hash"),
+        "email_hash", "phone_hash", name("first_name"), name("last_name"), F.trim("postal_code").alias("postal_code"))
+    end = F.to_timestamp(F.date_add(F.to_date(F.lit(as_of)), 1))
+    recent = visits.where((F.col("ts") < end) & (F.col("ts") >= end - F.expr(f"INTERVAL {recent_days} DAYS")))
+    visitors = (recent.where("visitor_id is not null").groupBy("client_id", "visitor_id")
+                .agg(F.max(F.col("kind") == "submit").alias("_applied"))
+                .select("client_id", F.when(F.col("_applied"), "applied").otherwise("visited_only").alias("audience"),
+                        _hashed(F.col("visitor_id")).alias("visitor_hash")))
+    return people.unionByName(visitors, allowMissingColumns=True)
+
+
+def tune_audience_modifiers(report: DataFrame, step: float = 0.25, least_change: float = 0.05) -> DataFrame:
+    """New bid modifiers for audiences whose cost per acquisition differs from that of other traffic.
+
+    The modifier moves by ``step`` of the way to the campaign's cost per acquisition outside all audiences
+    over the audience's own, within 0.5 to 3.0. An unset modifier counts as 1. Audiences or campaigns
+    without conversions or cost give no rows, nor do changes up to ``least_change``.
+    """
+    rows = latest_deliveries(report.where(F.col("breakdown") == "audience"),
+                             ["client_id", "date", "campaign_id", "audience"])
+    sums = rows.groupBy("client_id", "campaign_id", "audience").agg(
+        (F.sum("cost_micros") / F.nullif(F.sum("conversions"), F.lit(0.0)) / 1_000_000).alias("cpa"),
+        F.max_by(F.struct("campaign_name", "bid_modifier"), F.struct("date", "record_id")).alias("_last"))
+    base = sums.where("audience is null").select("client_id", "campaign_id", F.col("cpa").alias("baseline_cpa"))
+    current = F.coalesce("_last.bid_modifier", F.lit(1.0))
+    target = current + step * (F.col("baseline_cpa") / F.col("cpa") - current)
+    moved = sums.where("audience is not null and cpa > 0").join(base.where("baseline_cpa > 0"), ["client_id", "campaign_id"]).select(
+        "client_id", "campaign_id", "_last.campaign_name", "audience", "cpa", "baseline_cpa",
+        current.alias("current_modifier"), F.greatest(F.lit(0.5), F.least(F.lit(3.0), target)).alias("new_modifier"))
+    return moved.where(F.abs(F.col("new_modifier") - F.col("current_modifier")) > least_change)
+
+
+def build_audiences_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return build_audiences(t.members, t.site_visits)
+
+
+def tune_audience_modifiers_job(spark: SparkSession, root: str) -> DataFrame:
+    return tune_audience_modifiers(Tables(spark, root).ad_report)

@@ -61,7 +61,11 @@ _DDL = {
     "ad_report": """record_id BIGINT, client_id STRING, date DATE, breakdown STRING, campaign_id STRING,
         campaign_name STRING, impressions BIGINT, clicks BIGINT, cost_micros BIGINT, conversions DOUBLE,
         ad_group_id STRING, ad_group_name STRING, ad_id STRING, ad_type STRING, status STRING,
-        ad_strength STRING, headlines ARRAY<STRING>, descriptions ARRAY<STRING>, final_urls ARRAY<STRING>""",
+        ad_strength STRING, headlines ARRAY<STRING>, descriptions ARRAY<STRING>, final_urls ARRAY<STRING>,
+        audience STRING, bid_modifier DOUBLE""",
+    "members": """member_id BIGINT, client_id STRING, status STRING, marketing_consent BOOLEAN, email STRING,
+        phone STRING, first_name STRING, last_name STRING, postal_code STRING, products ARRAY<STRING>,
+        total_deposits DOUBLE""",
 }
 
 # DDL text per table; ``spark.read.schema`` takes it as is.

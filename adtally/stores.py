@@ -49,6 +49,8 @@ from adtally.operators.rollups import (
     dashboard_totals,
     daily_timeseries,
     month_manifest,
+    monthly_campaigns,
+    monthly_keywords,
     social_monthly,
 )
 from adtally.plans.changes import action_log_entries, weekly_change_plan_of
@@ -60,6 +62,7 @@ from adtally.sources.ingest import (
     ingest_keyword_daily,
     ingest_search_terms,
     ingest_social_insights,
+    keyword_daily_micros,
 )
 from adtally.sources.sinks import append_action_log, stage, write_partitions, write_report
 from adtally.session import new_run_folder
@@ -78,6 +81,19 @@ def _between(df: DataFrame, start: str | None, end: str | None, col: str = "date
     return df
 
 
+def store_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str], sort: list[str] | None = None,
+                files: int | None = None) -> DataFrame:
+    """Replace the partitions of ``path`` that ``df`` has rows for and return these rows.
+
+    A key ``month`` that ``df`` lacks is taken from ``date``. The rows come from their staged copy, so they
+    keep their types and stay readable when a later run replaces the partitions.
+    """
+    rows = stage(spark, df, os.path.basename(path))
+    stored = rows if set(keys) <= set(rows.columns) else rows.withColumn("month", month_key("date"))
+    write_partitions(stored, path, keys, sort, files)
+    return rows
+
+
 def store_daily_ingest(spark: SparkSession, root: str, store: str, start: str | None = None,
                        end: str | None = None) -> DataFrame:
     """Load the report days in ``[start, end]`` (all when not given) and return the rows
@@ -135,8 +151,9 @@ def store_dashboard(spark: SparkSession, root: str, store: str, months: list[str
         datasets = {name: df.where(F.col("month").isin(months)) for name, df in datasets.items()}
     for name, df in datasets.items():
         cols = [c for c in DASHBOARD_ORDER[name] if c in df.columns]
-        write_partitions(df.select("client_id", *cols), _path(store, name), ["client_id", "month"], cols[1:2],
-                         files=1)
+        datasets[name] = stage(spark, df, name)
+        write_partitions(datasets[name].select("client_id", *cols), _path(store, name),
+                         ["client_id", "month"], cols[1:2], files=1)
     series = daily_timeseries(campaign_daily_micros(t.campaign_report, t.account_registry)).withColumn(
         "month", month_key("date"))
     if months:
@@ -148,12 +165,28 @@ def store_dashboard(spark: SparkSession, root: str, store: str, months: list[str
 
 
 def store_social_dashboard(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Write the six social breakdown reports, one partition per client, breakdown and month."""
-    monthly = stage(spark, social_monthly(ingest_social_insights(Tables(spark, root).social_report)), "social_monthly")
-    write_partitions(monthly, _path(store, "social_monthly"), ["client_id", "breakdown", "month"], ["dim"], files=1)
+    """Write the six social breakdown reports, one file per client, breakdown and month, and the
+    manifest of the months that hold social data."""
+    t = Tables(spark, root)
+    monthly = store_table(spark, social_monthly(ingest_social_insights(t.social_report)), _path(store, "social_monthly"),
+                          ["client_id", "breakdown", "month"], ["dim"], files=1)
+    no_search = spark.createDataFrame([], "client_id string, date date")
+    month_manifest(no_search, t.social_report).write.mode("overwrite").parquet(_path(store, "month_manifest"))
     return monthly
 
 
+def store_monthly_rollup(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Write the monthly campaign totals, the daily series and the monthly keyword totals, one file per client
+    and month. Returns the campaign totals."""
+    t = Tables(spark, root)
+    daily = stage(spark, campaign_daily_micros(t.campaign_report, t.account_registry), "campaign_daily")
+    keys = ["client_id", "month"]
+    store_table(spark, daily_timeseries(daily), _path(store, "daily_series"), keys, ["date"], files=1)
+    store_table(spark, monthly_keywords(keyword_daily_micros(t.keyword_report)), _path(store, "keywords"), keys,
+                ["campaign_id"], files=1)
+    return store_table(spark, monthly_campaigns(daily), _path(store, "campaigns"), keys, ["campaign_id"], files=1)
+
+
 def store_click_attribution(spark: SparkSession, root: str, store: str, month: str = "2026-01") -> DataFrame:
     """Write the month's keyword and campaign attribution, one partition per client and
     month marked ``method=gclid`` (a month without matches leaves earlier files), and
@@ -296,3 +329,37 @@ def click_attribution_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_change_plan_job(spark: SparkSession, root: str, at: str = "2026-04-06 08:00:00") -> DataFrame:
     return store_weekly_change_plan(spark, root, new_run_folder(spark, "weekly_change_plan"), at)
+
+
+def monthly_rollup_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_monthly_rollup(spark, root, new_run_folder(spark, "monthly_rollup"))
+
+
+def dashboard_monthly_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_dashboard(spark, root, new_run_folder(spark, "dashboard"))
+
+
+def ingest_campaign_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return store_table(spark, ingest_campaign_daily(t.campaign_report, t.account_registry),
+                       _path(new_run_folder(spark, "ingest"), "campaigns"), ["client_id", "date"], ["campaign_id"])
+
+
+def ingest_keyword_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_table(spark, ingest_keyword_daily(Tables(spark, root).keyword_report),
+                       _path(new_run_folder(spark, "ingest"), "keywords"), ["client_id", "date"], ["campaign_id"])
+
+
+def ingest_click_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_table(spark, ingest_click_records(Tables(spark, root).ad_clicks),
+                       _path(new_run_folder(spark, "ingest"), "click_records"), ["client_id", "date"], ["campaign_id"])
+
+
+def ingest_search_terms_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_table(spark, ingest_search_terms(Tables(spark, root).search_term_report),
+                       _path(new_run_folder(spark, "ingest"), "search_terms"), ["client_id", "month"], ["campaign_id"])
+
+
+def ingest_social_insights_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_table(spark, ingest_social_insights(Tables(spark, root).social_report),
+                       _path(new_run_folder(spark, "ingest"), "social"), ["client_id", "month", "breakdown"], ["campaign_id"])

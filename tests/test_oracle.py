@@ -15,8 +15,11 @@ _CONNECTIONS: dict[str, object] = {}
 
 @pytest.mark.parametrize("scale", [SCALE, ODD])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(spark, scale_roots, scale, name):
+def test_job_matches_reference_sql(spark, scale_roots, scale, name, monkeypatch):
     root = scale_roots[scale]
+    if name.startswith("ingest_") or name.endswith("_refresh"):
+        # Thousands of small folders; test_stores.py tests how they are written.
+        monkeypatch.setattr("adtally.stores.write_partitions", lambda *args, **kwargs: None)
     if root not in _CONNECTIONS:
         _CONNECTIONS[root] = duck_over(root)
     result = JOBS[name](spark, root)

@@ -22,7 +22,7 @@ def test_bidding_takes_the_last_delivery_and_the_first_target_that_is_set(spark)
 
 def test_creatives_join_texts_and_leave_out_unseen_and_removed_ads(spark):
     def row(record, ad, status="ENABLED", seen=10, heads=("x", "y")):
-        return (record, "c", DAY, "ad", "1", "n", seen, 1, 2_000_000, 0.5, "g", "g", ad, "t", status, None, list(heads), None, [])
+        return (record, "c", DAY, "ad", "1", "n", seen, 1, 2_000_000, 0.5, "g", "g", ad, "t", status, None, list(heads), None, [], None, None)
 
     report = spark.createDataFrame([row(1, "a"), row(2, "b", "REMOVED"), row(3, "d", seen=0)], SCHEMAS["ad_report"])
     got = normalize_creatives(report).collect()

@@ -12,6 +12,9 @@ from adtally.stores import (
     store_anomaly_report,
     store_daily_ingest,
     store_dashboard,
+    store_monthly_rollup,
+    store_social_dashboard,
+    store_table,
     store_weekly_change_plan,
 )
 from tests.conftest import ODD
@@ -67,3 +70,25 @@ def test_change_log_is_appended(spark, scale_roots):
     log = spark.read.json(os.path.join(store, "action_log"))
     assert log.count() == 2 * plan.count()
     assert set(log.columns) >= {"timestamp", "action_type", "details", "client_id"}
+
+
+def test_stored_table_replaces_only_delivered_partitions(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    rows = lambda *r: spark.createDataFrame(r, "client_id string, date string, n int")
+    store_table(spark, rows(("007", "2026-01-01", 1), ("007", "2026-01-02", 2)), path, ["client_id", "date"])
+    again = store_table(spark, rows(("007", "2026-01-02", 3)), path, ["client_id", "date"])
+    store_table(spark, rows(("007", "2026-01-02", 3)).limit(0), path, ["client_id", "date"])
+    assert [tuple(r) for r in again.collect()] == [("007", "2026-01-02", 3)]
+    stored = spark.read.schema("n int, client_id string, date string").parquet(path)
+    assert {tuple(r) for r in stored.collect()} == {(1, "007", "2026-01-01"), (3, "007", "2026-01-02")}
+
+
+def test_rollup_and_social_stores(spark, scale_roots):
+    store = tempfile.mkdtemp(prefix="store-")
+    campaigns = store_monthly_rollup(spark, scale_roots[ODD], store)
+    assert spark.read.parquet(os.path.join(store, "campaigns")).count() == campaigns.count() > 0
+    assert {"daily_series", "keywords"} <= set(os.listdir(store))
+    social = tempfile.mkdtemp(prefix="store-")
+    store_social_dashboard(spark, scale_roots[ODD], social)
+    keys = [r.client_key for r in spark.read.parquet(os.path.join(social, "month_manifest")).collect()]
+    assert keys and all(k.endswith("__meta") for k in keys)
