@@ -17,6 +17,9 @@ from adtally.llm.similar_docs import similar_documents
 from adtally.llm.toxicity import corpus_model, toxicity_scores
 
 TOXIC = 0.7
+# Documents count as copies from this Jaccard similarity in percent, of their sets of runs of so many words.
+COPY_PERCENT = 80
+COPY_WORDS = 5
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of similar ones."""
-    return _without(docs, similar_documents(docs).where("component_id != doc_id"))
+    return _without(docs, similar_documents(docs, COPY_WORDS, COPY_PERCENT).where("component_id != doc_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

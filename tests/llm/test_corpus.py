@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adtally.llm import chat_format, decontaminate, language_id, mixing, quality, similar_docs, token_counts, toxicity, url_filter, warc
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -53,6 +54,14 @@ def test_similar_documents_match_brute_force(spark):
         assert got == {d: (len(s), parent[d]) for d, s in sets.items()}
 
 
+def test_the_mix_drops_copies_with_a_fifth_appended(spark):
+    base = [f"w{i}" for i in range(1000)]
+    grown = lambda n: " ".join(base + [f"x{n}-{i}" for i in range(n)])
+    # Similarities to the first: 996 / 1211 = 0.82 and 996 / 1296 = 0.77.
+    docs = spark.createDataFrame([(1, grown(0), "en", "s"), (2, grown(215), "en", "s"), (3, grown(300), "en", "s")], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_leaks_are_found_with_edits_and_clean_documents_are_not(spark):
     items = [prose(n) for n in (12, 25, 40, 60)] + [["too", "short"]]
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(9, None)], "item_id long, text string")
