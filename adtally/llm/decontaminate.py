@@ -1,12 +1,10 @@
 """Benchmark passages inside documents, found by edit distance in words.
 
-Every document is searched with windows as long as each benchmark item. A CGK embedding walks
-along a window and repeats words by random bits, so that a small edit distance between two
-windows becomes a small Hamming distance. Locality-sensitive hashing by sampled positions of
-several such embeddings then finds candidate items, and an exact edit distance decides.
-
-An edit breaks at most three triples of neighbouring words, so a window can only be near an item
-if enough of its triples occur in the benchmark at all; the others are never embedded. The benchmark goes to every task, in blocks of bounded size.
+An edit breaks at most three triples of neighbouring words. A stretch of text near an item therefore shares
+a known number of triples with it, within few words of each other. Lists of the items that hold each triple
+lead to all places where this is so, and an exact edit distance decides. No passage within the limit is
+missed, and what a document holds doesn't depend on other documents. The benchmark goes to every task, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -29,17 +26,13 @@ TOKEN = re.compile(r"\w+")
 # Edits allowed, as a share of an item's words, and the fewest words an item must have to be told from a phrase.
 EDITS = 0.2
 LEAST_WORDS = 8
-# Word numbers share their random bits modulo this.
-WALKS = 1021
-# Positions sampled per hash; share of equal positions assumed for a match; recall wanted from the hashes.
-SAMPLED = 3
-AGREEMENT = 0.55
-RECALL = 0.99
+# Triples that more items hold are left out where the item's other triples suffice to find it.
+COMMON = 1000
 # Characters of benchmark text that tasks hold at once, and words of documents they search at once.
 BLOCK_CHARS = 50_000_000
 CHUNK_WORDS = 400_000
-# Windows embedded at once.
-WINDOWS = 50_000
+# Pairs of a triple in a document and an item that holds it, compared at once.
+PAIRS = 5_000_000
 LEAKS = "doc_id long, item_id long, first_word long, item_words long, edits long"
 
 
@@ -53,46 +46,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(4096)
-def _moves(seed: int, steps: int) -> np.ndarray:
-    """Whether the walk moves on, by step and word; the same steps whatever their number."""
-    return np.random.default_rng([seed, 1]).integers(0, 2, (steps, WALKS), np.int8)
-
-
-def embed(windows: np.ndarray, seed: int) -> np.ndarray:
-    """The CGK embedding of each row of word numbers, as many positions as a row has words.
-
-    After ``n`` steps a walk has seen at most ``n`` words, so the first ``n`` positions are also those of a
-    window of ``n`` words that starts at the same place.
-    """
-    rows, at = np.arange(len(windows)), np.zeros(len(windows), np.int64)
-    moves, out = _moves(seed, windows.shape[1]), np.empty_like(windows)
-    for step in range(windows.shape[1]):
-        out[:, step] = windows[rows, at]
-        at += moves[step, out[:, step] % WALKS]
-    return out
-
-
-@lru_cache(None)
-def _places(seed: int, n: int) -> np.ndarray:
-    return np.random.default_rng([seed, 2]).choice(n, SAMPLED, replace=False)
+def _triples(words: np.ndarray) -> np.ndarray:
+    """A hash for each three neighbouring words; equal hashes by mistake only cost time."""
+    words = words.astype(np.uint64)
+    return _mixed(_mixed(_mixed(words[:-2]) + words[1:-1]) + words[2:])
 
 
-def n_hashes(recall: float = RECALL, agreement: float = AGREEMENT, sampled: int = SAMPLED) -> int:
-    """Repetitions after which a window with this share of equal positions is missed with 1 - ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - agreement**sampled))
-
-
-def _hashes(embedded: np.ndarray, seed: int, n: int) -> np.ndarray:
-    """A hash per row of sampled positions among the first ``n`` of an embedding."""
-    key = np.full(len(embedded), seed + 1, np.uint64)
-    for place in _places(seed, n):
-        key = _mixed(key * np.uint64(0x9E3779B97F4A7C15) + embedded[:, place].astype(np.uint64))
-    return key
-
-
-def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
-    """Edit distance in words between ``item`` and the nearest stretch of ``text``."""
+def _last_row(item: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Fewest edits between ``item`` and a stretch of ``text``, by where the stretch ends."""
     row = np.zeros(len(text) + 1, np.int64)
     steps = np.arange(len(text) + 1)
     for i, word in enumerate(item, 1):
@@ -100,96 +61,101 @@ def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
         new[0] = i
         new[1:] = np.minimum(row[:-1] + (text != word), row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min())
+    return row
+
+
+def nearest_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+    """Edit distance in words between ``item`` and the nearest stretch of ``text``, and where that starts."""
+    row = _last_row(item, text)
+    end = int(row.argmin())
+    back = _last_row(item[::-1], text[:end][::-1])
+    return int(row[end]), end - int(back.argmin())
 
 
 class Benchmark:
-    """Items by length, with their words numbered and the hashes of their embeddings."""
+    """Distinct items with their words numbered, and which of them hold each triple of words."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.numbers: dict[str, int] = {}
-        self.items: dict[int, np.ndarray] = {}
-        by_length: dict[int, list[int]] = defaultdict(list)
+        ids: dict[bytes, list[int]] = defaultdict(list)
         for item_id, text in items:
             numbered = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
             if len(numbered) >= LEAST_WORDS:
-                self.items[item_id] = np.array(numbered)
-                by_length[len(numbered)].append(item_id)
-        # Word triples of all items, by hash; one that is marked by mistake only costs time.
-        self.triples = np.zeros(max(1 << 20, 64 * sum(map(len, self.items.values()))), bool)
-        for item in self.items.values():
-            self.triples[self._triple_slots(item)] = True
-        self.tables: dict[int, list[tuple[np.ndarray, dict[int, list[int]]]]] = {}
-        for n, ids in by_length.items():
-            self.tables[n], items = [], np.stack([self.items[i] for i in ids])
-            for seed in range(n_hashes()):
-                held = defaultdict(list)
-                for item_id, key in zip(ids, _hashes(embed(items, seed), seed, n).tolist()):
-                    held[key].append(item_id)
-                self.tables[n].append((np.fromiter(held, np.uint64, len(held)), dict(held)))
-
-    def _triple_slots(self, words: np.ndarray) -> np.ndarray:
-        words = words.astype(np.uint64)
-        return (_mixed(_mixed(words[:-2]) * np.uint64(3) + _mixed(words[1:-1] + np.uint64(7)) + words[2:])
-                % np.uint64(len(self.triples))).astype(np.int64)
-
-    @staticmethod
-    def _near(known: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
-        """Where windows of ``n`` words start that share enough triples with the benchmark."""
-        enough = n - 2 - 3 * int(EDITS * n)
-        starts = np.flatnonzero(known[n - 2:] - known[:len(known) - n + 2] >= enough)
-        starts = starts[doc[starts] == doc[starts + n - 1]]
-        # A window that starts a word or two off is nearly as close, so every few words will do.
-        return starts[(starts % max(1, n // 12) == 0) | (np.diff(starts, prepend=-2) > 1)]
+                ids[np.array(numbered, np.int64).tobytes()].append(item_id)
+        self.items, self.ids = [np.frombuffer(i, np.int64) for i in ids], list(ids.values())
+        sizes = np.array([len(i) for i in self.items], np.int64)
+        self.allowed = (EDITS * sizes).astype(np.int64)
+        # Triples that a stretch near the item shares with it at least, and how far apart the first and last can be.
+        self.shared = sizes - 2 - 3 * self.allowed
+        self.apart = sizes + self.allowed - 3
+        triples = [_triples(i) for i in self.items]
+        held, n_items = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, triples)]), return_counts=True)
+        for i, mine in enumerate(triples):
+            frequency = n_items[np.searchsorted(held, mine)]
+            order = np.argsort(-frequency, kind="stable")
+            left_out = min(int((frequency > COMMON).sum()), int(self.shared[i]) - 1)
+            self.shared[i] -= left_out
+            triples[i] = np.unique(mine[order[left_out:]])
+        keys = np.concatenate([np.zeros(0, np.uint64), *triples])
+        order = np.argsort(keys, kind="stable")
+        self.holders = np.repeat(np.arange(len(triples)), [len(t) for t in triples])[order]
+        self.keys, self.first, self.n_holders = np.unique(keys[order], return_index=True, return_counts=True)
+
+    def _near(self, places: np.ndarray, listed: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, first and last place of each run of places that share enough triples with the item.
+
+        ``places`` ascend and hold the triples ``listed``, by their number in ``keys``.
+        """
+        n = self.n_holders[listed]
+        item = self.holders[np.repeat(self.first[listed] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], np.repeat(places, n)[order]
+        last = np.arange(len(item)) + self.shared[item] - 1
+        start = np.flatnonzero(last < len(item))
+        last = last[start]
+        near = (item[last] == item[start]) & (place[last] - place[start] <= self.apart[item[start]])
+        return zip(item[start[near]].tolist(), place[start[near]].tolist(), place[last[near]].tolist())
 
     def leaks(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
         """Document index, item, first word, item words and edits, once per document and item."""
-        words = np.concatenate([np.zeros(0, np.int64), *docs])
-        ends = np.cumsum([len(d) for d in docs])
-        doc = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-        if len(words) < LEAST_WORDS:
+        if not docs or not self.items:
             return
-        listed = self.triples[self._triple_slots(words)] & (words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0)
-        known = np.concatenate([[0], np.cumsum(listed)])
-        candidates: dict[tuple[int, int], set[int]] = defaultdict(set)
-        starts = {n: self._near(known, doc, n) for n in self.tables if n <= len(words)}
-        every = np.unique(np.concatenate([np.zeros(0, np.int64), *starts.values()]))
-        span = np.arange(max(starts, default=0))
-        for lo in range(0, len(every), WINDOWS):
-            some = every[lo:lo + WINDOWS]
-            windows = words[np.minimum(some[:, None] + span, len(words) - 1)]
-            rows = {n: np.searchsorted(some, s[(s >= some[0]) & (s <= some[-1])]) for n, s in starts.items()}
-            for seed in range(n_hashes()):
-                embedded = embed(windows, seed)
-                for n, mine in rows.items():
-                    if not len(mine):
-                        continue
-                    listed, held = self.tables[n][seed]
-                    keys = _hashes(embedded[mine], seed, n)
-                    for i in np.flatnonzero(np.isin(keys, listed)):
-                        for item_id in held[int(keys[i])]:
-                            candidates[int(doc[some[mine[i]]]), item_id].add(int(some[mine[i]]))
-        for (d, item_id), places in sorted(candidates.items()):
-            item = self.items[item_id]
-            allowed, first = int(EDITS * len(item)), int(ends[d] - len(docs[d]))
-            at = np.array(sorted(places))
-            best = None
-            # Places that lie close together are one stretch of text.
-            for stretch in np.split(at, np.flatnonzero(np.diff(at) > len(item)) + 1):
-                lo, hi = max(first, stretch[0] - allowed), min(int(ends[d]), stretch[-1] + len(item) + allowed)
-                edits = fewest_edits(item, words[lo:hi])
-                if edits <= allowed and (best is None or edits < best[0]):
-                    best = (edits, int(stretch[len(stretch) // 2]) - first)
-            if best:
-                yield d, item_id, best[1], len(item), best[0]
+        # Unknown words lie between documents, so that no triple reaches into the next and no run does.
+        words = np.concatenate([part for d in docs for part in (d, np.zeros(2, np.int64))])
+        sizes = np.array([len(d) for d in docs])
+        firsts = np.cumsum(sizes + 2) - sizes - 2
+        at = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
+        triples = _triples(words)[at]
+        listed = np.minimum(np.searchsorted(self.keys, triples), len(self.keys) - 1)
+        known = self.keys[listed] == triples
+        at, listed = at[known], listed[known]
+        doc = np.searchsorted(firsts, at, "right") - 1
+        gap = int(self.apart.max()) + 1
+        # Whole documents are taken together until they make enough pairs.
+        pairs = np.concatenate([[0], np.cumsum(self.n_holders[listed])])
+        part = pairs[np.searchsorted(doc, doc)] // PAIRS
+        stretches: dict[tuple[int, int], tuple[int, int]] = {}
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+            for item, lo, hi in self._near(at[some] + doc[some] * gap, listed[some]):
+                d = int(np.searchsorted(firsts + np.arange(len(docs)) * gap, lo, "right")) - 1
+                before = stretches.get((d, item), (lo - d * gap, 0))
+                stretches[d, item] = before[0], max(before[1], hi - d * gap)
+        for (d, i), (lo, hi) in sorted(stretches.items()):
+            item, first = self.items[i], int(firsts[d])
+            reach = len(item) + int(self.allowed[i])
+            lo, hi = max(first, lo - reach), min(first + len(docs[d]), hi + reach)
+            edits, start = nearest_stretch(item, words[lo:hi])
+            if edits <= self.allowed[i]:
+                for item_id in self.ids[i]:
+                    yield d, item_id, lo + start - first, len(item), edits
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Every document (``doc_id``, ``text``) and benchmark item (``item_id``, ``text``) it holds.
 
     A document holds an item if some stretch of it is within ``EDITS`` times the item's words in edit
-    distance; case and punctuation don't count. Returns ``doc_id``, ``item_id``, ``first_word`` (about
-    where, counted from 0), ``item_words`` and ``edits``. Null and empty texts hold nothing; items of
+    distance; case and punctuation don't count. Returns ``doc_id``, ``item_id``, ``first_word`` (where the
+    nearest stretch starts, counted from 0), ``item_words`` and ``edits``. Null and empty texts hold nothing; items of
     fewer than ``LEAST_WORDS`` words are not searched for. Repeated items count once, under each of their ids.
     """
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,26 @@ def test_leaks_are_found_with_edits_and_clean_documents_are_not(spark):
         assert got == {(i, i) for i in range(4)} | {(10 + i, i) for i in range(4)}
 
 
+def leaks_of(items: list[list[str]], docs: list[list[str]]) -> set[tuple[int, int, int]]:
+    """Document, item and edits of every leak."""
+    bench = decontaminate.Benchmark([(i, " ".join(words)) for i, words in enumerate(items)])
+    numbered = [np.array([bench.numbers.get(w, 0) for w in words], np.int64) for words in docs]
+    return {(d, i, edits) for d, i, _, _, edits in bench.leaks(numbered)}
+
+
+def test_leaks_are_found_at_any_offset_and_length_up_to_the_limit(monkeypatch):
+    items = [prose(n) for n in (15, 24, 59, 300, 1000)]
+    items += [items[2][:40] + prose(10) for _ in range(4)]
+    docs = [prose(offset) + edited(item, int(len(item) * share)) + prose(30)
+            for item in items for offset, share in ((0, 0), (41, 0), (125, 0.2), (207, 0.1))]
+    found = leaks_of(items, docs)
+    assert {(d, d // 4) for d in range(len(docs))} <= {(d, i) for d, i, _ in found}
+    assert {(len(docs) - 1 - d, i, edits) for d, i, edits in leaks_of(items, docs[::-1])} == found
+    monkeypatch.setattr(decontaminate, "COMMON", 2)
+    monkeypatch.setattr(decontaminate, "PAIRS", 50)
+    assert leaks_of(items, docs) == found
+
+
 def test_archives_round_trip_and_lookup(spark, tmp_path):
     pages = [(i, f"https://{h}.example.org/{i % 7}", t) for i, (h, t) in enumerate(
         (rng.choice(["a", "B", "c.d"]), rng.choice([None, "", "<p>x</p>", "é\r\n\r\n" * 9, str(rng.random())])) for _ in range(60))]
