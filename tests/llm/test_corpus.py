@@ -95,6 +95,12 @@ def test_leaks_are_found_at_any_offset_and_length_up_to_the_limit(monkeypatch):
     assert leaks_of(items, docs) == found
 
 
+def test_an_item_that_stands_alone_with_words_missing_is_a_leak():
+    items = [prose(n) for n in (15, 40, 300)]
+    shorter = [item[1:-1] for item in items] + [item[:9] + item[10:] for item in items]
+    assert leaks_of(items, shorter) == {(d, d % 3, 2 if d < 3 else 1) for d in range(6)}
+
+
 def test_archives_round_trip_and_lookup(spark, tmp_path):
     pages = [(i, f"https://{h}.example.org/{i % 7}", t) for i, (h, t) in enumerate(
         (rng.choice(["a", "B", "c.d"]), rng.choice([None, "", "<p>x</p>", "é\r\n\r\n" * 9, str(rng.random())])) for _ in range(60))]
