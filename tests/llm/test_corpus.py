@@ -95,6 +95,13 @@ def test_leaks_are_found_at_any_offset_and_length_up_to_the_limit(monkeypatch):
     assert leaks_of(items, docs) == found
 
 
+def test_leaks_are_found_with_all_edits_in_one_half():
+    items = [prose(59) for _ in range(40)]
+    docs = [prose(30) + edited(item[:29], 11) + item[29:] + prose(30) for item in items]
+    docs += [prose(30) + item[:29] + edited(item[29:], 11) + prose(30) for item in items]
+    assert {(d, i) for d, i, _ in leaks_of(items, docs)} == {(d, d % 40) for d in range(80)}
+
+
 def test_an_item_that_stands_alone_with_words_missing_is_a_leak():
     items = [prose(n) for n in (15, 40, 300)]
     shorter = [item[1:-1] for item in items] + [item[:9] + item[10:] for item in items]
