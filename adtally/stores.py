@@ -5,7 +5,7 @@ a ``store`` folder the way downstream readers expect them.
 The query functions elsewhere return DataFrames; these functions add how the outputs are
 stored: dynamic partition overwrite by client and day or month (an empty
 result leaves what is stored, a re-delivered day or rerun month replaces only its
-own partitions), fixed column order, and one JSON document per client for reports.
+own partitions), fixed column order, and JSON documents per client for reports.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.exprs import month_key
+from adtally.functions.joins import small_side
 from adtally.functions.windows import top_k
 from adtally.operators.accounts import conversion_audit
 from adtally.operators.anomalies import (
@@ -237,9 +238,33 @@ def store_anomaly_report(spark: SparkSession, root: str, store: str, campaign_k:
     return summary
 
 
+# Items of one kind that a recommendation document holds, about.
+DOCUMENT_ITEMS = 10_000
+
+
+def recommendation_documents(summary: DataFrame, parts: dict[str, DataFrame], size: int) -> DataFrame:
+    """Nested documents with the ``summary`` of each client and its items, one list for each of ``parts``.
+
+    A client with more than ``size`` items of a kind gets several documents, numbered by ``part``. Its items
+    are spread over them by hash, so no task holds a whole client; the first one has the summary.
+    """
+    most = F.greatest(*[F.col(name) for name in parts])
+    n_parts = small_side(summary.select("client_id", F.greatest(F.lit(1), F.ceil(most / size)).alias("_parts")),
+                         "recommendation_parts")
+    nested = lambda df: F.struct(*[c for c in df.columns if c != "client_id"])
+    rows = summary.select("client_id", F.lit(0).cast("long").alias("part"), nested(summary).alias("summary"))
+    for name, df in parts.items():
+        items = df.select("client_id", nested(df).alias(name)).join(n_parts, "client_id").select(
+            "client_id", F.pmod(F.xxhash64(name), "_parts").alias("part"), name)
+        rows = rows.unionByName(items, allowMissingColumns=True)
+    lists = [F.collect_list(name).alias(name) for name in parts]
+    return rows.groupBy("client_id", "part").agg(F.first("summary", ignorenulls=True).alias("summary"), *lists).select(
+        "client_id", "part", "summary", *[F.when(F.size(name) > 0, F.col(name)).alias(name) for name in parts])
+
+
 def store_weekly_recommendations(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """One nested recommendation document per client plus flat files of opportunities,
-    negatives and bid changes per client. Returns the summary."""
+    """Nested recommendation documents per client (one, or several for a large client) plus flat files of
+    opportunities, negatives and bid changes per client. Returns the summary."""
     t = Tables(spark, root)
     # both profiles feed five parts and four writes: staged once instead of recomputed per write
     perf = stage(spark, keyword_performance_of(t, keep_sets=True), "keyword_profile")
@@ -252,11 +277,7 @@ def store_weekly_recommendations(spark: SparkSession, root: str, store: str) ->
         "competitors": competitor_insights(t.market_keywords, perf),
     }
     summary = stage(spark, recommendation_summary(perf, terms, parts), "recommendation_summary")
-    docs = summary.select("client_id", F.struct(*[c for c in summary.columns if c != "client_id"]).alias("summary"))
-    for name, df in parts.items():
-        listed = df.groupBy("client_id").agg(F.collect_list(F.struct(*[c for c in df.columns
-                                                                       if c != "client_id"])).alias(name))
-        docs = docs.join(listed, "client_id", "left")
+    docs = recommendation_documents(summary, parts, DOCUMENT_ITEMS)
     write_report(docs, _path(store, "weekly_recommendations"))
     for name in ("opportunities", "negatives", "bid_changes"):
         (parts[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

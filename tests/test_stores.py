@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from adtally import stores
 from adtally.stores import (
     store_anomaly_report,
     store_daily_ingest,
@@ -16,6 +17,7 @@ from adtally.stores import (
     store_social_dashboard,
     store_table,
     store_weekly_change_plan,
+    store_weekly_recommendations,
 )
 from tests.conftest import ODD
 
@@ -92,3 +94,17 @@ def test_rollup_and_social_stores(spark, scale_roots):
     store_social_dashboard(spark, scale_roots[ODD], social)
     keys = [r.client_key for r in spark.read.parquet(os.path.join(social, "month_manifest")).collect()]
     assert keys and all(k.endswith("__meta") for k in keys)
+
+
+def test_recommendations_of_a_large_client_fill_several_documents(spark, scale_roots, monkeypatch):
+    monkeypatch.setattr(stores, "DOCUMENT_ITEMS", 5, raising=False)
+    store = tempfile.mkdtemp(prefix="store-")
+    summary = {r["client_id"]: r for r in store_weekly_recommendations(spark, scale_roots[ODD], store).collect()}
+    docs = spark.read.json(os.path.join(store, "weekly_recommendations")).collect()
+    kinds = [k for k in ("opportunities", "negatives", "bid_changes", "structure", "competitors") if k in docs[0]]
+    most = max(r[k] for r in summary.values() for k in kinds)
+    assert most > 20 and max(len(d[k] or []) for d in docs for k in kinds) < most
+    assert sum(d["summary"] is not None for d in docs) == len(summary)
+    for client, row in summary.items():
+        for kind in kinds:
+            assert sum(len(d[kind] or []) for d in docs if str(d["client_id"]) == client) == row[kind]
