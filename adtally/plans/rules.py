@@ -18,6 +18,7 @@ from adtally.functions.exprs import lower_trim, ratio, round_half_up
 from adtally.functions.joins import small_side
 from adtally.operators.attribution import attribute_clicks_by_month
 from adtally.sources.ingest import campaign_device_records, keyword_daily_micros
+from adtally.sources.settings import normalize_creatives
 from adtally.sources.tables import Tables
 
 # Default thresholds of the bid rules; a per-client settings row overrides any of them.
@@ -275,33 +276,65 @@ def reallocate_budget(window: DataFrame, budgets: DataFrame, as_of: str, **setti
 
 # Pause rule settings (clicks and spend over the look-back window).
 PAUSE_DEFAULTS = {"lookback_days": 30, "zero_conv_min_clicks": 50, "cpa_min_clicks": 20, "cpa_multiplier": 3.0,
-                  "low_quality": 3, "ad_group_min_spend": 200.0}
+                  "low_quality": 3, "ad_group_min_spend": 200.0, "ctr_min_impressions": 1000, "ctr_share": 0.5}
+# Days over which the click-through rates of ads are compared.
+AD_CTR_DAYS = 14
+
+
+def ad_window(creatives: DataFrame, as_of: str, days: int, ctr_days: int = AD_CTR_DAYS) -> DataFrame:
+    """Delivery of each ad over ``[as_of - days, as_of)`` with its latest status and strength.
+
+    ``ctr``, ``ctr_impressions`` and ``group_ctr``, the rate of all ads of the ad group, cover the last ``ctr_days``."""
+    rows = creatives.where((F.col("date") >= _day(as_of, max(days, ctr_days))) & (F.col("date") < _day(as_of)))
+    total = lambda c, n: F.sum(F.when(F.col("date") >= _day(as_of, n), F.col(c)).otherwise(0))
+    ads = rows.groupBy("client_id", "campaign_id", "ad_group_id", "ad_id").agg(
+        F.max_by(F.struct("status", "ad_strength"), "date").alias("_now"),
+        *[total(c, days).alias(c) for c in ("clicks", "cost", "conversions")],
+        total("clicks", ctr_days).alias("_ctr_clicks"), total("impressions", ctr_days).alias("ctr_impressions"))
+    group = Window.partitionBy("client_id", "campaign_id", "ad_group_id")
+    return ads.select(
+        "client_id", "campaign_id", "ad_group_id", "ad_id", "_now.*", "clicks", "cost", "conversions", "ctr_impressions",
+        ratio("_ctr_clicks", "ctr_impressions").alias("ctr"),
+        ratio(F.sum("_ctr_clicks").over(group), F.sum("ctr_impressions").over(group)).alias("group_ctr"))
 
 
 def pause_candidates(window: DataFrame, bids: DataFrame, targets: DataFrame, criteria: DataFrame,
-                     **settings) -> DataFrame:
-    """Keywords and ad groups to pause, each with its first reason.
+                     ads: DataFrame | None = None, **settings) -> DataFrame:
+    """Keywords, ad groups and, given the :func:`ad_window` rows, ads to pause, each with its first reason.
 
     Keywords (live criteria with delivery in the window): no conversions on at least
     ``zero_conv_min_clicks`` clicks; CPA above ``cpa_multiplier`` x the client's CPA on at
     least ``cpa_min_clicks`` clicks; quality score of ``low_quality`` or less (a score of
     0 is unscored) with CPA above the client's target. Ad groups: no enabled keyword
     left once the flagged keywords are paused; or spend above ``ad_group_min_spend``
-    with no conversions.
+    with no conversions. Enabled ads: as keywords, with a strength of POOR as low quality.
+
+    Last, on all levels: more than ``ctr_min_impressions`` impressions with a click-through rate below
+    ``ctr_share`` x that of the client's keywords, or for an ad that of its ad group.
     """
     s = {**PAUSE_DEFAULTS, **settings}
     per_client = window.groupBy("client_id").agg(
-        ratio(F.sum("cost"), F.sum("conversions")).alias("account_cpa"))
-    kw = (window.join(bids, KEY5, "inner").join(small_side(per_client, "pause_client_cpa"), "client_id", "left")
-          .join(small_side(targets.select("client_id", "target_cpa"), "pause_targets"), "client_id", "left"))
+        ratio(F.sum("cost"), F.sum("conversions")).alias("account_cpa"),
+        ratio(F.sum("clicks"), F.sum("impressions")).alias("account_ctr"))
+    accounts = small_side(per_client, "pause_client_rates")
+    goals = small_side(targets.select("client_id", "target_cpa"), "pause_targets")
+    kw = window.join(bids, KEY5, "inner").join(accounts, "client_id", "left").join(goals, "client_id", "left")
     cpa = ratio("cost", "conversions")
     qs = F.when(F.col("quality_score") > 0, F.col("quality_score"))
-    reason = (F.when((F.col("clicks") >= s["zero_conv_min_clicks"]) & (F.col("conversions") == 0),
-                     "clicks_without_conversion")
-              .when((F.col("clicks") >= s["cpa_min_clicks"]) & (cpa > s["cpa_multiplier"] * F.col("account_cpa")),
-                    "cost_far_above_account")
-              .when((qs <= s["low_quality"]) & (cpa > F.col("target_cpa")), "poor_quality_over_target"))
-    keywords = (kw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+    def seldom_clicked(ctr: Column, impressions: str, usual: str) -> Column:
+        return (F.col(impressions) > s["ctr_min_impressions"]) & (ctr < s["ctr_share"] * F.col(usual))
+
+    def reason(poor: Column, seldom: Column) -> Column:
+        return (F.when((F.col("clicks") >= s["zero_conv_min_clicks"]) & (F.col("conversions") == 0),
+                       "clicks_without_conversion")
+                .when((F.col("clicks") >= s["cpa_min_clicks"]) & (cpa > s["cpa_multiplier"] * F.col("account_cpa")),
+                      "cost_far_above_account")
+                .when(poor & (cpa > F.col("target_cpa")), "poor_quality_over_target")
+                .when(seldom, "seldom_clicked"))
+
+    low_ctr = seldom_clicked(ratio("clicks", "impressions"), "impressions", "account_ctr")
+    keywords = (kw.withColumn("reason", reason(qs <= s["low_quality"], low_ctr)).where(F.col("reason").isNotNull())
                 .select("client_id", F.lit("keyword").alias("level"), "campaign_id", "ad_group_id",
                         "resource_name", "keyword", "match_type", "clicks", "cost", "conversions",
                         round_half_up(cpa, 2).alias("cpa"), "quality_score", "reason"))
@@ -313,18 +346,30 @@ def pause_candidates(window: DataFrame, bids: DataFrame, targets: DataFrame, cri
                  .groupBy("client_id", "campaign_id", "ad_group_id")
                  .agg(F.count_if(F.col("_on") & F.col("_flagged").isNull()).alias("_left")))
     spend = window.groupBy("client_id", "campaign_id", "ad_group_id").agg(
-        F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))
-    groups = remaining.join(spend, ["client_id", "campaign_id", "ad_group_id"], "full")
+        F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"), F.sum("cost").alias("cost"),
+        F.sum("conversions").alias("conversions"))
+    groups = (remaining.join(spend, ["client_id", "campaign_id", "ad_group_id"], "full")
+              .join(accounts, "client_id", "left"))
     g_reason = (F.when(F.col("_left") == 0, "all_keywords_paused")
                 .when((F.col("cost") > s["ad_group_min_spend"]) & (F.col("conversions") == 0),
-                      "spend_without_conversion"))
+                      "spend_without_conversion")
+                .when(low_ctr, "seldom_clicked"))
     ad_groups = (groups.withColumn("reason", g_reason).where(F.col("reason").isNotNull())
                  .select("client_id", F.lit("ad_group").alias("level"), "campaign_id", "ad_group_id",
                          F.lit(None).cast("string").alias("resource_name"), F.lit(None).cast("string").alias("keyword"),
                          F.lit(None).cast("string").alias("match_type"), "clicks", "cost", "conversions",
                          round_half_up(ratio("cost", "conversions"), 2).alias("cpa"),
                          F.lit(None).cast("int").alias("quality_score"), "reason"))
-    return keywords.unionByName(ad_groups)
+    found = keywords.unionByName(ad_groups).withColumn("ad_id", F.lit(None).cast("string"))
+    if ads is None:
+        return found
+    live = (ads.where(F.col("status") == "ENABLED").join(accounts, "client_id", "left")
+            .join(goals, "client_id", "left"))
+    why = reason(F.col("ad_strength") == "POOR", seldom_clicked(F.col("ctr"), "ctr_impressions", "group_ctr"))
+    return found.unionByName(
+        live.withColumn("reason", why).where(F.col("reason").isNotNull())
+        .select("client_id", F.lit("ad").alias("level"), "campaign_id", "ad_group_id", "ad_id", "clicks", "cost",
+                "conversions", round_half_up(cpa, 2).alias("cpa"), "reason"), allowMissingColumns=True)
 
 
 # Gate settings: the largest bid change one action may make, actions per client and
@@ -343,7 +388,7 @@ def planned_actions(bid_moves: DataFrame, pauses: DataFrame, budget_moves: DataF
         "change_pct", F.col("rule").alias("reason"))
     stops = pauses.select(
         "client_id", F.col("level").alias("entity_type"),
-        F.coalesce("resource_name", F.concat_ws(":", "campaign_id", "ad_group_id")).alias("entity_id"),
+        F.coalesce("resource_name", F.concat_ws(":", "campaign_id", "ad_group_id", "ad_id")).alias("entity_id"),
         "campaign_id", F.lit("pause").alias("action"), F.lit(None).cast("double").alias("change_pct"), "reason")
     out = bids.unionByName(stops)
     if budget_moves is not None:
@@ -505,4 +550,5 @@ def pause_candidates_job(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     records = campaign_device_records(t.campaign_report, t.account_registry)
     window = keyword_window(kd, as_of, int(PAUSE_DEFAULTS["lookback_days"]))
     return pause_candidates(window, live_bids(t.keyword_criteria, with_bid=False).drop("bid_micros"),
-                            client_targets(kd, records, as_of), t.keyword_criteria)
+                            client_targets(kd, records, as_of), t.keyword_criteria,
+                            ad_window(normalize_creatives(t.ad_report), as_of, int(PAUSE_DEFAULTS["lookback_days"])))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.plans.audiences import audience_targeting
 from adtally.plans.rules import (
+    ad_window,
     gate_actions,
     pause_candidates,
     reallocate_budget,
@@ -138,6 +139,37 @@ def test_pause_candidates_keywords_and_ad_groups(spark):
     }
 
 
+def test_pause_candidates_seldom_clicked_on_all_levels_and_ads(spark):
+    # clicks, impressions, cost, conversions; the client's click-through rate is 660 / 14,000 = 4.7 %
+    kinds = {"good": ("ag1", 600, 8000, 600.0, 60.0), "dull": ("ag1", 40, 3000, 40.0, 4.0),
+             "rare": ("ag2", 20, 3000, 20.0, 2.0)}
+    window = spark.createDataFrame([("c1", "cmp", v[0], k, "EXACT", *v[1:]) for k, v in kinds.items()],
+                                   KEY + ", clicks bigint, impressions bigint, cost double, conversions double")
+    bids = spark.createDataFrame([("c1", "cmp", v[0], k, "EXACT", k, 8) for k, v in kinds.items() if k != "rare"],
+                                 KEY + ", resource_name string, quality_score int")
+    criteria = spark.createDataFrame(
+        [(k, "c1", "cmp", v[0], False, "ENABLED") for k, v in kinds.items()],
+        "resource_name string, client_id string, campaign_id string, ad_group_id string, negative boolean, status string")
+    targets = spark.createDataFrame([("c1", 20.0)], "client_id string, target_cpa double")
+    day = dt.date(2026, 3, 25)
+    ads = {"fine": ("ENABLED", "GOOD", 5000, 500, 500.0, 50.0), "free": ("ENABLED", "GOOD", 900, 60, 60.0, 0.0),
+           "dear": ("ENABLED", "GOOD", 900, 60, 600.0, 1.0), "poor": ("ENABLED", "POOR", 900, 60, 100.0, 4.0),
+           "dull": ("ENABLED", "GOOD", 2000, 40, 40.0, 4.0), "off": ("PAUSED", "POOR", 2000, 60, 60.0, 0.0)}
+    creatives = spark.createDataFrame(
+        [("c1", day, "cmp", "ag1", k, *v) for k, v in ads.items()],
+        "client_id string, date date, campaign_id string, ad_group_id string, ad_id string, status string, "
+        "ad_strength string, impressions bigint, clicks bigint, cost double, conversions double")
+    rows = pause_candidates(window, bids, targets, criteria, ad_window(creatives, "2026-04-01", 30)).collect()
+    assert {(r["level"], r["keyword"] or r["ad_id"] or r["ad_group_id"]): r["reason"] for r in rows} == {
+        ("keyword", "dull"): "seldom_clicked",
+        ("ad_group", "ag2"): "seldom_clicked",
+        ("ad", "free"): "clicks_without_conversion",
+        ("ad", "dear"): "cost_far_above_account",
+        ("ad", "poor"): "poor_quality_over_target",
+        ("ad", "dull"): "seldom_clicked",
+    }
+
+
 def _gate_brute(plan, log, at, limit=100, cap=0.30):
     """The gating rules in plain Python."""
     at_ts = dt.datetime.fromisoformat(at)
