@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 from adtally.llm.common import small_batches, table
 
 TOKEN = re.compile(r"\w+")
-# Edits allowed, as a share of an item's words, and the fewest words an item must have to be told from a phrase.
+# Thai to Lao, Burmese, Khmer, kana and Chinese characters: written without blanks, each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+# Edits allowed, as a share of an item's words, and the fewest words an item must have for that; shorter ones
+# are only found word for word.
 EDITS = 0.2
 LEAST_WORDS = 8
 # Triples that more items hold are left out where the item's other triples suffice to find it.
@@ -37,7 +41,7 @@ LEAKS = "doc_id long, item_id long, first_word long, item_words long, edits long
 
 
 def words_of(text: str | None) -> list[str]:
-    return TOKEN.findall((text or "").lower())
+    return TOKEN.findall(UNSPACED.sub(r" \g<0> ", (text or "").lower()))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -80,20 +84,22 @@ class Benchmark:
         ids: dict[bytes, list[int]] = defaultdict(list)
         for item_id, text in items:
             numbered = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            if len(numbered) >= LEAST_WORDS:
+            if numbered:
                 ids[np.array(numbered, np.int64).tobytes()].append(item_id)
         self.items, self.ids = [np.frombuffer(i, np.int64) for i in ids], list(ids.values())
         sizes = np.array([len(i) for i in self.items], np.int64)
-        self.allowed = (EDITS * sizes).astype(np.int64)
+        self.allowed = np.where(sizes < LEAST_WORDS, 0, EDITS * sizes).astype(np.int64)
+        # Items without a triple, by their words.
+        self.tiny = {tuple(item.tolist()): i for i, item in enumerate(self.items) if len(item) < 3}
         # Triples that a stretch near the item shares with it at least, and how far apart the first and last can be.
         self.shared = sizes - 2 - 3 * self.allowed
         self.apart = sizes + self.allowed - 3
-        triples = [_triples(i) for i in self.items]
+        triples = [_triples(i) if len(i) > 2 else np.zeros(0, np.uint64) for i in self.items]
         held, n_items = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, triples)]), return_counts=True)
         for i, mine in enumerate(triples):
             frequency = n_items[np.searchsorted(held, mine)]
             order = np.argsort(-frequency, kind="stable")
-            left_out = min(int((frequency > COMMON).sum()), int(self.shared[i]) - 1)
+            left_out = max(0, min(int((frequency > COMMON).sum()), int(self.shared[i]) - 1))
             self.shared[i] -= left_out
             triples[i] = np.unique(mine[order[left_out:]])
         keys = np.concatenate([np.zeros(0, np.uint64), *triples])
@@ -116,6 +122,21 @@ class Benchmark:
         near = (item[last] == item[start]) & (place[last] - place[start] <= self.apart[item[start]])
         return zip(item[start[near]].tolist(), place[start[near]].tolist(), place[last[near]].tolist())
 
+    def _tiny_stretches(self, words: np.ndarray, firsts: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """Where each document first holds an item of one or two words, by document and item."""
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        if not self.tiny:
+            return found
+        begins = np.zeros(len(self.numbers) + 1, bool)
+        begins[[item[0] for item in self.tiny]] = True
+        at = np.flatnonzero(begins[words])
+        for place, doc in zip(at.tolist(), (np.searchsorted(firsts, at, "right") - 1).tolist()):
+            one, two = int(words[place]), int(words[place + 1])
+            for item in ((one,), (one, two)):
+                if item in self.tiny:
+                    found.setdefault((doc, self.tiny[item]), (place, place))
+        return found
+
     def leaks(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
         """Document index, item, first word, item words and edits, once per document and item."""
         if not docs or not self.items:
@@ -124,17 +145,18 @@ class Benchmark:
         words = np.concatenate([part for d in docs for part in (d, np.zeros(2, np.int64))])
         sizes = np.array([len(d) for d in docs])
         firsts = np.cumsum(sizes + 2) - sizes - 2
+        stretches = self._tiny_stretches(words, firsts)
         at = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
         triples = _triples(words)[at]
-        listed = np.minimum(np.searchsorted(self.keys, triples), len(self.keys) - 1)
-        known = self.keys[listed] == triples
+        listed = np.searchsorted(self.keys, triples)
+        known = np.append(self.keys, np.uint64(0))[listed] == triples
+        known &= listed < len(self.keys)
         at, listed = at[known], listed[known]
         doc = np.searchsorted(firsts, at, "right") - 1
-        gap = int(self.apart.max()) + 1
+        gap = max(0, int(self.apart.max())) + 1
         # Whole documents are taken together until they make enough pairs.
         pairs = np.concatenate([[0], np.cumsum(self.n_holders[listed])])
         part = pairs[np.searchsorted(doc, doc)] // PAIRS
-        stretches: dict[tuple[int, int], tuple[int, int]] = {}
         for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
             for item, lo, hi in self._near(at[some] + doc[some] * gap, listed[some]):
                 d = int(np.searchsorted(firsts + np.arange(len(docs)) * gap, lo, "right")) - 1
@@ -156,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
     A document holds an item if some stretch of it is within ``EDITS`` times the item's words in edit
     distance; case and punctuation don't count. Returns ``doc_id``, ``item_id``, ``first_word`` (where the
     nearest stretch starts, counted from 0), ``item_words`` and ``edits``. Null and empty texts hold nothing; items of
-    fewer than ``LEAST_WORDS`` words are not searched for. Repeated items count once, under each of their ids.
+    fewer than ``LEAST_WORDS`` words must occur word for word. Repeated items count once, under each of their ids.
     """
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(chars / block_chars) or 1

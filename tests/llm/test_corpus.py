@@ -95,6 +95,16 @@ def test_leaks_are_found_at_any_offset_and_length_up_to_the_limit(monkeypatch):
     assert leaks_of(items, docs) == found
 
 
+def test_short_items_and_scripts_without_blanks():
+    items = [prose(n) for n in (1, 2, 3, 7)]
+    docs = [["before"] + item + ["after"] for item in items] + [items[3][:3] + ["x"] + items[3][4:], items[1][:1], []]
+    assert leaks_of(items, docs) == {(i, i, 0) for i in range(4)}
+    assert leaks_of(items[:1], docs) == {(0, 0, 0)}
+    chinese = "今天天气很好我们一起去公园散步然后回家吃饭"
+    words = decontaminate.words_of("Say: " + chinese.replace("公园", "学校") + "。")
+    assert leaks_of([decontaminate.words_of(chinese)], [words]) == {(0, 0, 2)}
+
+
 def test_leaks_are_found_with_all_edits_in_one_half():
     items = [prose(59) for _ in range(40)]
     docs = [prose(30) + edited(item[:29], 11) + item[29:] + prose(30) for item in items]
