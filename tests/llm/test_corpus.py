@@ -55,6 +55,13 @@ def test_similar_documents_match_brute_force(spark):
         assert got == {d: (len(s), parent[d]) for d, s in sets.items()}
 
 
+def test_unrelated_documents_hardly_meet_at_the_limit_of_the_mix():
+    numbers = np.random.default_rng(4)
+    found = [set(similar_docs.signatures(np.unique(numbers.integers(0, 2**64, n, np.uint64)), corpus_pipeline.COPY_PERCENT).tolist())
+             for n in range(200, 2000, 9)]
+    assert sum(bool(a & b) for i, a in enumerate(found) for b in found[:i]) < len(found) / 10
+
+
 def test_the_mix_drops_copies_with_a_fifth_appended(spark):
     base = [f"w{i}" for i in range(1000)]
     grown = lambda n: " ".join(base + [f"x{n}-{i}" for i in range(n)])
