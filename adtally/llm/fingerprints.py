@@ -23,8 +23,8 @@ from adtally.llm.common import small_batches
 
 # Phrases of this level are about 20 bytes long.
 LEVEL = 3
-# A sketch keeps the smallest name in each of so many equal parts of the hash space, 16 bits of it.
-BINS = 128
+# A sketch keeps the smallest name in each of so many equal parts of the hash space, as a tag from 1 to TAGS.
+BINS, TAGS = 128, 255
 # Texts are parsed together up to this many bytes; a longer one is parsed alone.
 PARSED_BYTES = 1 << 20
 NONE = np.uint64(2**64 - 1)
@@ -116,14 +116,14 @@ def _parsed(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             values = _mixed(names)
             text = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(names)))
             np.minimum.at(smallest, text * BINS + (values >> np.uint64(57)).astype(np.int64), values)
-    tags = np.where(smallest == NONE, 0, smallest % np.uint64(65535) + np.uint64(1)).astype("<u2")
+    tags = np.where(smallest == NONE, 0, smallest % np.uint64(TAGS) + np.uint64(1)).astype(np.uint8)
     return names, tags.reshape(-1, BINS)
 
 
 def fingerprints(texts: list[str]) -> list[str]:
     """A fingerprint of each text: 16 hexadecimal digits for the whole text, then its sketch in base 64."""
     data = [t.encode() for t in texts]
-    names, tags = np.zeros(len(data), np.uint64), np.zeros((len(data), BINS), "<u2")
+    names, tags = np.zeros(len(data), np.uint64), np.zeros((len(data), BINS), np.uint8)
     group, size = [], 0
     for i, text in enumerate([*data, None]):
         if group and (text is None or size + len(text) > PARSED_BYTES):
@@ -139,8 +139,10 @@ def likeness(one: str, other: str) -> float:
     """Estimated share of phrases that two fingerprints have in common, from 0 to 1; 1 if they are equal."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(base64.b64decode(f[16:]), "<u2") for f in (one, other))
-    same, any_ = int(((a == b) & (a > 0)).sum()), int(((a > 0) | (b > 0)).sum())
+    a, b = (np.frombuffer(base64.b64decode(f[16:]), np.uint8) for f in (one, other))
+    equal, both, any_ = (int(np.count_nonzero(x)) for x in ((a == b) & (a > 0), (a > 0) & (b > 0), a | b))
+    # Of the different names in bins that both have, one in TAGS gets the same tag.
+    same = max(0.0, (TAGS * equal - both) / (TAGS - 1))
     return 2 * same / (any_ + same)
 
 
