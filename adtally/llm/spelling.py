@@ -56,7 +56,7 @@ def occurring_words(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each node of the trie on a word's way from half its length on: depth, node and next letter."""
+    """A row for each node of the trie on a word's way from half its length on: depth, node and the next two letters."""
     letters = np.random.default_rng(3).integers(1, 2**63, 256).astype(np.uint64)
     for batch in small_batches(batches, 5000):
         texts = batch.column("text").to_pylist()
@@ -80,8 +80,8 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch.column("text").take(pa.array(text)), batch.column("n").take(pa.array(text)), pa.array(turned),
              pa.array(depth, pa.int32()), pa.array((node ^ turned.astype(np.uint64) << np.uint64(63)).view(np.int64)),
-             pa.array(codes[at].astype(np.int32))],
-            names=["text", "n", "turned", "depth", "node", "letter"])
+             pa.array(codes[at].astype(np.int32)), pa.array(np.append(codes[1:], 0)[at].astype(np.int32))],
+            names=["text", "n", "turned", "depth", "node", "letter", "after"])
 
 
 def _rest(text: str | Column, start: Column, length: Column) -> Column:
@@ -89,6 +89,11 @@ def _rest(text: str | Column, start: Column, length: Column) -> Column:
     return F.substr(F.concat(text, F.lit(END)), start + 1, length)
 
 
+def _bit(letter: Column) -> Column:
+    """One of 64 bits for each letter; those of a-z differ."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(letter, F.lit(64)))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``other`` and ``other_n`` for all words of ``words`` (``word``, ``n``; no word twice) that differ by one
     inserted, deleted or replaced code point. Both words of a pair get a row."""
@@ -97,27 +102,36 @@ def near_words(words: DataFrame) -> DataFrame:
     node = Window.partitionBy("node")
     way = Window.partitionBy("text", "turned").orderBy("depth")
     # Only where words part is there anything to decide; the letters between such nodes form one edge.
-    forks = (both.mapInArrow(_prefixes, "text string, n long, turned boolean, depth int, node long, letter int")
+    rows = "text string, n long, turned boolean, depth int, node long, letter int, after int"
+    forks = (both.mapInArrow(_prefixes, rows)
              .withColumn("_low", F.min("letter").over(node)).withColumn("_high", F.max("letter").over(node))
              .where("_low != _high").drop("_low", "_high"))
     places = staged(forks.withColumn("child", F.lead("node").over(way)).withColumn("_next", F.lead("depth").over(way)), "forks")
     ended = F.col("child").isNull()
-    edges = staged(places.groupBy("node", "letter").agg(F.first(F.struct(
+    edges = places.groupBy("node", "letter").agg(F.first(F.struct(
         _rest("text", F.col("depth"), F.coalesce("_next", F.char_length("text") + 1) - F.col("depth")).alias("label"), "child",
         F.when(ended, F.col("text")).alias("other"), F.when(ended, F.col("n")).alias("other_n"))).alias("_edge"))
-        .select("node", F.col("letter").alias("first"), "_edge.*"), "edges")
-
+    # Which letters can follow an edge, and which its first letter: most states end there, before they are written.
     label, depth = F.char_length("label"), F.col("depth")
+    follow = places.groupBy(F.col("node").alias("child")).agg(F.bit_or(_bit(F.col("letter"))).alias("follow"))
+    second = F.when(label > 1, _bit(F.ascii(F.substr("label", F.lit(2), F.lit(1))))).otherwise(F.col("follow"))
+    edges = staged(edges.select("node", F.col("letter").alias("first"), "_edge.*").join(follow, "child", "left")
+                   .withColumn("second", second), "edges")
+
     same = lambda start, skipped: _rest("text", start, label - skipped) == F.substr("label", F.lit(skipped + 1), label)
+    goes_on = lambda letter, letters: _bit(letter).bitwiseAND(F.col(letters)) != 0
+    at = F.ascii(_rest("text", F.col("position"), F.lit(1)))
+    alive = F.col("child").isNull() | goes_on(at, "follow")
+    state = ["text", "n", "turned", "depth", "child", "other", "other_n", "longer", "position"]
     # An inserted letter of the other word, or a replaced one; each pair is found from its shorter or smaller word.
-    inserted = F.when(same(depth, 1), F.struct(F.lit(True).alias("longer"), (depth + label - 1).alias("position")))
-    replaced = F.when((F.col("letter") != ord(END)) & (F.col("letter") < F.col("first")) & same(depth + 1, 1),
-                      F.struct(F.lit(False).alias("longer"), (depth + label).alias("position")))
+    smaller = (F.col("letter") != ord(END)) & (F.col("letter") < F.col("first")) & goes_on(F.col("after"), "second")
+    inserted = F.when(goes_on(F.col("letter"), "second") & same(depth, 1),
+                      F.struct(F.lit(True).alias("longer"), (depth + label - 1).alias("position")))
+    replaced = F.when(smaller & same(depth + 1, 1), F.struct(F.lit(False).alias("longer"), (depth + label).alias("position")))
     states = (places.drop("child", "_next").join(edges.where(F.col("first") != ord(END)), "node")
-              .where(F.col("letter") != F.col("first"))
-              .select("text", "n", "turned", "depth", "child", "other", "other_n",
-                      F.explode(F.array_compact(F.array(inserted, replaced))).alias("_edit"))
-              .select("text", "n", "turned", "depth", "child", "other", "other_n", "_edit.*"))
+              .where((F.col("letter") != F.col("first")) & (goes_on(F.col("letter"), "second") | smaller))
+              .withColumn("_edit", F.explode(F.array_compact(F.array(inserted, replaced))))
+              .select("*", "_edit.*").where(alive).select(state))
     found = None
     while True:
         states = staged(states, "states")
@@ -126,11 +140,9 @@ def near_words(words: DataFrame) -> DataFrame:
         states = states.where("child is not null")
         if states.isEmpty():
             break
-        position = F.col("position")
-        states = (states.drop("other", "other_n").withColumnRenamed("child", "node")
-                  .withColumn("first", F.ascii(_rest("text", position, F.lit(1)))).join(edges, ["node", "first"])
-                  .where(same(position, 0))
-                  .select("text", "n", "turned", "depth", "child", "other", "other_n", "longer", (position + label).alias("position")))
+        states = (states.drop("other", "other_n").withColumnRenamed("child", "node").withColumn("first", at)
+                  .join(edges, ["node", "first"]).where(same(F.col("position"), 0))
+                  .withColumn("position", F.col("position") + label).where(alive).select(state))
     # Equal hashes of two nodes must not make a pair.
     joined = F.concat(F.left("text", depth), F.substr("other", depth + 1, F.lit(1)),
                       F.substr("text", depth + F.when(F.col("longer"), 1).otherwise(2), F.char_length("text")))
