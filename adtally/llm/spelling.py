@@ -106,17 +106,18 @@ def near_words(words: DataFrame) -> DataFrame:
     forks = (both.mapInArrow(_prefixes, rows)
              .withColumn("_low", F.min("letter").over(node)).withColumn("_high", F.max("letter").over(node))
              .where("_low != _high").drop("_low", "_high"))
-    places = staged(forks.withColumn("child", F.lead("node").over(way)).withColumn("_next", F.lead("depth").over(way)), "forks")
+    places = staged(forks.select("*", *[F.lead(c).over(way).alias(new) for c, new in (
+        ("node", "child"), ("depth", "_next"), ("letter", "_letter"))]), "forks")
+    label, depth = F.char_length("label"), F.col("depth")
     ended = F.col("child").isNull()
-    edges = places.groupBy("node", "letter").agg(F.first(F.struct(
-        _rest("text", F.col("depth"), F.coalesce("_next", F.char_length("text") + 1) - F.col("depth")).alias("label"), "child",
-        F.when(ended, F.col("text")).alias("other"), F.when(ended, F.col("n")).alias("other_n"))).alias("_edge"))
     # Which letters can follow an edge, and which its first letter: most states end there, before they are written.
-    label, depth = F.char_length("label"), F.col("depth")
-    follow = places.groupBy(F.col("node").alias("child")).agg(F.bit_or(_bit(F.col("letter"))).alias("follow"))
     second = F.when(label > 1, _bit(F.ascii(F.substr("label", F.lit(2), F.lit(1))))).otherwise(F.col("follow"))
-    edges = staged(edges.select("node", F.col("letter").alias("first"), "_edge.*").join(follow, "child", "left")
-                   .withColumn("second", second), "edges")
+    edges = staged(places.select(
+        "node", F.col("letter").alias("first"), "child", "_letter",
+        _rest("text", depth, F.coalesce("_next", F.char_length("text") + 1) - depth).alias("label"),
+        F.when(ended, F.col("text")).alias("other"), F.when(ended, F.col("n")).alias("other_n"))
+        .groupBy("node", "first", "child", "label", "other", "other_n").agg(F.bit_or(_bit(F.col("_letter"))).alias("follow"))
+        .withColumn("second", second), "edges")
 
     same = lambda start, skipped: _rest("text", start, label - skipped) == F.substr("label", F.lit(skipped + 1), label)
     goes_on = lambda letter, letters: _bit(letter).bitwiseAND(F.col(letters)) != 0
@@ -128,7 +129,7 @@ def near_words(words: DataFrame) -> DataFrame:
     inserted = F.when(goes_on(F.col("letter"), "second") & same(depth, 1),
                       F.struct(F.lit(True).alias("longer"), (depth + label - 1).alias("position")))
     replaced = F.when(smaller & same(depth + 1, 1), F.struct(F.lit(False).alias("longer"), (depth + label).alias("position")))
-    states = (places.drop("child", "_next").join(edges.where(F.col("first") != ord(END)), "node")
+    states = (places.drop("child", "_next", "_letter").join(edges.where(F.col("first") != ord(END)), "node")
               .where((F.col("letter") != F.col("first")) & (goes_on(F.col("letter"), "second") | smaller))
               .withColumn("_edit", F.explode(F.array_compact(F.array(inserted, replaced))))
               .select("*", "_edit.*").where(alive).select(state))
