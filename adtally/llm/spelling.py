@@ -110,6 +110,7 @@ def near_words(words: DataFrame) -> DataFrame:
         ("node", "child"), ("depth", "_next"), ("letter", "_letter"))]), "forks")
     label, depth = F.char_length("label"), F.col("depth")
     ended = F.col("child").isNull()
+    # A node has at most one edge for each letter, so edges spread evenly and need not be sorted to be joined.
     # Which letters can follow an edge, and which its first letter: most states end there, before they are written.
     second = F.when(label > 1, _bit(F.ascii(F.substr("label", F.lit(2), F.lit(1))))).otherwise(F.col("follow"))
     edges = staged(places.select(
@@ -117,7 +118,7 @@ def near_words(words: DataFrame) -> DataFrame:
         _rest("text", depth, F.coalesce("_next", F.char_length("text") + 1) - depth).alias("label"),
         F.when(ended, F.col("text")).alias("other"), F.when(ended, F.col("n")).alias("other_n"))
         .groupBy("node", "first", "child", "label", "other", "other_n").agg(F.bit_or(_bit(F.col("_letter"))).alias("follow"))
-        .withColumn("second", second), "edges")
+        .withColumn("second", second), "edges").hint("shuffle_hash")
 
     same = lambda start, skipped: _rest("text", start, label - skipped) == F.substr("label", F.lit(skipped + 1), label)
     goes_on = lambda letter, letters: _bit(letter).bitwiseAND(F.col(letters)) != 0
