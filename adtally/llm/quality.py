@@ -119,7 +119,8 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 
     Returns ``doc_id``, ``STATISTICS``, ``base_failed`` (fewer than 50 words, or more than half of them in
     repeated three-word windows) and ``kept``. A null or empty text fails. Null languages and sources are
-    groups like any other. When fewer than ``LEAST_DOCUMENTS`` remain to compare with, only the limits count.
+    groups like any other. Documents of languages and sources with fewer than ``LEAST_DOCUMENTS`` are compared with
+    all documents. When there are fewer than that in all, only the limits count.
     """
     told = staged(docs.select("doc_id", "lang", "source", *text_statistics(F.col("text")))
                   .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))),
@@ -133,6 +134,8 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         (F.col("n_repeat_words") / words).alias("repeats"))
     vectors = staged(vectors, "vectors")
     passed = vectors.where("not base_failed")
+    if not passed.where("kind = 'all'").isEmpty():
+        passed = passed.where("kind != 'all'").unionByName(passed.withColumn("kind", F.lit("all")))
     # The first core lies around the medians, each statistic by its own spread.
     medians = staged(passed.groupBy("kind").agg(*[F.percentile_approx(n, 0.5).alias(f"_{n}") for n in FEATURES]), "medians")
     spread = reduce(lambda a, b: a + b, [F.pow((F.col(n) - F.col(f"_{n}")) / s, 2) for n, s in FEATURES.items()])
@@ -140,9 +143,10 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     for _ in range(STEPS):
         estimates = _estimates(core)
         core = _closest(_with_distance(passed, estimates))
-    measured = _with_distance(vectors, _estimates(core))
+    estimates = _estimates(core)
+    measured = _with_distance(vectors, estimates)
     # The core varies less than all ordinary documents; their median distance tells by how much.
-    scale = staged(measured.where("not base_failed").groupBy("kind").agg(
+    scale = staged(_with_distance(passed, estimates).groupBy("kind").agg(
         F.greatest(F.percentile_approx("distance", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale"),
         F.count("*").alias("_n")), "scales")
     far = F.coalesce((F.col("_n") >= LEAST_DOCUMENTS) & (F.col("distance") > cutoff * F.col("_scale")), F.lit(False))

@@ -246,3 +246,22 @@ def test_toxicity_does_not_depend_on_other_texts():
     assert together.max() > 0
     assert (toxicity.top_gains(texts[::-1], compressors)[::-1] == together).all()
     assert all((toxicity.top_gains([t], compressors)[0] == g).all() for t, g in zip(texts, together))
+
+
+def test_pipeline_stages_keep_one_row_a_document_and_ignore_short_items(spark, tmp_path):
+    texts = [" ".join(prose(80)) for _ in range(30)]
+    rows = [(i, t, "en", "s") for i, t in enumerate(texts)] * 2 + [(900, None, None, None), (901, "", "en", None)] * 2
+    docs = spark.createDataFrame(rows, DOCS).withColumn("copies", F.lit(7))
+    once = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in once.collect()) == [*range(30), 900, 901] and once.columns == docs.columns
+    items = [(1, texts[3][:3]), (2, texts[4].split()[0]), (3, " ".join(texts[5].split()[10:30]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_leaks(spark, once, str(tmp_path)).collect()} == {*range(30), 900, 901} - {5}
+
+
+def test_documents_of_small_groups_are_compared_with_all(spark):
+    rows = [(i, " ".join(prose(120)), "en", "s") for i in range(400)]
+    rows += [(1000 + i, " ".join(prose(120)), f"rare{i}", "t") for i in range(5)]
+    rows += [(2000 + i, " ".join(w + "#$%&|<>" * 3 for w in prose(120)), f"rare{i}", "t") for i in range(5)]
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(kept[1000 + i] and not kept[2000 + i] for i in range(5)) and sum(kept[i] for i in range(400)) > 380
