@@ -114,7 +114,8 @@ from adtally.stores import (
     weekly_recommendations_job,
 )
 from adtally.sources.sinks import spend_feed_export_job
-from adtally.plans.rules import pause_candidates_job, target_bid_rules_job
+from adtally.plans.history import gate_actions_job, rollback_candidates_job
+from adtally.plans.rules import pause_candidates_job, reallocate_budget_job, target_bid_rules_job
 from adtally.streaming.attribution import streaming_attribution_job
 from adtally.streaming.rollup import incremental_rollup_stream_job
 from adtally.plans.changes import (
@@ -213,6 +214,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "split_known_terms": split_known_terms_job,
     "spend_feed_export": spend_feed_export_job,
     "target_bid_rules": target_bid_rules_job,
+    "reallocate_budget": reallocate_budget_job,
+    "gate_actions": gate_actions_job,
+    "rollback_candidates": rollback_candidates_job,
     "pause_candidates": pause_candidates_job,
     "audience_targeting": audience_targeting_job,
     "attribution_maturity": attribution_maturity_job,

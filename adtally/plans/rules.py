@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from adtally.functions.exprs import lower_trim, ratio, round_half_up
 from adtally.functions.joins import small_side
 from adtally.operators.attribution import attribute_clicks_by_month
-from adtally.sources.ingest import campaign_device_records, keyword_daily_micros
-from adtally.sources.settings import normalize_creatives
+from adtally.sources.ingest import between_dates, campaign_daily_micros, campaign_device_records, keyword_daily_micros
+from adtally.sources.settings import campaign_budgets, client_goals, normalize_creatives
 from adtally.sources.tables import Tables
 
 # Default thresholds of the bid rules; a per-client settings row overrides any of them.
@@ -525,13 +525,17 @@ def rollback_candidates(log: DataFrame, campaign_daily: DataFrame, **settings) -
 AS_OF = "2026-04-01"
 
 
+def _last_days(campaign_report: DataFrame, as_of: str, days: int) -> DataFrame:
+    return between_dates(campaign_report, _day(as_of, days), _day(as_of, 1))
+
+
 def bid_rule_inputs(t: Tables, as_of: str = AS_OF, settings: DataFrame | None = None,
                     pairs: DataFrame | None = None):
     """Window delivery, attributed value, campaign shares, live bids and targets for the
     bid rules; ``pairs`` as in :func:`attributed_window`."""
     days = int(BID_RULE_DEFAULTS["lookback_days"])
     kd = keyword_daily_micros(t.keyword_report)
-    records = campaign_device_records(t.campaign_report, t.account_registry)
+    records = campaign_device_records(_last_days(t.campaign_report, as_of, 90), t.account_registry)
     window = keyword_window(kd, as_of, days)
     pairs = attributed_window(t.ad_clicks, t.loan_applications, as_of, 90, pairs)
     values = keyword_value_window(pairs, as_of, days)
@@ -541,14 +545,27 @@ def bid_rule_inputs(t: Tables, as_of: str = AS_OF, settings: DataFrame | None =
 
 
 def target_bid_rules_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    return target_bid_rules(*bid_rule_inputs(Tables(spark, root), as_of))
+    """Bid moves towards the targets that each client has set on the day; without one, towards its own average."""
+    t = Tables(spark, root)
+    return target_bid_rules(*bid_rule_inputs(t, as_of, client_goals(t.bidding_config, as_of)))
+
+
+def reallocate_budget_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Budget moves between campaigns, starting from the budgets set on the day."""
+    t, days = Tables(spark, root), int(BUDGET_DEFAULTS["lookback_days"])
+    shares = campaign_share_window(
+        campaign_device_records(_last_days(t.campaign_report, as_of, days), t.account_registry), as_of, days)
+    # A campaign's age needs its first day, so delivery is read from the start.
+    window = campaign_window(campaign_daily_micros(t.campaign_report, t.account_registry), shares, as_of, days)
+    return reallocate_budget(window, campaign_budgets(t.bidding_config, as_of), as_of)
 
 
 def pause_candidates_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, root)
     kd = keyword_daily_micros(t.keyword_report)
-    records = campaign_device_records(t.campaign_report, t.account_registry)
+    records = campaign_device_records(_last_days(t.campaign_report, as_of, 90), t.account_registry)
     window = keyword_window(kd, as_of, int(PAUSE_DEFAULTS["lookback_days"]))
     return pause_candidates(window, live_bids(t.keyword_criteria, with_bid=False).drop("bid_micros"),
-                            client_targets(kd, records, as_of), t.keyword_criteria,
+                            client_targets(kd, records, as_of, settings=client_goals(t.bidding_config, as_of)),
+                            t.keyword_criteria,
                             ad_window(normalize_creatives(t.ad_report), as_of, int(PAUSE_DEFAULTS["lookback_days"])))

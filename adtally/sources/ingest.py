@@ -68,6 +68,12 @@ def _valid_date(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def between_dates(campaign_report: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Records of ``[start, end]`` (dates). Valid dates are ISO text, so comparing text lets the scan skip other days."""
+    day = F.col("segments.date")
+    return campaign_report.where((day >= F.date_format(start, "yyyy-MM-dd")) & (day <= F.date_format(end, "yyyy-MM-dd")))
+
+
 def campaign_device_records(campaign_report: DataFrame, registry: DataFrame, shares: bool = True) -> DataFrame:
     """Campaign report records at device grain: latest delivery per record, mapped to a
     client, invalid dates rejected and zero-impression records dropped.

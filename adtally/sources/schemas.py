@@ -57,12 +57,15 @@ _DDL = {
         campaign_name STRING, campaign_status STRING, bidding_strategy STRING, target_cpa_micros BIGINT,
         max_conversions_cpa_micros BIGINT, target_roas DOUBLE, impression_share_micros BIGINT,
         daily_budget_micros BIGINT, ad_group_id STRING, ad_group_name STRING, ad_group_status STRING,
-        cpc_bid_micros BIGINT""",
+        cpc_bid_micros BIGINT, goal_cpa DOUBLE, goal_roas DOUBLE, goal_share DOUBLE""",
     "ad_report": """record_id BIGINT, client_id STRING, date DATE, breakdown STRING, campaign_id STRING,
         campaign_name STRING, impressions BIGINT, clicks BIGINT, cost_micros BIGINT, conversions DOUBLE,
         ad_group_id STRING, ad_group_name STRING, ad_id STRING, ad_type STRING, status STRING,
         ad_strength STRING, headlines ARRAY<STRING>, descriptions ARRAY<STRING>, final_urls ARRAY<STRING>,
         audience STRING, bid_modifier DOUBLE""",
+    "account_actions": """action_id BIGINT, client_id STRING, stage STRING, action STRING, entity_type STRING,
+        entity_id STRING, campaign_id STRING, logged_at TIMESTAMP, old_value DOUBLE, new_value DOUBLE,
+        change_pct DOUBLE, clicks BIGINT, conversions DOUBLE, ad_strength STRING, campaign_daily_spend DOUBLE""",
     "members": """member_id BIGINT, client_id STRING, status STRING, marketing_consent BOOLEAN, email STRING,
         phone STRING, first_name STRING, last_name STRING, postal_code STRING, products ARRAY<STRING>,
         total_deposits DOUBLE""",

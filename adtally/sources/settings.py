@@ -30,7 +30,32 @@ def normalize_bidding(config: DataFrame) -> DataFrame:
         F.coalesce(_money("target_cpa_micros"), _money("max_conversions_cpa_micros")).alias("target_cpa"),
         F.nullif(F.col("target_roas"), F.lit(0.0)).alias("target_roas"),
         _money("impression_share_micros").alias("target_impression_share"),
-        _money("cpc_bid_micros").alias("cpc_bid"), _money("daily_budget_micros").alias("daily_budget"))
+        _money("cpc_bid_micros").alias("cpc_bid"), _money("daily_budget_micros").alias("daily_budget"),
+        "goal_cpa", "goal_roas", "goal_share")
+
+
+def settings_in_force(config: DataFrame, as_of: str, keys: list[str], values: list[str], max_age: int = 7) -> DataFrame:
+    """``values`` of :func:`normalize_bidding` as they were set on the day ``as_of``, per ``keys``.
+
+    They come from the latest snapshot up to that day, at most ``max_age`` days old: what has no newer one is no
+    longer run. A value that the latest snapshot leaves unset is unset, whatever it was before. Only the snapshots of these
+    days are read.
+    """
+    day = F.lit(as_of).cast("date")
+    recent = config.where((F.col("snapshot_date") <= day) & (F.col("snapshot_date") > F.date_sub(day, max_age)))
+    return normalize_bidding(recent).groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.struct("snapshot_date", "campaign_id", "ad_group_id")).alias("_set")).select(*keys, "_set.*")
+
+
+def client_goals(config: DataFrame, as_of: str) -> DataFrame:
+    """Each client's own targets in force: ``target_cpa``, ``target_roas`` and ``target_impression_share``."""
+    goals = settings_in_force(config, as_of, ["client_id"], ["goal_cpa", "goal_roas", "goal_share"])
+    return goals.toDF("client_id", "target_cpa", "target_roas", "target_impression_share")
+
+
+def campaign_budgets(config: DataFrame, as_of: str) -> DataFrame:
+    """``daily_budget`` in force of each enabled campaign."""
+    return settings_in_force(config, as_of, ["client_id", "campaign_id"], ["daily_budget"])
 
 
 def normalize_creatives(report: DataFrame) -> DataFrame:

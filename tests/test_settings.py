@@ -12,7 +12,8 @@ DAY = dt.date(2026, 3, 1)
 
 def test_bidding_takes_the_last_delivery_and_the_first_target_that_is_set(spark):
     def row(record, group, status="ENABLED", cpa=0, other=None, bid=0):
-        return (record, "c", DAY, "1", "n", "ENABLED", "TARGET_CPA", cpa, other, 0.0, None, 5_000_000, group, "g", status, bid)
+        return (record, "c", DAY, "1", "n", "ENABLED", "TARGET_CPA", cpa, other, 0.0, None, 5_000_000, group, "g", status, bid,
+                None, None, None)
 
     config = spark.createDataFrame([row(1, "a", cpa=9_000_000), row(2, "a", other=4_000_000), row(3, "b", "PAUSED")],
                                    SCHEMAS["bidding_config"])
