@@ -24,6 +24,10 @@ from adtally.sources.schemas import KEYWORD_FACT_SCHEMA
 from adtally.sources.tables import Tables
 
 
+# Bytes below which the tasks that write a partitioned table are merged.
+SMALLEST_TASK = "16k"
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None,
                      files: int | None = None) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; others are kept.
@@ -32,7 +36,9 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_c
     sizes the write tasks, so small partitions are written whole by few tasks, and
     a large client's partition is split over several tasks instead of one. Each
     file is sorted by ``sort_cols`` for row-group skipping. ``files=1`` gives exactly
-    one file per partition, for aggregated outputs whose readers expect one.
+    one file per partition, for aggregated outputs whose readers expect one. Thousands of small
+    partitions take time to create rather than to fill, so even little data is left to as many
+    tasks as can run at once.
     """
     out = df
     if files == 1:
@@ -41,8 +47,14 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_c
         out = out.hint("rebalance", *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    conf, least = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = conf.get(least)
+    conf.set(least, SMALLEST_TASK)
+    try:
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(path))
+    finally:
+        conf.set(least, before)
 
 
 def stage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
