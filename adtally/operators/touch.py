@@ -66,39 +66,52 @@ def multi_touch(visits: DataFrame, click_records: DataFrame, ttl_days: int = 90)
     previous ``ttl_days`` by first-touch, last-touch and linear rules.
 
     Touches are tagged views whose click id matches a stored click of the client.
-    Per submission, range frames give the touch count and the first and last touch;
-    a touch's linear credit is the sum of ``1 / n`` over the submissions whose
-    look-back covers it (a forward range frame), so no submission-touch pairs are built.
+    All counts run along a visitor's time line, so twice the events take about twice the time. The look-back of a
+    submission is marked by a row where it opens: what has been counted there is taken off what has been counted at
+    the submission. A touch's linear credit is what open look-backs share out at that moment.
     """
+    span = ttl_days * DAY_MICROS
+    who = ["client_id", "visitor_id"]
     clicks = click_records.select("client_id", "gclid", F.col("campaign_id").alias("_campaign"))
-    touches = (tagged_views(visits).join(clicks, ["client_id", "gclid"], "inner")
-               .select("client_id", "visitor_id", "ts", "event_id", "_campaign", F.lit(0).alias("_is_sub")))
+    # At one moment look-backs open first, then come touches, then submissions, then look-aheads close.
+    opens, touched, sent, closes = 0, 1, 2, 3
+    touches = tagged_views(visits).join(clicks, ["client_id", "gclid"], "inner").select(
+        *who, F.unix_micros("ts").alias("_t"), F.lit(touched).alias("_at"), "event_id", "_campaign")
     subs = visits.where(F.col("kind") == "submit").select(
-        "client_id", "visitor_id", "ts", "event_id", F.lit(None).cast("string").alias("_campaign"),
-        F.lit(1).alias("_is_sub"))
-    stream = touches.unionByName(subs).withColumn("_t", F.unix_micros("ts"))
-    span = ttl_days * DAY_MICROS
-    by_time = Window.partitionBy("client_id", "visitor_id").orderBy("_t")
-    back = by_time.rangeBetween(-span, 0)
-    touch_struct = F.when(F.col("_is_sub") == 0, F.struct("_t", "event_id", "_campaign"))
-    stream = stream.withColumns({
-        "_n": F.count(F.when(F.col("_is_sub") == 0, F.lit(1))).over(back),
-        "_first": F.min(touch_struct).over(back),
-        "_last": F.max(touch_struct).over(back),
-        "_camps": F.collect_set(F.when(F.col("_is_sub") == 0, F.col("_campaign"))).over(back),
-    })
-    inv = F.when((F.col("_is_sub") == 1) & (F.col("_n") > 0), F.lit(1.0) / F.col("_n"))
-    stream = stream.withColumn("_inv", inv).withColumn("_credit", F.sum("_inv").over(by_time.rangeBetween(0, span)))
-    subs_done = stream.where((F.col("_is_sub") == 1) & (F.col("_n") > 0))
-    first = subs_done.groupBy("client_id", F.col("_first._campaign").alias("campaign_id")).agg(
-        F.count(F.lit(1)).cast("double").alias("credit"), F.count_distinct("event_id").alias("submissions"))
-    last = subs_done.groupBy("client_id", F.col("_last._campaign").alias("campaign_id")).agg(
+        *who, F.unix_micros("ts").alias("_t"), F.lit(sent).alias("_at"), "event_id")
+    starts = lambda rows: rows.withColumns({"_t": F.col("_t") - span, "_at": F.lit(opens)})
+    order = ["_t", "_at", "event_id"]
+    so_far = Window.partitionBy(*who).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy(*who).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+
+    marks = touches.unionByName(subs.unionByName(starts(subs)), allowMissingColumns=True).withColumns({
+        "_n": F.count("_campaign").over(so_far),
+        "_last": F.last("_campaign", ignorenulls=True).over(so_far),
+        "_first": F.last("_campaign", ignorenulls=True).over(from_here)})
+    at = lambda kind, c: F.max(F.when(F.col("_at") == kind, F.col(c)))
+    subs_done = marks.where(F.col("_at") != touched).groupBy(*who, "event_id").agg(
+        at(sent, "_t").alias("_t"), (at(sent, "_n") - at(opens, "_n")).alias("_n"), at(opens, "_first").alias("_first"),
+        at(sent, "_last").alias("_last")).where(F.col("_n") > 0)
+    first, last = (subs_done.groupBy("client_id", F.col(c).alias("campaign_id")).agg(
         F.count(F.lit(1)).cast("double").alias("credit"), F.count_distinct("event_id").alias("submissions"))
-    linear_credit = (stream.where((F.col("_is_sub") == 0) & F.col("_credit").isNotNull())
-                     .groupBy("client_id", F.col("_campaign").alias("campaign_id"))
-                     .agg(F.sum("_credit").alias("credit")))
-    linear_subs = (subs_done.select("client_id", "event_id", F.explode("_camps").alias("campaign_id"))
-                   .groupBy("client_id", "campaign_id").agg(F.count_distinct("event_id").alias("submissions")))
+        for c in ("_first", "_last"))
+
+    shares = subs_done.select(*who, "_t", F.lit(sent).alias("_at"), "event_id", (-1 / F.col("_n")).alias("_share"))
+    shares = shares.unionByName(starts(shares).withColumn("_share", -F.col("_share")))
+    linear_credit = (touches.unionByName(shares, allowMissingColumns=True)
+                     .withColumn("_credit", F.sum("_share").over(so_far)).where(F.col("_at") == touched)
+                     .groupBy("client_id", F.col("_campaign").alias("campaign_id")).agg(F.sum("_credit").alias("credit")))
+    # A submission counts once for a campaign: with the campaign's latest touch before it.
+    again = F.lead("_t").over(Window.partitionBy(*who, "_campaign").orderBy(*order))
+    held = touches.withColumn("_next", again)
+    replaced = F.col("_next") <= F.col("_t") + span
+    ends = held.withColumns({"_t": F.when(replaced, F.col("_next")).otherwise(F.col("_t") + span),
+                             "_at": F.when(replaced, touched).otherwise(closes), "_sign": F.lit(1)})
+    linear_subs = (held.withColumn("_sign", F.lit(-1)).unionByName(ends).drop("_next")
+                   .unionByName(subs.withColumn("_sub", F.lit(1)), allowMissingColumns=True)
+                   .withColumn("_n", F.count("_sub").over(so_far)).where(F.col("_sign").isNotNull())
+                   .groupBy("client_id", F.col("_campaign").alias("campaign_id"))
+                   .agg(F.sum(F.col("_sign") * F.col("_n")).alias("submissions")).where(F.col("submissions") > 0))
     linear = linear_credit.join(linear_subs, ["client_id", "campaign_id"], "inner")
     return (first.select(F.lit("first").alias("model"), "*")
             .unionByName(last.select(F.lit("last").alias("model"), "*"))

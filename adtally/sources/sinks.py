@@ -160,11 +160,12 @@ def write_spend_feed(feed: DataFrame, path: str, month: str) -> str:
     """Write the feed as one CSV text file for the month: two blank lines, the header,
     then one line per row. The month of campaign-level rows (campaigns x days) is
     gathered into a single writer because the partner takes one file."""
+    # Decimal notation however small the number, without closing zeros.
+    plain = lambda c: F.regexp_replace(F.col(c).cast("decimal(38,6)").cast("string"), r"(\.\d+?)0+$", "$1")
     name = F.concat(F.lit('"'), F.regexp_replace("ad_group", '"', '""'), F.lit('"'))
     body = feed.select(F.lit(3).alias("_part"), "client_id", "campaign_id", "day",
                        F.concat_ws(",", F.col("campaign_id"), name, F.col("day").cast("string"),
-                                   F.col("clicks").cast("string"), F.col("cost").cast("string"),
-                                   F.col("conversions").cast("string")).alias("value"))
+                                   F.col("clicks").cast("string"), plain("cost"), plain("conversions")).alias("value"))
     spark = feed.sparkSession
     head = spark.createDataFrame([(0, ""), (1, ""), (2, SPEND_FEED_HEADER)], "_part int, value string").select(
         "_part", F.lit(None).cast("string").alias("client_id"), F.lit(None).cast("string").alias("campaign_id"),

@@ -5,16 +5,13 @@ Each micro-batch (``foreachBatch``):
 1. appends the delivered rows to the delivery store, partitioned by month (the
    source of truth; appending a batch twice after a retry is harmless because
    deliveries are collapsed to the latest one per row);
-2. finds the (client, month) pairs the batch touches;
-3. recomputes only those client-months from the delivery store (the join on the
-   partition columns lets dynamic partition pruning skip other months) and
-   replaces their partitions of the daily and monthly tables with dynamic
-   partition overwrite.
+2. finds the days of each client that the batch touches, recomputes only those
+   from the delivery store and replaces their partitions of the daily table, which
+   has one per client and day;
+3. sums the touched months anew from the daily table and replaces their partitions
+   of the monthly table.
 
-The daily table is partitioned by client and month, its files sorted by date:
-Parquet row-group statistics let a date predicate skip the other days, while a
-directory per client and day would make every refresh commit tens of thousands
-of small files, which object stores rename slowly.
+Joins on the partition columns let dynamic partition pruning skip all other days and months.
 
 Zero-impression rows are stored with a ``kept`` count of 0 and filtered on read,
 so a touched partition is never empty and is always replaced: a re-delivery
@@ -27,7 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.exprs import KW6, month_key
@@ -54,24 +51,24 @@ def _latest_daily(deliveries: DataFrame) -> DataFrame:
 def _stored(spark: SparkSession, path: str) -> DataFrame:
     """A stored table with its partition columns as text, so that a client ``007`` stays ``007``."""
     schema = spark.read.parquet(path).schema
-    text = {"client_id": StringType(), "month": StringType()}
-    return spark.read.schema(StructType([StructField(f.name, text.get(f.name, f.dataType)) for f in schema])).parquet(path)
+    types = {"client_id": StringType(), "month": StringType(), "date": DateType()}
+    return spark.read.schema(StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in schema])).parquet(path)
 
 
-def refresh_months(spark: SparkSession, batch: DataFrame, state_root: str) -> None:
-    """Store one batch of deliveries and rebuild the client-months it touches."""
+def refresh_days(spark: SparkSession, batch: DataFrame, state_root: str) -> None:
+    """Store one batch of deliveries and rebuild the client's days and months that it touches."""
     paths = _paths(state_root)
     batch = batch.withColumn("month", month_key("date"))
     batch.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(paths["deliveries"])
-    # (client, month) pairs of one batch: broadcast when within the bound
-    touched = small_side(batch.select("client_id", "month").distinct(), "rollup_touched")
-    stored = _stored(spark, paths["deliveries"])
-    rows = stored.join(touched, ["client_id", "month"], "left_semi").drop("month")
-    daily = _latest_daily(rows).withColumn("month", month_key("date"))
-    write_partitions(daily, paths["keyword_daily"], ["client_id", "month"], ["date"])
-    # the monthly rollup reads the daily rows just stored instead of recomputing them
-    daily = (_stored(spark, paths["keyword_daily"])
-             .join(touched, ["client_id", "month"], "left_semi"))
+    # days of each client in one batch: broadcast when within the bound
+    touched = small_side(batch.select("client_id", "month", "date").distinct(), "rollup_touched")
+    rows = _stored(spark, paths["deliveries"]).join(touched, ["client_id", "month", "date"], "left_semi").drop("month")
+    write_partitions(_latest_daily(rows), paths["keyword_daily"], ["client_id", "date"], ["campaign_id"])
+    # the monthly rollup reads the stored days of each touched month instead of recomputing them
+    first = F.to_date(F.concat("month", F.lit("-01")))
+    days = touched.select("client_id", "month").distinct().select(
+        "client_id", "month", F.explode(F.sequence(first, F.last_day(first))).alias("date"))
+    daily = _stored(spark, paths["keyword_daily"]).join(small_side(days, "rollup_month_days"), ["client_id", "date"])
     nonzero = F.col("impressions") != 0
     monthly = daily.groupBy("client_id", "month", *KW6).agg(
         F.count_if(nonzero).alias("kept"),
@@ -90,7 +87,7 @@ def start_incremental_rollup(spark: SparkSession, source_path: str, state_root:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_path)
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, _id: refresh_months(spark, batch, state_root))
+              .foreachBatch(lambda batch, _id: refresh_days(spark, batch, state_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -61,3 +61,24 @@ def test_attribution_stream_survives_a_restart(spark, data_root, duck):
     run()
     run()
     assert_same_rows(read_daily_totals(spark, matches), duck.sql(STREAMING_ATTRIBUTION_SQL))
+
+
+def test_rollup_rewrites_only_the_days_that_a_delivery_touches(spark, data_root, tmp_path):
+    from adtally.streaming.rollup import read_daily
+
+    report = spark.read.parquet(f"{data_root}/keyword_report.parquet").where("date between '2026-01-30' and '2026-02-02'")
+    client = report.select("client_id").orderBy("client_id").first()[0]
+    source, state = str(tmp_path / "landed"), str(tmp_path / "state")
+    run = lambda: start_incremental_rollup(spark, source + "/*", state, str(tmp_path / "checkpoint")).awaitTermination()
+    files = lambda: {p.relative_to(state).parent: p.name for p in (tmp_path / "state/keyword_daily").rglob("*.parquet")}
+    report.write.parquet(source + "/one")
+    run()
+    before = files()
+    again = report.where((report.client_id == client) & (report.date == "2026-02-01"))
+    again.selectExpr("* except (clicks, landed_at)", "clicks + 1 as clicks", "landed_at + interval 30 days as landed_at").select(
+        report.columns).write.parquet(source + "/two")
+    run()
+    changed = {str(folder) for folder, name in files().items() if before.get(folder) != name}
+    assert changed == {f"keyword_daily/client_id={client}/date=2026-02-01"} and len(before) > 20
+    clicks = lambda df: df.selectExpr("sum(clicks)").first()[0]
+    assert clicks(read_daily(spark, state)) == clicks(read_monthly_rollup(spark, state))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from adtally.operators.touch import stitch_click_ids
+from adtally.operators.touch import multi_touch, stitch_click_ids
 
 
 def _visits(seed: int = 5):
@@ -44,3 +44,24 @@ def test_stitching_equals_a_scan_of_earlier_views(spark):
         got = {r["event_id"]: r["gclid"] for r in stitch_click_ids(df, ttl_days=2, bucket_seconds=width).collect()}
         assert got == want
     assert any(v is None for v in want.values()) and any(v is not None for v in want.values())
+
+
+def test_multi_touch_of_one_busy_visitor_matches_brute_force(spark):
+    """Views and submissions are made up; many fall on the same moment or on the edge of the look-back."""
+    rng, start, day = random.Random(6), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(days=1)
+    events = [(i, "c", "v", start + rng.randrange(12) * day, rng.choice(["view", "view", "submit"]),
+               f"https://x.example/?gclid=g{rng.randrange(6)}") for i in range(300)]
+    visits = spark.createDataFrame(events, "event_id long, client_id string, visitor_id string, ts timestamp, kind string, url string")
+    clicks = spark.createDataFrame([("c", f"g{i}", f"campaign{i % 3}") for i in range(5)],
+                                   "client_id string, gclid string, campaign_id string")
+    expected: dict[tuple, list] = {}
+    for sub in (e for e in events if e[4] == "submit"):
+        seen = sorted((e[3], e[0], f"campaign{int(e[5][-1]) % 3}") for e in events
+                      if e[4] == "view" and e[5][-1] != "5" and sub[3] - 2 * day <= e[3] <= sub[3])
+        for model, part in (("first", seen[:1]), ("last", seen[-1:]), ("linear", seen)):
+            for _, _, campaign in part:
+                credit = expected.setdefault((model, campaign), [0.0, set()])
+                credit[0] += 1 / len(part)
+                credit[1].add(sub[0])
+    got = {(r.model, r.campaign_id): (round(r.credit, 6), r.submissions) for r in multi_touch(visits, clicks, ttl_days=2).collect()}
+    assert got == {k: (round(credit, 6), len(subs)) for k, (credit, subs) in expected.items()}
