@@ -13,6 +13,7 @@ from adtally.operators import (
     attribution,
     campaign_history,
     click_reports,
+    conversion_upload,
     criteria,
     outcomes,
     recommend,
@@ -26,6 +27,7 @@ from adtally.sources import ingest, sinks
 from adtally.streaming import attribution as streaming_attribution
 
 ORACLE_SQL: dict[str, str] = {
+    "offline_conversion_upload": conversion_upload.OFFLINE_CONVERSION_UPLOAD_SQL,
     "ingest_campaign_daily": ingest.INGEST_CAMPAIGN_DAILY_SQL,
     "ingest_keyword_daily": ingest.INGEST_KEYWORD_DAILY_SQL,
     "ingest_click_records": ingest.INGEST_CLICK_RECORDS_SQL,
