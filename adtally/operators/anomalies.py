@@ -18,6 +18,7 @@ from adtally.operators.rollups import latest_months, monthly_keywords
 from adtally.sources.ingest import (
     CAMPAIGN_DEVICE_RECORDS_SQL,
     KEYWORD_DAILY_SQL,
+    between_dates,
     campaign_daily_micros,
     keyword_daily_micros,
     with_cost,
@@ -298,9 +299,11 @@ def top_campaign_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def weekday_modifiers_job(spark: SparkSession, root: str) -> DataFrame:
-    return weekday_modifiers(anomaly_daily(spark, root))
-
+def weekday_modifiers_job(spark: SparkSession, root: str, as_of: str = "2026-03-31", days: int = 30) -> DataFrame:
+    t = Tables(spark, root)
+    end = F.to_date(F.lit(as_of))
+    report = between_dates(t.campaign_report, F.date_sub(end, days - 1), end)
+    return weekday_modifiers(campaign_daily_micros(report, t.account_registry), as_of, days)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.exprs import month_key, pct, ratio
 from adtally.operators.attribution import keyword_fact_sql, attribute_clicks_by_month, keyword_fact_for_months
-from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, campaign_daily_micros, with_cost
+from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, between_dates, campaign_daily_micros, with_cost
 from adtally.sources.tables import Tables
 
 
@@ -102,10 +102,12 @@ def drill_down_job(spark: SparkSession, root: str, month: str = "2026-01") -> Da
     return drill_down(keyword_fact_for_months(t.keyword_report, t.ad_clicks, t.loan_applications, [month]))
 
 
-def kpi_timeseries_job(spark: SparkSession, root: str) -> DataFrame:
+def kpi_timeseries_job(spark: SparkSession, root: str, as_of: str = "2026-03-31", span: int = 90) -> DataFrame:
     t = Tables(spark, root)
-    return kpi_timeseries(campaign_daily_micros(t.campaign_report, t.account_registry),
-                          attribute_clicks_by_month(t.ad_clicks, t.loan_applications))
+    end = F.to_date(F.lit(as_of))
+    report = between_dates(t.campaign_report, F.date_sub(end, span - 1), end)
+    return kpi_timeseries(campaign_daily_micros(report, t.account_registry),
+                          attribute_clicks_by_month(t.ad_clicks, t.loan_applications), as_of, span)
 
 
 def day_of_week_profile_job(spark: SparkSession, root: str) -> DataFrame:

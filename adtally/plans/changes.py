@@ -29,6 +29,8 @@ from adtally.sources.tables import Tables
 GEO_WORDS = ["brindale", "ostmere", "lumhaven", "nevford", "fenmont"]
 # Configured device bid modifier targets.
 DEVICE_TARGETS = {"MOBILE": 1.2, "DESKTOP": 1.0, "TABLET": 0.8}
+# Parts into which each client's negative terms are split before they meet its campaigns.
+TERM_SHARES = 32
 
 
 def plan_bids(recs: DataFrame, criteria: DataFrame, max_increase: float = 0.5) -> DataFrame:
@@ -122,14 +124,17 @@ def split_known_terms(candidates: DataFrame, known: DataFrame) -> DataFrame:
 
 def plan_negatives(suggestions: DataFrame, criteria: DataFrame) -> DataFrame:
     """Phrase negatives for suggested terms not already negative in the account, one per
-    term and enabled campaign of the client."""
+    term and enabled campaign of the client. A client's terms are spread over ``TERM_SHARES``
+    tasks, each of which gets all of the client's campaigns."""
     existing = (criteria.where(F.col("negative"))
                 .select("client_id", lower_trim("keyword").alias("term")).distinct())
     terms = (suggestions.select("client_id", lower_trim("term").alias("term"), "reason")
              .join(existing, ["client_id", "term"], "left_anti"))
     campaigns = (criteria.where(F.col("campaign_status") == "ENABLED")
-                 .select("client_id", "campaign_id", "campaign_name").distinct())
-    return (terms.join(campaigns, "client_id", "inner")
+                 .select("client_id", "campaign_id", "campaign_name").distinct()
+                 .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(TERM_SHARES - 1)))))
+    return (terms.withColumn("_share", F.pmod(F.hash("term"), F.lit(TERM_SHARES)))
+            .join(campaigns, ["client_id", "_share"])
             .select("client_id", "term", "campaign_id", "campaign_name", F.lit("PHRASE").alias("match_type"),
                     "reason"))
 

@@ -74,6 +74,12 @@ def between_dates(campaign_report: DataFrame, start: Column, end: Column) -> Dat
     return campaign_report.where((day >= F.date_format(start, "yyyy-MM-dd")) & (day <= F.date_format(end, "yyyy-MM-dd")))
 
 
+def in_month(campaign_report: DataFrame, month: str) -> DataFrame:
+    """Records of one month (``yyyy-MM``)."""
+    first = F.to_date(F.lit(month + "-01"))
+    return between_dates(campaign_report, first, F.last_day(first))
+
+
 def campaign_device_records(campaign_report: DataFrame, registry: DataFrame, shares: bool = True) -> DataFrame:
     """Campaign report records at device grain: latest delivery per record, mapped to a
     client, invalid dates rejected and zero-impression records dropped.

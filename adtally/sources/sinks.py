@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.exprs import month_key
 from adtally.session import new_run_folder
-from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, campaign_daily_micros
+from adtally.sources.ingest import CAMPAIGN_DEVICE_RECORDS_SQL, campaign_daily_micros, in_month
 from adtally.sources.schemas import KEYWORD_FACT_SCHEMA
 from adtally.sources.tables import Tables
 
@@ -190,8 +190,8 @@ def spend_feed_export_job(spark: SparkSession, root: str, month: str = "2026-02"
     """The month's spend feed, also written as the partner's file under ``out`` (a new
     folder under the checkpoint directory by default)."""
     t = Tables(spark, root)
-    feed = stage(spark, spend_feed(campaign_daily_micros(t.campaign_report, t.account_registry), t.account_registry,
-                                   month), "spend_feed")
+    daily = campaign_daily_micros(in_month(t.campaign_report, month), t.account_registry)
+    feed = stage(spark, spend_feed(daily, t.account_registry, month), "spend_feed")
     write_spend_feed(feed, out or new_run_folder(spark, "spend_feed"), month)
     return feed
 

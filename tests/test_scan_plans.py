@@ -6,8 +6,14 @@ import contextlib
 import io
 import re
 
+import pytest
+
+from adtally.operators.anomalies import weekday_modifiers_job
+from adtally.operators.outcomes import daily_keyword_allocation
+from adtally.operators.reports import kpi_timeseries_job
 from adtally.plans.rules import keyword_window
-from adtally.sources.ingest import campaign_daily_micros, keyword_daily_micros
+from adtally.sources.ingest import campaign_daily_micros, in_month, keyword_daily_micros
+from adtally.sources.schemas import SCHEMAS
 from adtally.sources.tables import Tables
 
 
@@ -41,3 +47,30 @@ def test_campaign_daily_scan_skips_impression_shares(spark, data_root):
     for scan in report:
         schema = re.search(r"ReadSchema: (\S+)", scan).group(1)
         assert "cost_micros" in schema and "impression_share" not in schema
+
+
+def _allocation(spark, root):
+    t = Tables(spark, root)
+    return daily_keyword_allocation(t.campaign_report, t.account_registry, t.keyword_report, t.loan_applications, "2026-01")
+
+
+@pytest.mark.parametrize("job, first, last", [(kpi_timeseries_job, "2026-01-01", "2026-03-31"),
+                                              (weekday_modifiers_job, "2026-03-02", "2026-03-31"),
+                                              (_allocation, "2026-01-01", "2026-01-31")])
+def test_campaign_report_scan_gets_the_date_range(spark, data_root, job, first, last):
+    report = [s for s in _scans(job(spark, data_root)) if "campaign_report" in s]
+    assert report
+    for scan in report:
+        pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", scan).group(1)
+        assert f"GreaterThanOrEqual(segments.date,{first})" in pushed and f"LessThanOrEqual(segments.date,{last})" in pushed
+
+
+def test_invalid_dates_within_a_month_are_rejected(spark):
+    """Records with made-up dates."""
+    days = ["2026-02-01", "2026-02-28", "2026-02-30", "2026-02-1", "2026-03-01", "2026-01-31", "", None]
+    report = spark.createDataFrame(
+        [("1", (7, "c", "ENABLED", "SEARCH"), (1, 1, 1, 1.0, *[None] * 6), (d, "MOBILE", "SEARCH"), None) for d in days],
+        SCHEMAS["campaign_report"])
+    registry = spark.createDataFrame([], SCHEMAS["account_registry"])
+    got = campaign_daily_micros(in_month(report, "2026-02"), registry).collect()
+    assert sorted(str(r.date) for r in got) == ["2026-02-01", "2026-02-28"]
