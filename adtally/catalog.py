@@ -95,6 +95,7 @@ from adtally.operators.touch import (
 from adtally.operators.click_reports import attribution_maturity_job, geo_attribution_job
 from adtally.operators.campaign_history import campaign_history_job
 from adtally.operators.conversion_upload import offline_conversion_upload_job
+from adtally.operators.impact import action_impact_job, audience_lift_job
 from adtally.operators.search_phrases import search_term_phrases_job
 from adtally.plans.creatives import creative_review_job
 from adtally.plans.audiences import audience_targeting_job, build_audiences_job, tune_audience_modifiers_job
@@ -219,6 +220,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "gate_actions": gate_actions_job,
     "rollback_candidates": rollback_candidates_job,
     "offline_conversion_upload": offline_conversion_upload_job,
+    "action_impact": action_impact_job,
+    "audience_lift": audience_lift_job,
     "pause_candidates": pause_candidates_job,
     "audience_targeting": audience_targeting_job,
     "attribution_maturity": attribution_maturity_job,

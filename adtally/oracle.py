@@ -15,6 +15,7 @@ from adtally.operators import (
     click_reports,
     conversion_upload,
     criteria,
+    impact,
     outcomes,
     recommend,
     reports,
@@ -110,5 +111,7 @@ ORACLE_SQL: dict[str, str] = {
     "incremental_rollup_stream": rollups.MONTHLY_KEYWORDS_SQL,
     "attribution_maturity": click_reports.ATTRIBUTION_MATURITY_SQL,
     "geo_attribution": click_reports.GEO_ATTRIBUTION_SQL,
+    "action_impact": impact.ACTION_IMPACT_SQL,
+    "audience_lift": impact.AUDIENCE_LIFT_SQL,
     "campaign_history": campaign_history.CAMPAIGN_HISTORY_SQL,
 }
