@@ -25,7 +25,6 @@ LETTERS = "A-Za-zÀ-ÿ"
 LEAST_LETTERS, LEAST_TIMES = 7, 2
 # A form occurs at least so many times as often as its variant.
 RATIO = 10
-LOWER = {c: c + 32 for c in range(65, 91)}
 # Ends every word in the trie; not a letter.
 END = "$"
 # Different words counted before a task passes its counts on.
@@ -33,16 +32,20 @@ COUNTED = 200_000
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
+def lower_ascii(text: str) -> str:
+    """``text`` with only A-Z in lower case."""
+    return text.encode().lower().decode()
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of long words, of many documents at a time."""
     runs = re.compile(f"[{LETTERS}]{{{LEAST_LETTERS},}}")
     total = Counter()
     record = lambda: pa.RecordBatch.from_arrays(
-        [pa.array([w.translate(LOWER) for w in total], pa.string()), pa.array(list(total.values()), pa.int64())],
-        names=["word", "n"])
+        [pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
     for batch in small_batches(batches):
         for text in batch.column("text").to_pylist():
-            total.update(runs.findall(text or ""))
+            total.update(runs.findall(lower_ascii(text or "")))
         if len(total) > COUNTED:
             yield record()
             total.clear()

@@ -86,7 +86,7 @@ def test_spelling_variants_match_brute_force(spark):
              "àéîõü×÷", "àéîõü×÷ß", "À" * 7, "à" * 7, "y" * 3000, "y" * 3001, "y" * 1500 + "x" + "y" * 1500]
     words += ["".join(rng.choices("ab", k=rng.randint(7, 9))) for _ in range(250)]
     texts = [" ".join([w] * rng.choice([1, 2, 3, 25, 400])) for w in words] + ODD_TEXTS[:4]
-    counts = Counter(w.translate(spelling.LOWER) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    counts = Counter(w.translate({c: c + 32 for c in range(65, 91)}) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
     counts = {w: n for w, n in counts.items() if n >= 2 and len(w) >= 7}
     near = {w: [o for o in counts if one_edit(w, o)] for w in counts}
     form = {}
