@@ -55,6 +55,17 @@ def test_similar_documents_match_brute_force(spark):
         assert got == {d: (len(s), parent[d]) for d, s in sets.items()}
 
 
+def test_regular_words_of_two_letters_are_told_apart(spark):
+    # Each half is the other with its letters swapped: "abbabaab..." and "baababba...".
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    rows = [(1, one), (2, other), (3, f"{one} x y z"), (4, f"{other} x y z"), (5, f"{one} x y z {other} x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_docs.similar_documents(docs).collect()}
+    assert got == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 4), 5: (5, 5)}
+
+
 def test_unrelated_documents_hardly_meet_at_the_limit_of_the_mix():
     numbers = np.random.default_rng(4)
     found = [set(similar_docs.signatures(np.unique(numbers.integers(0, 2**64, n, np.uint64)), corpus_pipeline.COPY_PERCENT).tolist())
