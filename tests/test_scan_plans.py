@@ -7,17 +7,19 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.operators.anomalies import weekday_modifiers_job
 from adtally.operators.outcomes import daily_keyword_allocation
 from adtally.operators.reports import kpi_timeseries_job
 from adtally.plans.rules import keyword_window
+from adtally.sources import ingest
 from adtally.sources.ingest import campaign_daily_micros, in_month, keyword_daily_micros
 from adtally.sources.schemas import SCHEMAS
 from adtally.sources.tables import Tables
 
 
-def _scans(df) -> list[str]:
+def _plan(df) -> list[str]:
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.maxMetadataStringLength")
     # show the whole read schema instead of its first 100 characters
@@ -28,7 +30,11 @@ def _scans(df) -> list[str]:
             df.explain()
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", previous)
-    return [line for line in out.getvalue().splitlines() if "FileScan" in line]
+    return out.getvalue().splitlines()
+
+
+def _scans(df) -> list[str]:
+    return [line for line in _plan(df) if "FileScan" in line]
 
 
 def test_keyword_window_filters_reach_the_scan(spark, data_root):
@@ -74,3 +80,17 @@ def test_invalid_dates_within_a_month_are_rejected(spark):
     registry = spark.createDataFrame([], SCHEMAS["account_registry"])
     got = campaign_daily_micros(in_month(report, "2026-02"), registry).collect()
     assert sorted(str(r.date) for r in got) == ["2026-02-01", "2026-02-28"]
+
+
+def test_clicks_are_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 10, raising=False)
+    # Made-up clicks, each delivered twice; the later delivery has the city.
+    given = spark.range(400).select(F.concat(F.lit("click-"), (F.col("id") % 200).cast("string")).alias("gclid"),
+                                    F.concat(F.lit("client-"), (F.col("id") % 2).cast("string")).alias("client_id"),
+                                    F.timestamp_seconds("id").alias("landed_at"),
+                                    F.when(F.col("id") >= 200, "Bern").alias("city"))
+    texts = [*ingest.KW6, "network", "region", "country"]
+    clicks = given.select("*", F.lit("2026-01-01").cast("date").alias("date"), *[F.lit("x").alias(c) for c in texts])
+    kept = ingest.ingest_click_records(clicks).withColumn("task", F.spark_partition_id()).collect()
+    assert len(kept) == len({r.gclid for r in kept}) == 200 and {r.city for r in kept} == {"Bern"}
+    assert max(sum(r.task == task for r in kept) for task in {r.task for r in kept}) < 40
