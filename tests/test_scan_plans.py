@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adtally.operators.anomalies import weekday_modifiers_job
 from adtally.operators.outcomes import daily_keyword_allocation
 from adtally.operators.reports import kpi_timeseries_job
+from adtally.operators.rollups import load_counts_job
 from adtally.plans.rules import keyword_window
 from adtally.sources import ingest
 from adtally.sources.ingest import campaign_daily_micros, in_month, keyword_daily_micros
@@ -94,3 +95,9 @@ def test_clicks_are_spread_over_tasks_by_their_number(spark, monkeypatch):
     kept = ingest.ingest_click_records(clicks).withColumn("task", F.spark_partition_id()).collect()
     assert len(kept) == len({r.gclid for r in kept}) == 200 and {r.city for r in kept} == {"Bern"}
     assert max(sum(r.task == task for r in kept) for task in {r.task for r in kept}) < 40
+
+
+def test_clicks_to_count_are_not_sorted_while_they_are_read(spark, data_root):
+    plan = _plan(load_counts_job(spark, data_root))
+    above = [plan[i - 1] for i, line in enumerate(plan) if "FileScan" in line and "ad_clicks.parquet" in line]
+    assert above and all("Exchange hashpartitioning(client_id" in line for line in above)
