@@ -101,3 +101,13 @@ def test_clicks_to_count_are_not_sorted_while_they_are_read(spark, data_root):
     plan = _plan(load_counts_job(spark, data_root))
     above = [plan[i - 1] for i, line in enumerate(plan) if "FileScan" in line and "ad_clicks.parquet" in line]
     assert above and all("Exchange hashpartitioning(client_id" in line for line in above)
+
+
+@pytest.mark.parametrize("table", ["campaign_report", "keyword_report", "ad_clicks", "search_term_report"])
+def test_rows_to_count_are_dealt_before_they_are_aggregated(spark, data_root, table):
+    plan = _plan(load_counts_job(spark, data_root))
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and f"{table}.parquet" in line]
+    assert scans
+    for i in scans:
+        steps = [re.search(r"[A-Z]\w+", line).group() for line in plan[i - 1::-1]]
+        assert not [step for step in steps[:steps.index("Exchange")] if step.endswith("Aggregate") or step == "Sort"]
