@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,26 @@ def test_regular_words_of_two_letters_are_told_apart(spark):
     assert got == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 4), 5: (5, 5)}
 
 
+def test_searching_a_group_takes_less_time_than_comparing_all_its_pairs():
+    numbers = np.random.default_rng(8)
+    new = lambda n: numbers.integers(0, 2**63, n, np.uint64)
+    common = new(2700)
+    # Two sets have a similarity of 2700 / 3300 = 0.82, so no link spares a comparison; only the last two are linked.
+    sets = [np.sort(np.concatenate([common, new(300)])) for _ in range(40)]
+    sets.append(np.sort(np.concatenate([sets[-1][:-100], new(100)])))
+
+    def compared() -> list[tuple[int, int]]:
+        shared = {(a, b): len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for b in range(len(sets)) for a in range(b)}
+        return [(a, b) for (a, b), n in shared.items() if 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n)]
+
+    def seconds(search) -> float:
+        start = time.process_time()
+        assert search() == [(39, 40)]
+        return time.process_time() - start
+
+    assert min(seconds(lambda: similar_docs.similar_links(sets)) for _ in range(3)) < min(seconds(compared) for _ in range(3))
+
+
 def test_unrelated_documents_hardly_meet_at_the_limit_of_the_mix():
     numbers = np.random.default_rng(4)
     found = [set(similar_docs.signatures(np.unique(numbers.integers(0, 2**64, n, np.uint64)), corpus_pipeline.COPY_PERCENT).tolist())
