waterfall_attribution: unused click columns are no longer shuffled

Symptom: waterfall_attribution wrote and read 638 MB of shuffle files for 0.07 GB of input.
Evidence: ingest_click_records picks the latest delivery of a click by one struct of all its columns, so the scan and both shuffles of 2.2 million clicks carried ad groups, keywords and places that tiers never use.
Fix: the campaign of the latest delivery is an aggregate of its own, made of the columns up to the campaign; Spark drops the larger one from plans that don't use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 436 s, shuffle 6.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.56 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 218 -> 369 MB; at 6 GB of input CPU 2651 -> 1434 s, shuffle 38.97 -> 8.94 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 3.36 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 564 -> 461 s, shuffle 6.49 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.56 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 218 -> 369 MB.

@@ -180,11 +180,18 @@ def _dealt(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def ingest_click_records(ad_clicks: DataFrame) -> DataFrame:
-    """One row per (client, click id): the latest-landed delivery of the click."""
+    """One row per (client, click id): the latest-landed delivery of the click.
+
+    Structs compare field by field, so the campaign of the latest delivery is found without the fields after it. As an
+    aggregate of its own, it lets jobs that use only the campaign leave the other columns out of the scan and the shuffle.
+    """
+    campaign = ["campaign_id", "campaign_name"]
     cols = ["date", *KW6, "network", "city", "region", "country"]
     latest = (_dealt(ad_clicks, ["client_id", "gclid"]).groupBy("client_id", "gclid")
-              .agg(F.max(F.struct("landed_at", *cols)).alias("rec")))
-    return latest.select("client_id", "gclid", *[F.col("rec." + c).alias(c) for c in cols])
+              .agg(F.max(F.struct("landed_at", "date", *campaign)).alias("_campaign"),
+                   F.max(F.struct("landed_at", *cols)).alias("rec")))
+    return latest.select("client_id", "gclid",
+                         *[F.col(f"{'_campaign' if c in campaign else 'rec'}.{c}").alias(c) for c in cols])
 
 
 def search_terms_micros(search_term_report: DataFrame) -> DataFrame:

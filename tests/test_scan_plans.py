@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import contextlib
+import datetime
 import io
+import itertools
 import re
 
 import pytest
@@ -13,6 +15,8 @@ from adtally.operators.anomalies import weekday_modifiers_job
 from adtally.operators.outcomes import daily_keyword_allocation
 from adtally.operators.reports import kpi_timeseries_job
 from adtally.operators.rollups import load_counts_job
+from adtally.operators.tiers import waterfall_attribution_job
+from adtally.operators.touch import multi_touch_attribution_job
 from adtally.plans.rules import keyword_window
 from adtally.sources import ingest
 from adtally.sources.ingest import campaign_daily_micros, in_month, keyword_daily_micros
@@ -97,6 +101,31 @@ def test_clicks_are_spread_over_tasks_by_their_number(spark, monkeypatch):
     assert max(sum(r.task == task for r in kept) for task in {r.task for r in kept}) < 40
 
 
+@pytest.mark.parametrize("job", [waterfall_attribution_job, multi_touch_attribution_job])
+def test_jobs_that_use_only_the_campaign_of_clicks_read_no_other_texts(spark, data_root, job):
+    clicks = [s for s in _scans(job(spark, data_root)) if "ad_clicks.parquet" in s]
+    assert clicks
+    for scan in clicks:
+        schema = re.search(r"ReadSchema: (\S+)", scan).group(1)
+        assert "campaign_id" in schema and "ad_group" not in schema and "city" not in schema
+
+
+def test_a_click_keeps_the_columns_of_one_delivery(spark):
+    """Made-up clicks whose deliveries landed at one moment, with missing ids, campaigns and cities."""
+    texts = [None, "a", "b"]
+    rows = [(gclid, client, None if day is None else datetime.date(2026, 1, day), campaign, name, group, None, None, None,
+             "SEARCH", city, None, None, datetime.datetime(2026, 1, 3, tzinfo=datetime.timezone.utc))
+            for i, (day, campaign, name, group, city) in enumerate(itertools.product([None, 1, 2], texts, texts, texts, texts))
+            for gclid, client in [(None if i % 7 == 0 else f"g{i % 7}", None if i % 5 == 0 else "c")]]
+    clicks = spark.createDataFrame(rows, SCHEMAS["ad_clicks"])
+    rank = lambda row: [(v is not None, v or "") if not isinstance(v, datetime.date) else (True, str(v)) for v in row[2:13]]
+    latest = {}
+    for row in rows:
+        latest[row[:2]] = max(latest.get(row[:2], row), row, key=rank)
+    got = ingest.ingest_click_records(clicks).select(clicks.columns[:13]).collect()
+    assert len(got) == len(latest) and {tuple(r) for r in got} == {row[:13] for row in latest.values()}
+
+
 def test_clicks_to_count_are_not_sorted_while_they_are_read(spark, data_root):
     plan = _plan(load_counts_job(spark, data_root))
     above = [plan[i - 1] for i, line in enumerate(plan) if "FileScan" in line and "ad_clicks.parquet" in line]
