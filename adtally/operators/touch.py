multi_touch_attribution: touches are found once for all models

Symptom: multi_touch_attribution read 745 MB of shuffle files for 0.08 GB of input.
Evidence: five branches of the plan use the touches, and each read the shuffled clicks again, picked the latest deliveries and joined them to the page views.
Fix: touches, which are few next to clicks, are staged in the checkpoint folder once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 421 s, shuffle 3.36 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.93 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 302 -> 236 MB; at 6 GB of input CPU 4823 -> 1398 s, shuffle 20.18 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 5.55 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 989 -> 476 s, shuffle 3.37 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 236 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.exprs import url_param
 from adtally.sources.ingest import ingest_click_records
+from adtally.sources.sinks import stage
 from adtally.sources.tables import Tables
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -69,14 +70,15 @@ def multi_touch(visits: DataFrame, click_records: DataFrame, ttl_days: int = 90)
     All counts run along a visitor's time line, so twice the events take about twice the time. The look-back of a
     submission is marked by a row where it opens: what has been counted there is taken off what has been counted at
     the submission. A touch's linear credit is what open look-backs share out at that moment.
+    Touches are few next to the clicks they are found in, and each count needs them, so they are staged.
     """
     span = ttl_days * DAY_MICROS
     who = ["client_id", "visitor_id"]
     clicks = click_records.select("client_id", "gclid", F.col("campaign_id").alias("_campaign"))
     # At one moment look-backs open first, then come touches, then submissions, then look-aheads close.
     opens, touched, sent, closes = 0, 1, 2, 3
-    touches = tagged_views(visits).join(clicks, ["client_id", "gclid"], "inner").select(
-        *who, F.unix_micros("ts").alias("_t"), F.lit(touched).alias("_at"), "event_id", "_campaign")
+    touches = stage(visits.sparkSession, tagged_views(visits).join(clicks, ["client_id", "gclid"], "inner").select(
+        *who, F.unix_micros("ts").alias("_t"), F.lit(touched).alias("_at"), "event_id", "_campaign"), "touches")
     subs = visits.where(F.col("kind") == "submit").select(
         *who, F.unix_micros("ts").alias("_t"), F.lit(sent).alias("_at"), "event_id")
     starts = lambda rows: rows.withColumns({"_t": F.col("_t") - span, "_at": F.lit(opens)})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from adtally.operators.touch import multi_touch, stitch_click_ids
+from adtally.operators.touch import multi_touch, multi_touch_attribution_job, stitch_click_ids
 
 
 def _visits(seed: int = 5):
@@ -65,3 +65,9 @@ def test_multi_touch_of_one_busy_visitor_matches_brute_force(spark):
                 credit[1].add(sub[0])
     got = {(r.model, r.campaign_id): (round(r.credit, 6), r.submissions) for r in multi_touch(visits, clicks, ttl_days=2).collect()}
     assert got == {k: (round(credit, 6), len(subs)) for k, (credit, subs) in expected.items()}
+
+
+def test_clicks_are_not_searched_again_for_each_model(spark, data_root):
+    credit = multi_touch_attribution_job(spark, data_root)
+    plan = credit._jdf.queryExecution().optimizedPlan().toString()
+    assert "gclid" not in plan
